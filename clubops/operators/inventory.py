@@ -441,7 +441,7 @@ FROM products WHERE stock > 0 AND contains(lower(name), lower('Proteína'))
 
 STOCK_REPORT_SQL = """
 SELECT product_id,
-  lpad(CAST(product_id AS VARCHAR), greatest(4, length(CAST(product_id AS VARCHAR))), '0') AS code,
+  printf('%04d', product_id) AS code,
   name, '$' || CAST(price AS VARCHAR) AS price_text, stock,
   CASE WHEN stock <= 5 THEN 'stock-bajo' WHEN stock <= 10 THEN 'stock-medio' ELSE 'stock-alto' END AS band,
   CASE WHEN stock = 0 THEN 'Sin Stock' WHEN stock <= 5 THEN 'Stock Bajo' ELSE 'Disponible' END AS badge

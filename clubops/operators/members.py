@@ -482,7 +482,7 @@ ROSTER_REPORT_SQL = """
 WITH e AS (SELECT member_id, max(end_date) AS expires_on FROM payments GROUP BY member_id),
 d AS (SELECT m.*, e.expires_on, coalesce(CAST(e.expires_on - DATE '2024-01-30' AS INTEGER), 0) AS days
       FROM members m LEFT JOIN e USING (member_id))
-SELECT member_id, lpad(CAST(member_id AS VARCHAR), greatest(4, length(CAST(member_id AS VARCHAR))), '0') AS code,
+SELECT member_id, printf('%04d', member_id) AS code,
        name,
        CASE WHEN phone IS NULL OR phone = '' THEN 'N/A' ELSE phone END AS phone_text,
        shift,
