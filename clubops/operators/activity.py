@@ -215,3 +215,14 @@ SELECT seq, user_id, reason,
   CASE WHEN reason IS NULL THEN requested_at END AS occurred_at
 FROM j
 """
+
+LIVE_DASHBOARD_SQL = """
+WITH s AS (SELECT CAST(sold_at AS DATE) AS report_day, sum(total) AS revenue FROM tickets GROUP BY 1),
+c AS (SELECT CAST(checked_in_at AS DATE) AS report_day, count(DISTINCT attendance_id) AS checkins FROM checkins GROUP BY 1)
+SELECT report_day, CAST(coalesce(s.revenue, 0) AS DECIMAL(18,2)) AS revenue, CAST(coalesce(c.checkins, 0) AS BIGINT) AS checkins
+FROM s FULL OUTER JOIN c USING (report_day)
+"""
+
+DISTINCT_CHECKINS_SQL = """
+SELECT DISTINCT attendance_id, member_id, checked_in_at FROM checkins
+"""
