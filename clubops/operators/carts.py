@@ -19,6 +19,7 @@ product does not serialise into one task.
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 from clubops.functions.scan import running
 from clubops.operators.jobs import JobResult, channel, first_failure
 from clubops.operators.keys import with_new_key
-from clubops.session import cut_lineage
+from clubops.session import cut_lineage, fresh_dir
 from clubops.sources.schemas import TOTAL
 
 log = logging.getLogger(__name__)
@@ -201,35 +202,28 @@ def validate_carts(requests: DataFrame, products: DataFrame) -> DataFrame:
 # ---- checkout ----------------------------------------------------------------------------------
 
 
-def decide_carts(carts: DataFrame, items: DataFrame, products: DataFrame, max_rounds: int | None = None) -> DataFrame:
-    """Decide carts in `seq` order against shared stock; one row per cart with reason and failure.
+def _decide_in_rounds(demand: DataFrame, max_rounds: int | None) -> DataFrame:
+    """Accepted carts (`seq`) among those whose every line fits the catalogue stock on its own.
 
-    `carts` has `seq` and `_size` (item count); `items` has `seq`, `pos`, `product_id`,
-    `quantity`. Returns `seq, reason, product_id, available, requested`.
+    `demand` has one row per (cart, product): `seq`, `product_id`, summed `q` and `stock`. Each
+    round works only on the contention zone: a product's lines before its first undecided cart
+    are all decided, so they retire and their accepted units fold into the product's `_base`;
+    products with nothing undecided retire entirely. A round is one job that writes the next
+    working set and the retired lines as the two halves of one table (partitioned by `retired`),
+    so the work per round shrinks with the zone and lineage never grows.
     """
-    judged = cut_lineage(_judged_items(items, products))
-    statically_bad = (
-        judged.where(F.col("_static").isNotNull() | (F.col("_summed") > F.col("_stock"))).select("seq").distinct()
-    )
-    demand = (
-        judged.join(statically_bad, "seq", "left_anti")
-        .groupBy("seq", "product_id")
-        .agg(F.first("_summed").alias("q"), F.first("_stock").alias("stock"))
-    )
-    candidates = carts.where(F.col("_size") > 0).join(statically_bad, "seq", "left_anti").select("seq")
-    status = cut_lineage(candidates.withColumn("status", F.lit(UNDECIDED)))
-    demand = cut_lineage(demand)
+    spark = demand.sparkSession
+    work = demand.withColumn("status", F.lit(UNDECIDED)).withColumn("_base", F.lit(0).cast("bigint"))
+    retired = []
     rounds = 0
-    while status.where(F.col("status") == UNDECIDED).limit(1).count() > 0:
+    while True:
         rounds += 1
         if max_rounds is not None and rounds > max_rounds:
             raise RuntimeError(f"checkout not decided after {max_rounds} rounds")
-        live = demand.join(status.where(F.col("status") != REJECTED), "seq").withColumn(
-            "q_acc", F.when(F.col("status") == ACCEPTED, F.col("q")).otherwise(F.lit(0))
-        )
+        live = work.withColumn("q_acc", F.when(F.col("status") == ACCEPTED, F.col("q")).otherwise(F.lit(0)))
         sums = running(live, "product_id", "seq", sums={"_low": "q_acc", "_high": "q"})
-        low_before = F.col("_low") - F.col("q_acc")
-        high_before = F.col("_high") - F.col("q")
+        low_before = F.col("_base") + F.col("_low") - F.col("q_acc")
+        high_before = F.col("_base") + F.col("_high") - F.col("q")
         verdicts = (
             sums.where(F.col("status") == UNDECIDED)
             .groupBy("seq")
@@ -237,19 +231,61 @@ def decide_carts(carts: DataFrame, items: DataFrame, products: DataFrame, max_ro
                 F.max(low_before + F.col("q") > F.col("stock")).alias("_reject"),
                 F.min(high_before + F.col("q") <= F.col("stock")).alias("_accept"),
             )
-        )
-        status = cut_lineage(
-            status.join(verdicts, "seq", "left").select(
+            .select(
                 "seq",
-                F.when(F.col("status") != UNDECIDED, F.col("status"))
-                .when(F.col("_reject"), F.lit(REJECTED))
+                F.when(F.col("_reject"), F.lit(REJECTED))
                 .when(F.col("_accept"), F.lit(ACCEPTED))
                 .otherwise(F.lit(UNDECIDED))
-                .alias("status"),
+                .alias("verdict"),
             )
         )
+        updated = (
+            work.join(verdicts, "seq", "left")
+            .withColumn("status", F.coalesce(F.col("verdict"), F.col("status")))
+            .drop("verdict")
+            .where(F.col("status") != REJECTED)
+        )
+        zone = updated.where(F.col("status") == UNDECIDED).groupBy("product_id").agg(F.min("seq").alias("_zone"))
+        placed = updated.join(zone, "product_id", "left").withColumn(
+            "retired", F.col("_zone").isNull() | (F.col("seq") < F.col("_zone"))
+        )
+        folded = placed.where(F.col("retired")).groupBy("product_id").agg(F.sum("q").alias("_add"))
+        staying = (
+            placed.where(~F.col("retired"))
+            .join(folded, "product_id", "left")
+            .withColumn("_base", F.col("_base") + F.coalesce(F.col("_add"), F.lit(0)))
+        )
+        columns = ["seq", "product_id", "q", "stock", "status", "_base", "retired"]
+        path = fresh_dir(spark, "checkout-round")
+        staying.select(*columns).unionByName(placed.where(F.col("retired")).select(*columns)).write.partitionBy(
+            "retired"
+        ).parquet(path)
+        written = spark.read.parquet(path)
+        retired.append(written.where(F.col("retired") & (F.col("status") == ACCEPTED)).select("seq"))
+        work = written.where(~F.col("retired")).drop("retired")
+        if work.where(F.col("status") == UNDECIDED).limit(1).count() == 0:
+            break
     log.info("checkout decided in %d rounds", rounds)
-    accepted = status.where(F.col("status") == ACCEPTED).select("seq")
+    return reduce(DataFrame.unionByName, retired).distinct()
+
+
+def decide_carts(carts: DataFrame, items: DataFrame, products: DataFrame, max_rounds: int | None = None) -> DataFrame:
+    """Decide carts in `seq` order against shared stock; one row per cart with reason and failure.
+
+    `carts` has `seq` and `_size` (item count); `items` has `seq`, `pos`, `product_id`,
+    `quantity`. Returns `seq, reason, product_id, available, requested`.
+    """
+    judged = cut_lineage(_judged_items(items, products), "checkout-items")
+    statically_bad = (
+        judged.where(F.col("_static").isNotNull() | (F.col("_summed") > F.col("_stock"))).select("seq").distinct()
+    )
+    demand = (
+        judged.join(statically_bad, "seq", "left_anti")
+        .groupBy("seq", "product_id")
+        .agg(F.first("_summed").alias("q"), F.first("_stock").alias("stock"))
+    )
+    candidates = carts.where(F.col("_size") > 0).join(statically_bad, "seq", "left_anti").select("seq")
+    accepted = _decide_in_rounds(demand.join(candidates, "seq", "left_semi"), max_rounds)
     # Stock left for each (cart, product) after the carts accepted before it.
     probes = judged.where(F.col("_stock").isNotNull()).select("seq", "product_id").distinct()
     taken = (

@@ -35,7 +35,13 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise `df` in the shared checkpoint folder, so a lost executor does not replay history."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+def cut_lineage(df: DataFrame, label: str = "stage") -> DataFrame:
+    """Write `df` as a Parquet table in the shared checkpoint folder and continue from the files.
+
+    The plan runs once (a reliable `checkpoint()` would run it a second time to save it), and a
+    lost executor re-reads the files instead of replaying the history that produced them.
+    """
+    spark = df.sparkSession
+    path = fresh_dir(spark, label)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
