@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clubops.session import cut_lineage
+
 _ID = "_rank_id"
 _PART = "_rank_part"
 _LOCAL = "_rank_local"
@@ -23,12 +25,14 @@ _LOW_BITS = (1 << 33) - 1
 def global_rank(df: DataFrame, order: list[Column], rank_col: str, partitions: int | None = None) -> DataFrame:
     """Add `rank_col` (bigint, from 1) numbering all rows of `df` in `order`."""
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    located = (
+    located = cut_lineage(
         df.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
         .withColumn(_ID, F.monotonically_increasing_id())
         .withColumn(_PART, F.shiftright(F.col(_ID), 33))
         .withColumn(_LOCAL, F.col(_ID).bitwiseAND(F.lit(_LOW_BITS)) + 1)
+        .drop(_ID),
+        "ranked",
     )
     before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     # One row per partition: its size is bounded by the partition count, so broadcasting is safe.
@@ -41,7 +45,7 @@ def global_rank(df: DataFrame, order: list[Column], rank_col: str, partitions: i
     return (
         located.join(F.broadcast(offsets), _PART)
         .withColumn(rank_col, (F.col(_OFFSET) + F.col(_LOCAL)).cast("bigint"))
-        .drop(_ID, _PART, _LOCAL, _OFFSET)
+        .drop(_PART, _LOCAL, _OFFSET)
     )
 
 
