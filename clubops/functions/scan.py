@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_BUCKET_WIDTH = 1 << 20
+# Session setting that overrides the bucket width, e.g. to size buckets for a cluster.
+BUCKET_WIDTH_KEY = "spark.clubops.scan.bucketWidth"
 
 _BUCKET = "_scan_bucket"
 _ROW = "_scan_row"
@@ -26,7 +28,7 @@ def running(
     mins: dict[str, str] | None = None,
     maxs: dict[str, str] | None = None,
     previous: dict[str, str] | None = None,
-    bucket_width: int = DEFAULT_BUCKET_WIDTH,
+    bucket_width: int | None = None,
     bucket: Column | None = None,
 ) -> DataFrame:
     """Add inclusive running aggregates per `key` in `order`.
@@ -39,6 +41,8 @@ def running(
     value on the row just before the current one (NULL on a key's first row).
     """
     sums, mins, maxs, previous = sums or {}, mins or {}, maxs or {}, previous or {}
+    if bucket_width is None:
+        bucket_width = int(df.sparkSession.conf.get(BUCKET_WIDTH_KEY, str(DEFAULT_BUCKET_WIDTH)))
     if bucket is None:
         bucket = F.floor(F.col(order) / F.lit(bucket_width))
     order_cols = [F.col(order)] if isinstance(order, str) else list(order)

@@ -257,10 +257,9 @@ def _decide_in_rounds(demand: DataFrame, max_rounds: int | None) -> DataFrame:
         )
         columns = ["seq", "product_id", "q", "stock", "status", "_base", "retired"]
         path = fresh_dir(spark, "checkout-round")
-        staying.select(*columns).unionByName(placed.where(F.col("retired")).select(*columns)).write.partitionBy(
-            "retired"
-        ).parquet(path)
-        written = spark.read.parquet(path)
+        round_table = staying.select(*columns).unionByName(placed.where(F.col("retired")).select(*columns))
+        round_table.write.partitionBy("retired").parquet(path)
+        written = spark.read.schema(round_table.schema).parquet(path)
         retired.append(written.where(F.col("retired") & (F.col("status") == ACCEPTED)).select("seq"))
         work = written.where(~F.col("retired")).drop("retired")
         if work.where(F.col("status") == UNDECIDED).limit(1).count() == 0:

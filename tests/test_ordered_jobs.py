@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from decimal import Decimal
+
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 
 from clubops.operators import carts, inventory
 from clubops.sources import load_tables
+from clubops.sources.schemas import SCHEMAS
 from tests import models
 
 FOLDERS = ["sf0.001", "sf0.01", "odd"]
@@ -15,10 +21,6 @@ def _tables(spark, data_root, folder):
     return load_tables(spark, f"{data_root}/{folder}")
 
 
-def _channel_rows(requests, name, *cols):
-    return [tuple(r[c] for c in cols) for r in requests.where(requests.channel == name).select(*cols).collect()]
-
-
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_checkout_matches_serial_loop(spark, data_root, folder):
     t = _tables(spark, data_root, folder)
@@ -118,3 +120,50 @@ def test_update_products_matches_serial_loop(spark, data_root, folder):
     got = {r.seq: r.reason for r in result.outcome.collect()}
     assert got == expected
     assert {r.product_id: (r.name, r.price, r.stock, r.updated_by) for r in result.tables["products"].collect()} == final
+
+
+@pytest.fixture()
+def tiny_buckets(spark):
+    spark.conf.set("spark.clubops.scan.bucketWidth", "7")
+    yield
+    spark.conf.unset("spark.clubops.scan.bucketWidth")
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_ordered_jobs_with_tiny_scan_buckets(spark, data_root, folder, tiny_buckets):
+    test_checkout_matches_serial_loop(spark, data_root, folder)
+    test_set_stock_matches_serial_loop(spark, data_root, folder)
+    test_step_stock_matches_serial_loop(spark, data_root, folder)
+
+
+cart_strategy = st.lists(
+    st.lists(st.tuples(st.sampled_from([1, 1, 1, 2, 3, 9]), st.integers(-1, 4)), max_size=4),
+    min_size=1,
+    max_size=40,
+)
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(cart_list=cart_strategy, hot_stock=st.integers(0, 12))
+def test_checkout_random_carts_on_a_hot_product(spark, cart_list, hot_stock):
+    products = spark.createDataFrame(
+        [(1, "Agua", Decimal("10.00"), hot_stock, 1), (2, "Barra", Decimal("5.00"), 6, 1), (3, "Toalla", Decimal("80.00"), 2, 1)],
+        SCHEMAS["products"],
+    )
+    names = SCHEMAS["requests"].fieldNames()
+    rows = []
+    for i, items in enumerate(cart_list, start=1):
+        values = {"seq": i * 3, "channel": "procesar-venta", "requested_at": dt.datetime(2024, 1, 30, 12),
+                  "cart": [(p, q, Decimal("1.50")) for p, q in items]}
+        rows.append(tuple(values.get(n) for n in names))
+    requests = spark.createDataFrame(rows, SCHEMAS["requests"])
+    empty_tickets = spark.createDataFrame([], SCHEMAS["tickets"])
+    empty_lines = spark.createDataFrame([], SCHEMAS["ticket_lines"])
+    expected, final_stock = models.checkout(
+        [(i * 3, [(p, q, Decimal("1.50")) for p, q in items]) for i, items in enumerate(cart_list, start=1)],
+        {1: hot_stock, 2: 6, 3: 2},
+    )
+    result = carts.checkout(empty_tickets, empty_lines, products, requests)
+    got = {r.seq: (r.reason, r.product_id, r.available, r.requested, r.total) for r in result.outcome.collect()}
+    assert got == expected
+    assert {r.product_id: r.stock for r in result.tables["products"].collect()} == final_stock
