@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from clubops.functions.rank import global_rank
 from clubops.functions.scan import running
 from clubops.functions.text import contains_pattern, fold, trim_blanks, zero_padded
-from clubops.operators.jobs import JobResult, channel, first_failure
+from clubops.operators.jobs import JobResult, channel, first_failure, known_keys
 from clubops.operators.keys import with_new_key
 from clubops.sources.schemas import TOTAL
 
@@ -383,7 +383,7 @@ def delete_products(products: DataFrame, ticket_lines: DataFrame, requests: Data
     """
     asked = channel(requests, "eliminar-producto").select("seq", "product_id")
     first = asked.groupBy("product_id").agg(F.min("seq").alias("_first"))
-    known = products.select("product_id").withColumn("_known", F.lit(True))
+    known = known_keys(products, "product_id", first).withColumn("_known", F.lit(True))
     requested = first.select("product_id")
     sold = (
         ticket_lines.select("product_id")

@@ -42,3 +42,13 @@ def first_failure(*checks: tuple) -> "F.Column":
     for condition, reason in reversed(checks):
         expr = F.when(F.coalesce(condition, F.lit(False)), F.lit(reason)).otherwise(expr)
     return expr
+
+
+def known_keys(table: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
+    """The keys of `wanted` (a request batch) that exist in `table`, one row each.
+
+    The big table is probed with a semi join against the distinct requested keys, so Spark can
+    broadcast the request side and scan the table without shuffling it.
+    """
+    requested = wanted.select(key).where(F.col(key).isNotNull()).distinct()
+    return table.select(key).join(requested, key, "left_semi").distinct()

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from clubops.functions.dates import as_date, long_spanish_date, month_name
 from clubops.functions.rank import global_rank
 from clubops.functions.text import contains_pattern, fold, is_blank, is_missing, zero_padded
-from clubops.operators.jobs import JobResult, channel, first_failure
+from clubops.operators.jobs import JobResult, channel, first_failure, known_keys
 from clubops.operators.keys import with_new_key
 from clubops.operators.payments import payment_history
 
@@ -384,8 +384,7 @@ def delete_members(
     """
     asked = channel(requests, "eliminar-socio").select("seq", "member_id")
     first = asked.groupBy("member_id").agg(F.min("seq").alias("_first"))
-    existing = members.select("member_id")
-    accepted_ids = first.join(existing, "member_id", "left_semi")
+    accepted_ids = first.join(known_keys(members, "member_id", first), "member_id")
     pay_counts = payments.join(accepted_ids.select("member_id"), "member_id", "left_semi").groupBy("member_id").agg(F.count(F.lit(1)).alias("payments_removed"))
     visit_counts = checkins.join(accepted_ids.select("member_id"), "member_id", "left_semi").groupBy("member_id").agg(F.count(F.lit(1)).alias("checkins_removed"))
     judged = (

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from clubops.functions.dates import as_date
 from clubops.functions.scan import rank_within
 from clubops.functions.text import fold, is_missing
-from clubops.operators.jobs import JobResult, channel, first_failure
+from clubops.operators.jobs import JobResult, channel, first_failure, known_keys
 from clubops.operators.keys import with_new_key
 from clubops.sources.schemas import MONEY
 
@@ -72,7 +72,7 @@ def record_payments(payments: DataFrame, members: DataFrame, plans: DataFrame, r
     """
     asked = channel(requests, "registrar-pago").withColumn("_plan_key", fold(F.col("payment.plan")))
     plan_names = plans.select(fold("plan").alias("_plan_key"), "plan_id", "duration_days", F.col("price").alias("_price"))
-    known = members.select("member_id").withColumn("_member_known", F.lit(True))
+    known = known_keys(members, "member_id", asked).withColumn("_member_known", F.lit(True))
     judged = (
         asked.join(plan_names, "_plan_key", "left")
         .join(known, "member_id", "left")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from clubops.functions.dates import as_date, in_month, on_day
 from clubops.functions.rank import top_k
-from clubops.operators.jobs import JobResult, channel, first_failure
+from clubops.operators.jobs import JobResult, channel, first_failure, known_keys
 from clubops.operators.keys import with_new_key
 from clubops.sources.schemas import TOTAL
 
@@ -204,7 +204,7 @@ def cancel_sales(
     """
     asked = channel(requests, "cancelar-venta").select("seq", "sale_id", "user_id", "requested_at")
     first = asked.groupBy("sale_id").agg(F.min("seq").alias("_first"))
-    accepted_ids = first.join(tickets.select("sale_id"), "sale_id", "left_semi")
+    accepted_ids = first.join(known_keys(tickets, "sale_id", first), "sale_id")
     lines = ticket_lines.join(accepted_ids.select("sale_id"), "sale_id", "left_semi")
     units = lines.groupBy("sale_id").agg(F.sum("quantity").cast("bigint").alias("_units"))
     judged = (
