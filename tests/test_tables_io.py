@@ -102,3 +102,21 @@ def test_new_keys_follow_their_laws(spark, sf001):
     channels = Counter(r.channel for r in t["requests"].collect())
     assert sum(1 for r in ids if r.target == "members") == channels["registrar-socio"]
     assert sum(1 for r in ids if r.target == "payments") == channels["registrar-socio"] + channels["registrar-pago"]
+
+
+def test_committed_job_is_not_applied_twice(spark, sf0001):
+    from clubops.operators import inventory
+    from clubops.plans.commit import commit, pending
+
+    t = load_tables(spark, sf0001, ("products", "activity_log", "requests"))
+    root = tempfile.mkdtemp(prefix="commit-")
+    first = inventory.set_stock(t["products"], t["activity_log"], t["requests"])
+    commit(first, f"{root}/snap-1")
+    applied_log = read_snapshot_table(spark, f"{root}/snap-1", "activity_log")
+    assert applied_log.count() == t["activity_log"].count() + first.appended["activity_log"].count()
+    again = pending(spark, t["requests"], f"{root}/snap-1")
+    assert again.where("channel = 'update-stock'").count() == 0
+    products = read_snapshot_table(spark, f"{root}/snap-1", "products")
+    rerun = inventory.set_stock(products, applied_log, again)
+    assert rerun.appended["activity_log"].count() == 0
+    assert spark_rows(rerun.tables["products"]) == spark_rows(products)
