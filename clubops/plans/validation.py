@@ -104,3 +104,30 @@ def quarantine(tables: dict[str, DataFrame], target: str) -> DataFrame:
     write_tables(clean, f"{base}/clean")
     write_tables(flagged, f"{base}/quarantine")
     return problems
+
+
+_FOLDED_TRIMMED = (
+    "translate(lower(regexp_replace(name, '^[ \\t\\n\\r\\f\\x0B]+|[ \\t\\n\\r\\f\\x0B]+$', '', 'g')), "
+    "'áéíóúüñ', 'aeiouun')"
+)
+
+VALIDATE_TABLES_SQL = f"""
+SELECT DISTINCT * FROM (
+  SELECT 'payments' AS table_name, payment_id AS row_id, 'unknown_member' AS problem FROM payments
+    WHERE member_id NOT IN (SELECT member_id FROM members)
+  UNION ALL SELECT 'payments', payment_id, 'unknown_plan' FROM payments WHERE plan_id NOT IN (SELECT plan_id FROM plans)
+  UNION ALL SELECT 'ticket_lines', sale_id, 'unknown_sale' FROM ticket_lines WHERE sale_id NOT IN (SELECT sale_id FROM tickets)
+  UNION ALL SELECT 'ticket_lines', sale_id, 'unknown_product' FROM ticket_lines
+    WHERE product_id NOT IN (SELECT product_id FROM products)
+  UNION ALL SELECT 'checkins', attendance_id, 'unknown_member' FROM checkins WHERE member_id NOT IN (SELECT member_id FROM members)
+  UNION ALL SELECT 'checkins', attendance_id, 'repeated_row' FROM checkins GROUP BY attendance_id HAVING count(*) > 1
+  UNION ALL SELECT 'tickets', t.sale_id, 'total_mismatch' FROM tickets t
+    LEFT JOIN (SELECT sale_id, sum(quantity * unit_price) AS s FROM ticket_lines GROUP BY sale_id) l USING (sale_id)
+    WHERE t.total <> coalesce(l.s, 0)
+  UNION ALL SELECT 'products', product_id, 'negative_stock' FROM products WHERE stock < 0
+  UNION ALL SELECT 'products', product_id, 'duplicate_name' FROM products
+    WHERE {_FOLDED_TRIMMED} IN (SELECT {_FOLDED_TRIMMED} FROM products GROUP BY 1 HAVING count(*) > 1)
+  UNION ALL SELECT 'activity_log', activity_id, 'unknown_user' FROM activity_log
+    WHERE user_id IS NOT NULL AND user_id NOT IN (SELECT user_id FROM staff)
+)
+"""

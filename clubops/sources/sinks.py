@@ -90,3 +90,25 @@ def snapshot_report(spark: SparkSession, snapshot: str, names: list[str]) -> Dat
             )
         )
     return reduce(DataFrame.unionByName, parts)
+
+
+# The report of a snapshot of the nine stored tables, as a SQL statement over the same tables.
+SNAPSHOT_REPORT_SQL = """
+SELECT 'staff' AS table_name, CAST(count(*) AS BIGINT) AS row_count, CAST(0 AS INTEGER) AS month_count FROM staff
+UNION ALL
+SELECT 'plans' AS table_name, CAST(count(*) AS BIGINT) AS row_count, CAST(0 AS INTEGER) AS month_count FROM plans
+UNION ALL
+SELECT 'members' AS table_name, CAST(count(*) AS BIGINT) AS row_count, CAST(0 AS INTEGER) AS month_count FROM members
+UNION ALL
+SELECT 'payments' AS table_name, CAST(count(*) AS BIGINT) AS row_count, CAST(count(DISTINCT date_trunc('month', paid_at)) AS INTEGER) AS month_count FROM payments
+UNION ALL
+SELECT 'products' AS table_name, CAST(count(*) AS BIGINT) AS row_count, CAST(0 AS INTEGER) AS month_count FROM products
+UNION ALL
+SELECT 'tickets' AS table_name, CAST(count(*) AS BIGINT) AS row_count, CAST(count(DISTINCT date_trunc('month', sold_at)) AS INTEGER) AS month_count FROM tickets
+UNION ALL
+SELECT 'ticket_lines' AS table_name, CAST(count(*) AS BIGINT) AS row_count, CAST(0 AS INTEGER) AS month_count FROM ticket_lines
+UNION ALL
+SELECT 'checkins' AS table_name, CAST(count(*) AS BIGINT) AS row_count, CAST(count(DISTINCT date_trunc('month', checked_in_at)) AS INTEGER) AS month_count FROM checkins
+UNION ALL
+SELECT 'activity_log' AS table_name, CAST(count(*) AS BIGINT) AS row_count, CAST(count(DISTINCT date_trunc('month', occurred_at)) AS INTEGER) AS month_count FROM activity_log
+"""

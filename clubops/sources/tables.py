@@ -106,3 +106,29 @@ def table_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
         for name, df in tables.items()
     ]
     return reduce(DataFrame.unionByName, counts)
+
+
+# Rows read per table, as a SQL statement over the same tables.
+TABLE_ROW_COUNTS_SQL = """
+SELECT 'staff' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM staff
+UNION ALL
+SELECT 'plans' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM plans
+UNION ALL
+SELECT 'members' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM members
+UNION ALL
+SELECT 'payments' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM payments
+UNION ALL
+SELECT 'products' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM products
+UNION ALL
+SELECT 'tickets' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM tickets
+UNION ALL
+SELECT 'ticket_lines' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM ticket_lines
+UNION ALL
+SELECT 'checkins' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM checkins
+UNION ALL
+SELECT 'activity_log' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM activity_log
+UNION ALL
+SELECT 'requests' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM requests
+UNION ALL
+SELECT 'cart_events' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM cart_events
+"""

@@ -6,6 +6,8 @@ import pytest
 
 from clubops import queries
 from clubops.operators import activity, carts, inventory, members, payments, sales
+from clubops.plans import validation
+from clubops.sources import sinks, tables
 from tests.helpers import assert_same
 
 CASES = [
@@ -51,6 +53,10 @@ CASES = [
     (queries.daily_attendance, activity.DAILY_ATTENDANCE_SQL),
     (queries.dashboard, activity.DASHBOARD_SQL),
     (queries.log_sessions, activity.LOG_SESSIONS_SQL),
+    (queries.load_tables_report, tables.TABLE_ROW_COUNTS_SQL),
+    (queries.write_tables, sinks.SNAPSHOT_REPORT_SQL),
+    (queries.validate_tables, validation.VALIDATE_TABLES_SQL),
+    (queries.daily_close, activity.DASHBOARD_SQL),
 ]
 
 
