@@ -7,7 +7,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from clubops.operators import activity, carts
+from clubops.operators import activity, carts, sales
 from clubops.sources import load_tables
 from clubops.streaming import jobs
 from tests.helpers import spark_rows
@@ -49,10 +49,12 @@ def test_checkin_stream_drops_copies_across_batches_and_restarts(spark, sf001):
 def test_live_dashboard_equals_batch_tiles(spark, sf001):
     t = load_tables(spark, sf001, ("tickets", "checkins", "members", "payments", "products"))
     root = tempfile.mkdtemp(prefix="live-dashboard-")
-    _write_files(t["tickets"], f"{root}/src/tickets.parquet", 3)
-    _write_files(t["checkins"].unionByName(t["checkins"].limit(300)), f"{root}/src/checkins.parquet", 3)
-    _drain(
-        lambda: jobs.live_dashboard(
+    early_tickets = t["tickets"].where(F.col("sale_id") % 2 == 0)
+    late_tickets = t["tickets"].where(F.col("sale_id") % 2 == 1)
+    resent = t["checkins"].unionByName(t["checkins"].limit(300))
+
+    def start():
+        return jobs.live_dashboard(
             jobs.table_stream(spark, f"{root}/src", "tickets", max_files=1),
             jobs.table_stream(spark, f"{root}/src", "checkins", max_files=1),
             {n: t[n] for n in ("members", "payments", "products")},
@@ -61,7 +63,14 @@ def test_live_dashboard_equals_batch_tiles(spark, sf001):
             f"{root}/cp",
             True,
         )
-    )
+
+    _write_files(early_tickets, f"{root}/src/tickets.parquet", 2)
+    _write_files(resent.where(F.col("attendance_id") % 2 == 0), f"{root}/src/checkins.parquet", 2)
+    _drain(start)
+    _write_files(late_tickets, f"{root}/src/tickets.parquet", 2)
+    _write_files(resent.where(F.col("attendance_id") % 2 == 1), f"{root}/src/checkins.parquet", 2)
+    _write_files(t["checkins"].limit(200), f"{root}/src/checkins.parquet", 1)
+    _drain(start)
     live = jobs.read_live_days(spark, f"{root}/out")
     day = live.where(F.col("report_day") == F.lit(AS_OF)).first()
     tiles = activity.dashboard(t["tickets"], t["members"], t["payments"], t["products"], t["checkins"], AS_OF).first()
@@ -70,6 +79,8 @@ def test_live_dashboard_equals_batch_tiles(spark, sf001):
     got = {r.report_day: r.checkins for r in live.collect() if r.checkins}
     want = {r.visit_day: r.checkins for r in activity.daily_attendance(t["checkins"]).collect()}
     assert got == want
+    revenue = {r.report_day: r.revenue for r in live.collect() if r.revenue}
+    assert revenue == {r.sale_day: r.revenue for r in sales.daily_sales(t["tickets"]).collect() if r.revenue}
 
 
 def test_live_feed_equals_recent_activity(spark, sf001):

@@ -120,3 +120,24 @@ def test_committed_job_is_not_applied_twice(spark, sf0001):
     rerun = inventory.set_stock(products, applied_log, again)
     assert rerun.appended["activity_log"].count() == 0
     assert spark_rows(rerun.tables["products"]) == spark_rows(products)
+
+
+def test_daily_close_writes_its_reports_and_returns_the_tiles(spark, sf0001):
+    import datetime as dt
+
+    from clubops.operators import activity, inventory, members
+    from clubops.plans import close
+
+    tables = load_tables(spark, sf0001, STORED_TABLES)
+    as_of, now = dt.date(2024, 1, 30), dt.datetime(2024, 1, 30, 23, 58)
+    target = f"{tempfile.mkdtemp(prefix='close-')}/close"
+    tiles = close.daily_close(tables, as_of, now, target)
+    t = tables
+    want = activity.dashboard(t["tickets"], t["members"], t["payments"], t["products"], t["checkins"], as_of)
+    assert spark_rows(tiles) == spark_rows(want)
+    roster = spark.read.parquet(f"{target}/roster_report")
+    assert spark_rows(roster) == spark_rows(members.roster_report(t["members"], t["payments"], as_of))
+    assert spark_rows(spark.read.parquet(f"{target}/stock_report")) == spark_rows(inventory.stock_report(t["products"]))
+    assert spark.read.parquet(f"{target}/sales_stats").count() == 1
+    feed = spark.read.parquet(f"{target}/activity_feed")
+    assert feed.count() == activity.recent_activity(t["activity_log"], t["staff"], "semana", as_of).count()
