@@ -45,3 +45,25 @@ def cut_lineage(df: DataFrame, label: str = "stage") -> DataFrame:
     path = fresh_dir(spark, label)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def cluster_settings(shuffle_partitions: int = 4000) -> dict[str, str]:
+    """Session settings these jobs are designed around on a large cluster.
+
+    Adaptive execution re-plans joins at runtime (a side that turns out small is broadcast, a hot
+    key such as the walk-in member or the best-selling product is split by the skew-join rule)
+    and coalesces small shuffle partitions. Streaming state lives in RocksDB so that de-duplication
+    state can outgrow executor memory.
+    """
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 << 20),
+        "spark.sql.shuffle.partitions": str(shuffle_partitions),
+        "spark.sql.files.maxPartitionBytes": str(256 << 20),
+        "spark.sql.autoBroadcastJoinThreshold": str(64 << 20),
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
+    }
