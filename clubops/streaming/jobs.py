@@ -93,9 +93,16 @@ def _read_batches(spark: SparkSession, root: str, schema: StructType) -> DataFra
 
 
 def _latest_batch(spark: SparkSession, root: str, schema: StructType, before: int) -> DataFrame | None:
-    """The output of the newest batch below `before`, or None when there is none."""
+    """The output of the newest batch below `before`, or None when there is none.
+
+    Batch ids run consecutively, so the previous batch's folder is read directly; only when it is
+    missing are the batch folders listed.
+    """
     if not path_exists(spark, root):
         return None
+    previous = _batch_dir(root, before - 1)
+    if before > 0 and path_exists(spark, previous):
+        return spark.read.schema(schema).parquet(previous)
     done = spark.read.schema(schema).parquet(root).select(F.col("batch_id").cast("bigint")).where(
         F.col("batch_id") < before
     )
