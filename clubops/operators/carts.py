@@ -122,10 +122,10 @@ def cart_totals(requests: DataFrame) -> DataFrame:
     )
     return carts.select(
         "seq",
-        F.coalesce(F.size("cart"), F.lit(0)).cast("int").alias("lines"),
+        F.greatest(F.coalesce(F.size("cart"), F.lit(0)), F.lit(0)).cast("int").alias("lines"),
         total.alias("subtotal"),
         total.alias("total"),
-    ).withColumn("lines", F.when(F.col("lines") < 0, 0).otherwise(F.col("lines")))
+    )
 
 
 def cart_items(requests: DataFrame) -> tuple[DataFrame, DataFrame]:

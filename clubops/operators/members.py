@@ -195,14 +195,13 @@ def member_status_by_day(
     active_hi = F.least(F.col("hi"), F.date_sub("expiry", 1))
     expiring_lo = F.greatest(F.col("lo"), F.date_sub("expiry", 1))
     expiring_hi = F.least(F.col("hi"), F.date_add("expiry", 1))
-    change = F.struct
     changes = steps.select(
         F.explode(
             F.array(
-                change(F.col("lo").alias("day"), F.lit(1).alias("active"), F.lit(0).alias("expiring"), F.lit(0).alias("members")),
-                change(active_hi.alias("day"), F.lit(-1).alias("active"), F.lit(0).alias("expiring"), F.lit(0).alias("members")),
-                change(expiring_lo.alias("day"), F.lit(0).alias("active"), F.lit(1).alias("expiring"), F.lit(0).alias("members")),
-                change(expiring_hi.alias("day"), F.lit(0).alias("active"), F.lit(-1).alias("expiring"), F.lit(0).alias("members")),
+                F.struct(F.col("lo").alias("day"), F.lit(1).alias("active"), F.lit(0).alias("expiring"), F.lit(0).alias("members")),
+                F.struct(active_hi.alias("day"), F.lit(-1).alias("active"), F.lit(0).alias("expiring"), F.lit(0).alias("members")),
+                F.struct(expiring_lo.alias("day"), F.lit(0).alias("active"), F.lit(1).alias("expiring"), F.lit(0).alias("members")),
+                F.struct(expiring_hi.alias("day"), F.lit(0).alias("active"), F.lit(-1).alias("expiring"), F.lit(0).alias("members")),
             )
         ).alias("c"),
         F.col("lo"),
