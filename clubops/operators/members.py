@@ -254,6 +254,68 @@ def member_status_by_day(
     )
 
 
+def membership_revenue(payments: DataFrame, plans: DataFrame) -> DataFrame:
+    """Membership payments and revenue per calendar month of `paid_at` and plan.
+
+    The counter tiles leave membership payments out; this is their side of the till. Payments of
+    a plan missing from `plans` keep their `plan_id` with a NULL plan name. Aggregated per
+    (month, plan) before the small plan table is joined.
+    """
+    per_month = payments.groupBy(
+        F.trunc(F.to_date("paid_at"), "month").alias("pay_month"), "plan_id"
+    ).agg(F.count(F.lit(1)).alias("payments"), F.sum("amount").cast("decimal(18,2)").alias("revenue"))
+    return per_month.join(plans.select("plan_id", "plan"), "plan_id", "left").select(
+        "pay_month", "plan_id", "plan", "payments", "revenue"
+    )
+
+
+def member_visits(members: DataFrame, checkins: DataFrame) -> DataFrame:
+    """Visits per member: distinct check-ins, first and last check-in time (NULL and 0 if none).
+
+    Re-sent check-ins count once. The distinct count is aggregated by (member, check-in id)
+    first, so the walk-in account's rows spread over many tasks before the per-member total.
+    """
+    visits = (
+        checkins.groupBy("member_id", "attendance_id")
+        .agg(F.min("checked_in_at").alias("_at"))
+        .groupBy("member_id")
+        .agg(F.count(F.lit(1)).alias("visits"), F.min("_at").alias("first_visit"), F.max("_at").alias("last_visit"))
+    )
+    return members.select("member_id", "name").join(visits, "member_id", "left").select(
+        "member_id",
+        "name",
+        F.coalesce(F.col("visits"), F.lit(0)).cast("bigint").alias("visits"),
+        "first_visit",
+        "last_visit",
+    )
+
+
+def lapsed_members(
+    members: DataFrame, payments: DataFrame, checkins: DataFrame, as_of: str | dt.date, within_days: int = 30
+) -> DataFrame:
+    """Members whose membership ran out in the last `within_days` days and who have not renewed.
+
+    A member is listed when the furthest payment end date lies in [as_of - within_days, as_of):
+    expired, but recently, so worth a renewal call. `days_since` counts days since the last valid
+    day; `last_visit` is the latest check-in, NULL if none.
+    """
+    day = as_date(as_of)
+    recent = with_expiry(members, payments, day).where(
+        (F.col("expires_on") < F.lit(day)) & (F.col("expires_on") >= F.lit(day - dt.timedelta(days=within_days)))
+    )
+    last_visits = checkins.join(recent.select("member_id"), "member_id", "left_semi").groupBy("member_id").agg(
+        F.max("checked_in_at").alias("last_visit")
+    )
+    return recent.join(last_visits, "member_id", "left").select(
+        "member_id",
+        "name",
+        "phone",
+        "expires_on",
+        F.datediff(F.lit(day), F.col("expires_on")).cast("int").alias("days_since"),
+        "last_visit",
+    )
+
+
 # ---- bulk jobs ---------------------------------------------------------------------------------
 
 
@@ -575,3 +637,26 @@ SELECT j.seq, j.member_id, j.reason,
   CAST(CASE WHEN j.reason IS NULL THEN coalesce(cc.n, 0) END AS BIGINT) AS checkins_removed
 FROM j LEFT JOIN pc USING (member_id) LEFT JOIN cc USING (member_id)
 """
+
+MEMBERSHIP_REVENUE_SQL = """
+SELECT CAST(date_trunc('month', p.paid_at) AS DATE) AS pay_month, p.plan_id, pl.plan,
+       CAST(count(*) AS BIGINT) AS payments, CAST(sum(p.amount) AS DECIMAL(18,2)) AS revenue
+FROM payments p LEFT JOIN plans pl USING (plan_id)
+GROUP BY 1, 2, 3
+"""
+
+MEMBER_VISITS_SQL = """
+WITH v AS (SELECT member_id, count(DISTINCT attendance_id) AS visits, min(checked_in_at) AS first_visit,
+                  max(checked_in_at) AS last_visit FROM checkins GROUP BY member_id)
+SELECT m.member_id, m.name, CAST(coalesce(v.visits, 0) AS BIGINT) AS visits, v.first_visit, v.last_visit
+FROM members m LEFT JOIN v USING (member_id)
+"""
+
+LAPSED_MEMBERS_SQL = """
+WITH e AS (SELECT member_id, max(end_date) AS expires_on FROM payments GROUP BY member_id),
+r AS (SELECT m.member_id, m.name, m.phone, e.expires_on FROM members m JOIN e USING (member_id)
+      WHERE e.expires_on < DATE '2024-01-30' AND e.expires_on >= DATE '2023-12-31')
+SELECT r.member_id, r.name, r.phone, r.expires_on, CAST(DATE '2024-01-30' - r.expires_on AS INTEGER) AS days_since,
+       (SELECT max(c.checked_in_at) FROM checkins c WHERE c.member_id = r.member_id) AS last_visit
+FROM r
+"""

@@ -76,6 +76,21 @@ def member_status_by_day(spark: SparkSession, path: str) -> DataFrame:
     return members.member_status_by_day(t["members"], t["payments"], HISTORY_FIRST, HISTORY_LAST)
 
 
+def membership_revenue(spark: SparkSession, path: str) -> DataFrame:
+    t = _tables(spark, path, "payments", "plans")
+    return members.membership_revenue(t["payments"], t["plans"])
+
+
+def member_visits(spark: SparkSession, path: str) -> DataFrame:
+    t = _tables(spark, path, "members", "checkins")
+    return members.member_visits(t["members"], t["checkins"])
+
+
+def lapsed_members(spark: SparkSession, path: str) -> DataFrame:
+    t = _tables(spark, path, "members", "payments", "checkins")
+    return members.lapsed_members(t["members"], t["payments"], t["checkins"], AS_OF, 30)
+
+
 def payment_history(spark: SparkSession, path: str) -> DataFrame:
     t = _tables(spark, path, "payments", "plans")
     return payments.payment_history(t["payments"], t["plans"])

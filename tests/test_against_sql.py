@@ -57,6 +57,9 @@ CASES = [
     (queries.write_tables, sinks.SNAPSHOT_REPORT_SQL),
     (queries.validate_tables, validation.VALIDATE_TABLES_SQL),
     (queries.daily_close, activity.DASHBOARD_SQL),
+    (queries.membership_revenue, members.MEMBERSHIP_REVENUE_SQL),
+    (queries.member_visits, members.MEMBER_VISITS_SQL),
+    (queries.lapsed_members, members.LAPSED_MEMBERS_SQL),
 ]
 
 

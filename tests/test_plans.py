@@ -16,7 +16,7 @@ BATCH_QUERIES = [
     "sales_history_range", "sale_details", "sales_today", "sales_this_month", "top_products", "sales_stats",
     "cancel_sales", "build_carts", "cart_totals", "validate_carts", "checkout", "point_of_sale",
     "recent_activity", "activity_feed", "attendance_today", "daily_attendance", "dashboard", "log_sessions",
-    "load_tables_report", "validate_tables",
+    "load_tables_report", "validate_tables", "membership_revenue", "member_visits", "lapsed_members",
 ]
 
 
