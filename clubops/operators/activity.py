@@ -117,6 +117,13 @@ def dashboard(
     return sales.crossJoin(active).crossJoin(in_stock).crossJoin(visits)
 
 
+def busiest_hours(checkins: DataFrame) -> DataFrame:
+    """Distinct check-ins per weekday (1 = Monday) and hour of the day, for staffing the desk."""
+    return checkins.groupBy(
+        (F.weekday(F.to_date("checked_in_at")) + 1).alias("weekday"), F.hour("checked_in_at").alias("hour")
+    ).agg(F.count_distinct("attendance_id").cast("bigint").alias("checkins"))
+
+
 def log_sessions(activity_log: DataFrame, staff: DataFrame, requests: DataFrame) -> JobResult:
     """Audit rows for `login-success` and `logout` requests of known desk users.
 
@@ -226,3 +233,9 @@ FROM s FULL OUTER JOIN c USING (report_day)
 DISTINCT_CHECKINS_SQL = """
 SELECT DISTINCT attendance_id, member_id, checked_in_at FROM checkins
 """
+
+BUSIEST_HOURS_SQL = """
+SELECT CAST(isodow(checked_in_at) AS INTEGER) AS weekday, CAST(hour(checked_in_at) AS INTEGER) AS hour,
+       CAST(count(DISTINCT attendance_id) AS BIGINT) AS checkins
+FROM checkins GROUP BY 1, 2
+"""

@@ -190,6 +190,45 @@ def sales_stats(
     return tiles.crossJoin(best).select("today_total", "month_total", "top_products")
 
 
+def seller_sales(tickets: DataFrame, staff: DataFrame) -> DataFrame:
+    """Tickets and revenue per seller and calendar month; tickets without a known seller have NULL names."""
+    per_seller = tickets.groupBy(F.trunc(F.to_date("sold_at"), "month").alias("sale_month"), "user_id").agg(
+        F.count(F.lit(1)).alias("sales"), F.sum("total").cast(TOTAL).alias("revenue")
+    )
+    names = staff.select("user_id", F.col("name").alias("seller"))
+    return per_seller.join(names, "user_id", "left").select("sale_month", "user_id", "seller", "sales", "revenue")
+
+
+def restock_report(
+    tickets: DataFrame, ticket_lines: DataFrame, products: DataFrame, as_of: str | dt.date, days: int = 30
+) -> DataFrame:
+    """Per product: stock, units sold in the `days` days up to `as_of`, daily rate and days of cover.
+
+    `days_of_cover` is stock divided by the daily rate, NULL when nothing sold; products that
+    sold nothing in the window show 0 units. Lines are summed per product before the join.
+    """
+    last = as_date(as_of)
+    start = dt.datetime.combine(last - dt.timedelta(days=days - 1), dt.time())
+    end = dt.datetime.combine(last + dt.timedelta(days=1), dt.time())
+    window_sales = tickets.where(
+        (F.col("sold_at") >= F.lit(start).cast("timestamp_ntz")) & (F.col("sold_at") < F.lit(end).cast("timestamp_ntz"))
+    ).select("sale_id")
+    units = (
+        ticket_lines.join(window_sales, "sale_id", "left_semi")
+        .groupBy("product_id")
+        .agg(F.sum("quantity").cast("bigint").alias("units_sold"))
+    )
+    rate = F.col("units_sold") / F.lit(float(days))
+    return products.join(units, "product_id", "left").select(
+        "product_id",
+        "name",
+        "stock",
+        F.coalesce(F.col("units_sold"), F.lit(0)).cast("bigint").alias("units_sold"),
+        F.round(F.coalesce(rate, F.lit(0.0)), 4).alias("daily_rate"),
+        F.when(F.col("units_sold") > 0, F.round(F.col("stock") / rate, 2)).alias("days_of_cover"),
+    )
+
+
 def cancel_sales(
     tickets: DataFrame,
     ticket_lines: DataFrame,
@@ -347,3 +386,20 @@ SELECT j.seq, j.sale_id, j.reason,
   CASE WHEN j.reason IS NULL THEN 'Venta #' || CAST(j.sale_id AS VARCHAR) || ' cancelada y stock restaurado' END AS description
 FROM j LEFT JOIN u USING (sale_id)
 """
+
+SELLER_SALES_SQL = """
+WITH s AS (SELECT CAST(date_trunc('month', sold_at) AS DATE) AS sale_month, user_id, CAST(count(*) AS BIGINT) AS sales,
+                  CAST(sum(total) AS DECIMAL(18,2)) AS revenue FROM tickets GROUP BY 1, 2)
+SELECT s.sale_month, s.user_id, st.name AS seller, s.sales, s.revenue FROM s LEFT JOIN staff st USING (user_id)
+"""
+
+RESTOCK_REPORT_SQL = """
+WITH u AS (SELECT l.product_id, sum(l.quantity) AS units FROM ticket_lines l
+           WHERE l.sale_id IN (SELECT sale_id FROM tickets
+                               WHERE sold_at >= TIMESTAMP '2024-01-01 00:00:00' AND sold_at < TIMESTAMP '2024-01-31 00:00:00')
+           GROUP BY 1)
+SELECT p.product_id, p.name, p.stock, CAST(coalesce(u.units, 0) AS BIGINT) AS units_sold,
+       round(coalesce(u.units, 0) / 30.0, 4) AS daily_rate,
+       CASE WHEN u.units > 0 THEN round(p.stock / (u.units / 30.0), 2) END AS days_of_cover
+FROM products p LEFT JOIN u USING (product_id)
+"""

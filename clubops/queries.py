@@ -207,6 +207,16 @@ def approx_top_products(spark: SparkSession, path: str) -> DataFrame:
     return sales.approx_top_products(_tables(spark, path, "ticket_lines")["ticket_lines"], 10)
 
 
+def seller_sales(spark: SparkSession, path: str) -> DataFrame:
+    t = _tables(spark, path, "tickets", "staff")
+    return sales.seller_sales(t["tickets"], t["staff"])
+
+
+def restock_report(spark: SparkSession, path: str) -> DataFrame:
+    t = _tables(spark, path, "tickets", "ticket_lines", "products")
+    return sales.restock_report(t["tickets"], t["ticket_lines"], t["products"], AS_OF, 30)
+
+
 def sales_history(spark: SparkSession, path: str) -> DataFrame:
     t = _tables(spark, path, "tickets", "staff")
     return sales.sales_history(t["tickets"], t["staff"], limit=100)
@@ -289,6 +299,10 @@ def attendance_today(spark: SparkSession, path: str) -> DataFrame:
     return activity.attendance_today(_tables(spark, path, "checkins")["checkins"], AS_OF)
 
 
+def busiest_hours(spark: SparkSession, path: str) -> DataFrame:
+    return activity.busiest_hours(_tables(spark, path, "checkins")["checkins"])
+
+
 def daily_attendance(spark: SparkSession, path: str) -> DataFrame:
     return activity.daily_attendance(_tables(spark, path, "checkins")["checkins"])
 

@@ -60,6 +60,9 @@ CASES = [
     (queries.membership_revenue, members.MEMBERSHIP_REVENUE_SQL),
     (queries.member_visits, members.MEMBER_VISITS_SQL),
     (queries.lapsed_members, members.LAPSED_MEMBERS_SQL),
+    (queries.busiest_hours, activity.BUSIEST_HOURS_SQL),
+    (queries.seller_sales, sales.SELLER_SALES_SQL),
+    (queries.restock_report, sales.RESTOCK_REPORT_SQL),
 ]
 
 
