@@ -378,13 +378,16 @@ def checkout(
     carts, items = cart_items(requests)
     decided = decide_carts(carts, items, products, max_rounds)
     totals = _cart_total(items)
-    outcome = decided.join(totals, "seq", "left").select(
-        "seq",
-        "reason",
-        "product_id",
-        "available",
-        "requested",
-        F.when(F.col("reason").isNull(), F.coalesce(F.col("total"), F.lit(0).cast(TOTAL))).alias("total"),
+    outcome = cut_lineage(
+        decided.join(totals, "seq", "left").select(
+            "seq",
+            "reason",
+            "product_id",
+            "available",
+            "requested",
+            F.when(F.col("reason").isNull(), F.coalesce(F.col("total"), F.lit(0).cast(TOTAL))).alias("total"),
+        ),
+        "checkout-outcome",
     )
     accepted = outcome.where(F.col("reason").isNull()).select("seq", "total")
     headers = with_new_key(accepted.join(carts, "seq"), tickets, "sale_id", "sale_id")
@@ -440,7 +443,7 @@ def point_of_sale(
     )
     decided = decide_carts(carts.drop("cart_id"), items, products, max_rounds)
     totals = _cart_total(items)
-    outcome = (
+    outcome = cut_lineage(
         decided.join(totals, "seq", "left")
         .join(carts.select("seq", "cart_id"), "seq")
         .select(
@@ -448,7 +451,8 @@ def point_of_sale(
             "reason",
             F.when(F.col("reason").isNull(), F.col("total")).alias("total"),
             "seq",
-        )
+        ),
+        "pos-outcome",
     )
     accepted = outcome.where(F.col("reason").isNull()).select("seq", "total")
     headers = with_new_key(accepted.join(carts, "seq"), tickets, "sale_id", "sale_id")
