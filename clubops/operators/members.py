@@ -129,7 +129,11 @@ def roster_report(members: DataFrame, payments: DataFrame, as_of: str | dt.date)
 
 
 def member_profiles(
-    members: DataFrame, payments: DataFrame, plans: DataFrame, as_of: str | dt.date
+    members: DataFrame,
+    payments: DataFrame,
+    plans: DataFrame,
+    as_of: str | dt.date,
+    member_ids: DataFrame | None = None,
 ) -> DataFrame:
     """One statement per member, one row per line: details, segment, long Spanish dates, history.
 
@@ -137,8 +141,13 @@ def member_profiles(
     (by `paid_at`, then payment id). A member without payments has one line with
     `Sin pago registrado`; a member who is not a student shows `No es estudiante`. The history is
     kept as rows rather than one nested array, so a member with a very long history (the walk-in
-    account) never becomes a single oversized row.
+    account) never becomes a single oversized row. `member_ids` limits the statements to those
+    members.
     """
+    if member_ids is not None:
+        wanted = member_ids.select("member_id").distinct()
+        members = members.join(wanted, "member_id", "left_semi")
+        payments = payments.join(wanted, "member_id", "left_semi")
     base = classify_members(members, payments, as_of)
     history = payment_history(payments, plans).withColumnRenamed("row_rank", "history_rank")
     joined = base.join(history, "member_id", "left")

@@ -26,13 +26,16 @@ FALLBACK_DAYS, FALLBACK_PRICE = 30, "300.00"
 _EPOCH = dt.date(1970, 1, 1)
 
 
-def payment_history(payments: DataFrame, plans: DataFrame) -> DataFrame:
+def payment_history(payments: DataFrame, plans: DataFrame, member_ids: DataFrame | None = None) -> DataFrame:
     """Every payment with a known plan, named, numbered newest first per member (`row_rank`).
 
     Payments of a plan missing from `plans` drop out; payments of removed members stay. Members
     with very many payments (the walk-in account) are numbered in monthly slices of `paid_at`, so
-    no single task has to hold a member's whole history.
+    no single task has to hold a member's whole history. `member_ids` (a DataFrame with a
+    `member_id` column) limits the history to those members, as the member screen asks for one.
     """
+    if member_ids is not None:
+        payments = payments.join(member_ids.select("member_id").distinct(), "member_id", "left_semi")
     named = payments.join(plans.select("plan_id", "plan"), "plan_id")
     newest_first = [F.col("paid_at").desc(), F.col("payment_id").desc()]
     month_slice = -F.floor(F.datediff(F.to_date("paid_at"), F.lit(_EPOCH)) / F.lit(31))

@@ -124,12 +124,21 @@ def sales_history(
 
 
 def sale_details(
-    tickets: DataFrame, ticket_lines: DataFrame, products: DataFrame, staff: DataFrame
+    tickets: DataFrame,
+    ticket_lines: DataFrame,
+    products: DataFrame,
+    staff: DataFrame,
+    sale_ids: DataFrame | None = None,
 ) -> DataFrame:
     """Each sale line with the ticket header, seller, current product name and line subtotal.
 
-    Lines of vanished products drop out; a ticket left with no line still shows once.
+    Lines of vanished products drop out; a ticket left with no line still shows once. `sale_ids`
+    (a DataFrame with a `sale_id` column) limits the details to those sales; unknown ids give no row.
     """
+    if sale_ids is not None:
+        wanted = sale_ids.select("sale_id").distinct()
+        tickets = tickets.join(wanted, "sale_id", "left_semi")
+        ticket_lines = ticket_lines.join(wanted, "sale_id", "left_semi")
     lines = ticket_lines.join(products.select("product_id", F.col("name").alias("product_name")), "product_id").select(
         "sale_id",
         "product_id",

@@ -355,3 +355,19 @@ def test_activity_periods_and_ages(spark, club, occurred, hoy, semana, mes, age)
         assert activity.recent_activity(log, club["staff"], period, AS_OF).count() == int(expected)
     feed = activity.activity_feed(log, club["staff"], NOW).first()
     assert (feed.actor, feed.icon, feed.age) == ("Sistema", "📝", age)
+
+
+def test_lookups_for_chosen_ids(spark, club):
+    ids = spark.createDataFrame([(6,), (5,), (6,)], "member_id bigint")
+    history = payments.payment_history(club["payments"], club["plans"], ids).collect()
+    assert sorted((r.member_id, r.row_rank, r.payment_id) for r in history) == [(6, 1, 6), (6, 2, 5)]
+    profiles = members.member_profiles(club["members"], club["payments"], club["plans"], AS_OF, ids).collect()
+    assert sorted((r.member_id, r.history_rank) for r in profiles) == [(5, None), (6, 1), (6, 2)]
+    assert [r.expires_text for r in profiles if r.member_id == 5] == ["Sin pago registrado"]
+    assert [r.joined_text for r in profiles if r.member_id == 5] == ["viernes, 5 de mayo de 2023"]
+    sales_ids = spark.createDataFrame([(1,), (99,)], "sale_id bigint")
+    details = sales.sale_details(club["tickets"], club["ticket_lines"], club["products"], club["staff"], sales_ids)
+    assert sorted((r.sale_id, r.product_name, r.subtotal) for r in details.collect()) == [
+        (1, "Agua", D("31.00")),
+        (1, "Barra", D("25.00")),
+    ]
