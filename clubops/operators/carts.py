@@ -37,6 +37,9 @@ ACCEPTED, REJECTED, UNDECIDED = "A", "R", "U"
 SMALL_ROUND_ROWS = 2_000_000
 SMALL_ROUND_KEY = "spark.clubops.checkout.smallRoundRows"
 _ROUND_COLUMNS = ["seq", "product_id", "q", "stock", "status", "_base", "retired"]
+# Click lists are folded in pieces of at most this many consecutive seq values.
+DEFAULT_CHUNK_WIDTH = 1 << 20
+CHUNK_KEY = "spark.clubops.carts.chunkWidth"
 
 
 # ---- building carts from till clicks -----------------------------------------------------------
@@ -85,7 +88,14 @@ def build_carts(cart_events: DataFrame, products: DataFrame) -> DataFrame:
     unsellable products (stock <= 0) are ignored, since `add` never creates their line. The rest
     is folded per (cart, product) in `seq` order with a JVM-side `aggregate`; `row_rank` is the
     order in which the final lines were (last) created. A repeated copy of an event counts once.
+
+    A (cart, product) click list is folded in pieces of at most `spark.clubops.carts.chunkWidth`
+    consecutive `seq` values, each piece starting from the state the previous one left, so no row
+    ever holds an unbounded list; there are as many passes as the longest list has pieces (one
+    for any realistic till).
     """
+    spark = cart_events.sparkSession
+    width = int(spark.conf.get(CHUNK_KEY, str(DEFAULT_CHUNK_WIDTH)))
     last_clear = cart_events.where(F.col("op") == "clear").groupBy("cart_id").agg(F.max("seq").alias("_cleared"))
     sellable = products.where(F.col("stock") > 0).select("product_id", "stock", F.col("price").alias("unit_price"))
     live = (
@@ -94,12 +104,37 @@ def build_carts(cart_events: DataFrame, products: DataFrame) -> DataFrame:
         .where(F.col("_cleared").isNull() | (F.col("seq") > F.col("_cleared")))
         .join(sellable, "product_id")
     )
-    folded = live.groupBy("cart_id", "product_id", "stock", "unit_price").agg(
+    group = ["cart_id", "product_id", "stock", "unit_price"]
+    pieces = live.groupBy(*group, F.floor(F.col("seq") / F.lit(width)).alias("_chunk")).agg(
         F.array_sort(F.collect_set(F.struct("seq", "op", "qty"))).alias("_events")
     )
-    final = folded.withColumn(
-        "_line", F.aggregate("_events", _line(F.lit(0), F.lit(None)), _click(F.col("stock")))
-    ).where(F.col("_line.q") > 0)
+    # One row per piece, so this window holds at most (seq range / width) rows per list.
+    numbered = pieces.withColumn(
+        "_piece", F.row_number().over(Window.partitionBy("cart_id", "product_id").orderBy("_chunk"))
+    )
+    empty = _line(F.lit(0), F.lit(None))
+    passes = numbered.agg(F.max("_piece")).first()[0] or 0
+    if passes <= 1:
+        state = numbered.withColumn("_line", F.aggregate("_events", empty, _click(F.col("stock")))).select(
+            *group, "_line"
+        )
+    else:
+        numbered = cut_lineage(numbered, "cart-pieces")
+        state = None
+        for k in range(1, passes + 1):
+            piece = numbered.where(F.col("_piece") == k).select(*group, "_events")
+            if state is None:
+                start = piece.withColumn("_line", empty)
+            else:
+                start = state.join(piece.select("cart_id", "product_id", "_events"), ["cart_id", "product_id"], "left")
+            folded = start.withColumn(
+                "_line",
+                F.when(F.col("_events").isNull(), F.col("_line")).otherwise(
+                    F.aggregate("_events", F.col("_line"), _click(F.col("stock")))
+                ),
+            ).select(*group, "_line")
+            state = cut_lineage(folded, "cart-state")
+    final = state.where(F.col("_line.q") > 0)
     by_cart = Window.partitionBy("cart_id").orderBy(F.col("_line.created"), F.col("product_id"))
     return final.select(
         "cart_id",

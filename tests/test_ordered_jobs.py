@@ -127,15 +127,18 @@ def tiny_buckets(spark):
     """Tiny scan buckets, and checkout rounds always in their bucketed (large-data) shape."""
     spark.conf.set("spark.clubops.scan.bucketWidth", "7")
     spark.conf.set("spark.clubops.checkout.smallRoundRows", "0")
+    spark.conf.set("spark.clubops.carts.chunkWidth", "5")
     yield
     spark.conf.unset("spark.clubops.scan.bucketWidth")
     spark.conf.unset("spark.clubops.checkout.smallRoundRows")
+    spark.conf.unset("spark.clubops.carts.chunkWidth")
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_ordered_jobs_with_tiny_scan_buckets(spark, data_root, folder, tiny_buckets):
     test_checkout_matches_serial_loop(spark, data_root, folder)
     test_point_of_sale_matches_serial_loop(spark, data_root, folder)
+    test_build_carts_matches_serial_loop(spark, data_root, folder)
     test_set_stock_matches_serial_loop(spark, data_root, folder)
     test_step_stock_matches_serial_loop(spark, data_root, folder)
 
