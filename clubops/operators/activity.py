@@ -124,6 +124,32 @@ def busiest_hours(checkins: DataFrame) -> DataFrame:
     ).agg(F.count_distinct("attendance_id").cast("bigint").alias("checkins"))
 
 
+def top_visitors(
+    checkins: DataFrame, members: DataFrame, as_of: str | dt.date, days: int = 30, k: int = 10
+) -> DataFrame:
+    """The k members with most distinct check-ins in the `days` days up to `as_of`, ties by id.
+
+    Only members still in `members` are ranked (the walk-in account included). Visits are
+    counted per (member, check-in id) first, so a very frequent member spreads over many tasks.
+    """
+    last = as_date(as_of)
+    start = midnight(last - dt.timedelta(days=days - 1))
+    end = midnight(last + dt.timedelta(days=1))
+    recent = checkins.where(
+        (F.col("checked_in_at") >= F.lit(start).cast("timestamp_ntz"))
+        & (F.col("checked_in_at") < F.lit(end).cast("timestamp_ntz"))
+    )
+    visits = (
+        recent.select("member_id", "attendance_id")
+        .distinct()
+        .groupBy("member_id")
+        .agg(F.count(F.lit(1)).alias("visits"))
+        .join(members.select("member_id", "name"), "member_id")
+    )
+    ranked = top_k(visits, [F.col("visits").desc(), F.col("member_id")], k, "row_rank", "int")
+    return ranked.select("row_rank", "member_id", "name", "visits")
+
+
 def log_sessions(activity_log: DataFrame, staff: DataFrame, requests: DataFrame) -> JobResult:
     """Audit rows for `login-success` and `logout` requests of known desk users.
 
@@ -239,3 +265,13 @@ SELECT CAST(isodow(checked_in_at) AS INTEGER) AS weekday, CAST(hour(checked_in_a
        CAST(count(DISTINCT attendance_id) AS BIGINT) AS checkins
 FROM checkins GROUP BY 1, 2
 """
+
+TOP_VISITORS_SQL = """
+WITH v AS (SELECT c.member_id, count(DISTINCT c.attendance_id) AS visits FROM checkins c
+           WHERE c.checked_in_at >= TIMESTAMP '2024-01-01 00:00:00' AND c.checked_in_at < TIMESTAMP '2024-01-31 00:00:00'
+           GROUP BY 1)
+SELECT CAST(row_number() OVER (ORDER BY v.visits DESC, v.member_id) AS INTEGER) AS row_rank, v.member_id, m.name,
+       CAST(v.visits AS BIGINT) AS visits
+FROM v JOIN members m USING (member_id)
+ORDER BY v.visits DESC, v.member_id LIMIT 10
+"""

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clubops.functions.dates import as_date
-from clubops.functions.scan import rank_within
+from clubops.functions.scan import rank_within, running
 from clubops.functions.text import fold, is_missing
 from clubops.operators.jobs import JobResult, channel, first_failure, known_keys
 from clubops.operators.keys import with_new_key
@@ -109,6 +109,57 @@ def record_payments(payments: DataFrame, members: DataFrame, plans: DataFrame, r
     )
 
 
+def payment_anomalies(payments: DataFrame, plans: DataFrame) -> DataFrame:
+    """Payments whose amount differs from their plan's list price (zero amounts included).
+
+    Payments of a plan missing from `plans` are not listed here; table validation reports them.
+    """
+    listed = plans.select("plan_id", "plan", F.col("price").alias("list_price"))
+    return (
+        payments.join(listed, "plan_id")
+        .where(F.col("amount") != F.col("list_price"))
+        .select(
+            "payment_id",
+            "member_id",
+            "plan",
+            "paid_at",
+            "amount",
+            "list_price",
+            (F.col("amount") - F.col("list_price")).cast("decimal(18,2)").alias("difference"),
+        )
+    )
+
+
+def coverage_gaps(payments: DataFrame) -> DataFrame:
+    """Uncovered stretches between a member's consecutive payments, in order of start date.
+
+    For each payment after a member's first (by start date, then payment id), the days between
+    the furthest end date covered so far and this start: a gap when it is more than one day
+    (the end day is still valid). Overlapping renewals give no gap. The furthest end so far is a
+    running maximum per member, split into buckets of start dates so the walk-in account's
+    many day passes spread over many tasks.
+    """
+    order = F.datediff("start_date", F.lit(_EPOCH)).cast("bigint") * F.lit(1 << 32) + F.col("payment_id")
+    ordered = payments.select("member_id", "payment_id", "start_date", "end_date").withColumn("_order", order)
+    ordered = ordered.withColumn("_end_day", F.datediff("end_date", F.lit(_EPOCH)))
+    scanned = running(ordered, "member_id", "_order", maxs={"_covered": "_end_day"}, bucket_width=31 << 32)
+    before = running(
+        scanned.withColumn("_covered_before", F.col("_covered")),
+        "member_id",
+        "_order",
+        previous={"_until": "_covered_before"},
+        bucket_width=31 << 32,
+    )
+    gap = F.datediff("start_date", F.lit(_EPOCH)) - F.col("_until") - 1
+    return before.where(F.col("_until").isNotNull() & (gap > 0)).select(
+        "member_id",
+        "payment_id",
+        F.date_add(F.lit(_EPOCH), F.col("_until").cast("int")).alias("covered_until"),
+        "start_date",
+        gap.cast("int").alias("gap_days"),
+    )
+
+
 _FOLD = "translate(lower({x}), 'áéíóúüñ', 'aeiouun')"
 
 PAYMENT_HISTORY_SQL = """
@@ -148,3 +199,20 @@ SELECT seq, member_id, reason,
   CASE WHEN reason IS NULL THEN user_id END AS created_by
 FROM j
 """
+
+PAYMENT_ANOMALIES_SQL = """
+SELECT p.payment_id, p.member_id, pl.plan, p.paid_at, p.amount, pl.price AS list_price,
+       CAST(p.amount - pl.price AS DECIMAL(18,2)) AS difference
+FROM payments p JOIN plans pl USING (plan_id) WHERE p.amount <> pl.price
+"""
+
+COVERAGE_GAPS_SQL = """
+WITH o AS (
+  SELECT member_id, payment_id, start_date,
+         max(end_date) OVER (PARTITION BY member_id ORDER BY start_date, payment_id
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS covered_until
+  FROM payments
+)
+SELECT member_id, payment_id, covered_until, start_date, CAST(start_date - covered_until - 1 AS INTEGER) AS gap_days
+FROM o WHERE covered_until IS NOT NULL AND start_date - covered_until - 1 > 0
+"""

@@ -96,6 +96,15 @@ def payment_history(spark: SparkSession, path: str) -> DataFrame:
     return payments.payment_history(t["payments"], t["plans"])
 
 
+def payment_anomalies(spark: SparkSession, path: str) -> DataFrame:
+    t = _tables(spark, path, "payments", "plans")
+    return payments.payment_anomalies(t["payments"], t["plans"])
+
+
+def coverage_gaps(spark: SparkSession, path: str) -> DataFrame:
+    return payments.coverage_gaps(_tables(spark, path, "payments")["payments"])
+
+
 def quote_renewals(spark: SparkSession, path: str) -> DataFrame:
     t = _tables(spark, path, "requests")
     return payments.quote_renewals(t["requests"], AS_OF)
@@ -299,6 +308,11 @@ def attendance_today(spark: SparkSession, path: str) -> DataFrame:
     return activity.attendance_today(_tables(spark, path, "checkins")["checkins"], AS_OF)
 
 
+def top_visitors(spark: SparkSession, path: str) -> DataFrame:
+    t = _tables(spark, path, "checkins", "members")
+    return activity.top_visitors(t["checkins"], t["members"], AS_OF, 30, 10)
+
+
 def busiest_hours(spark: SparkSession, path: str) -> DataFrame:
     return activity.busiest_hours(_tables(spark, path, "checkins")["checkins"])
 

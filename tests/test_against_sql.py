@@ -63,6 +63,9 @@ CASES = [
     (queries.busiest_hours, activity.BUSIEST_HOURS_SQL),
     (queries.seller_sales, sales.SELLER_SALES_SQL),
     (queries.restock_report, sales.RESTOCK_REPORT_SQL),
+    (queries.payment_anomalies, payments.PAYMENT_ANOMALIES_SQL),
+    (queries.coverage_gaps, payments.COVERAGE_GAPS_SQL),
+    (queries.top_visitors, activity.TOP_VISITORS_SQL),
 ]
 
 

@@ -17,7 +17,7 @@ BATCH_QUERIES = [
     "cancel_sales", "build_carts", "cart_totals", "validate_carts", "checkout", "point_of_sale",
     "recent_activity", "activity_feed", "attendance_today", "daily_attendance", "dashboard", "log_sessions",
     "load_tables_report", "validate_tables", "membership_revenue", "member_visits", "lapsed_members",
-    "busiest_hours", "seller_sales", "restock_report",
+    "busiest_hours", "seller_sales", "restock_report", "payment_anomalies", "coverage_gaps", "top_visitors",
 ]
 
 
