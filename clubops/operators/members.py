@@ -325,6 +325,39 @@ def lapsed_members(
     )
 
 
+def expiring_soon(members: DataFrame, payments: DataFrame, as_of: str | dt.date, days: int = 7) -> DataFrame:
+    """Members whose membership's last valid day falls in the next `days` days from `as_of` on.
+
+    For reminder calls: `days_left` from 0 (today is the last day) to `days - 1`, with the phone.
+    """
+    return (
+        with_expiry(members, payments, as_of)
+        .where((F.col("days_left") >= 0) & (F.col("days_left") < days))
+        .select("member_id", "name", "phone", "expires_on", "days_left")
+    )
+
+
+def dormant_members(
+    members: DataFrame, payments: DataFrame, checkins: DataFrame, as_of: str | dt.date, idle_days: int = 14
+) -> DataFrame:
+    """Active members (more than one day left) with no check-in in the `idle_days` days up to `as_of`.
+
+    `last_visit` is the member's latest check-in ever (NULL if none). Check-ins are reduced to one
+    latest time per member before the join.
+    """
+    day = as_date(as_of)
+    since = dt.datetime.combine(day - dt.timedelta(days=idle_days - 1), dt.time())
+    active = with_expiry(members, payments, day).where(F.col("days_left") > 1)
+    last = checkins.where(F.col("checked_in_at") < F.lit(dt.datetime.combine(day + dt.timedelta(days=1), dt.time())).cast(
+        "timestamp_ntz"
+    )).groupBy("member_id").agg(F.max("checked_in_at").alias("last_visit"))
+    return (
+        active.join(last, "member_id", "left")
+        .where(F.col("last_visit").isNull() | (F.col("last_visit") < F.lit(since).cast("timestamp_ntz")))
+        .select("member_id", "name", "phone", "expires_on", "last_visit")
+    )
+
+
 # ---- bulk jobs ---------------------------------------------------------------------------------
 
 
@@ -669,3 +702,20 @@ SELECT r.member_id, r.name, r.phone, r.expires_on, CAST(DATE '2024-01-30' - r.ex
        (SELECT max(c.checked_in_at) FROM checkins c WHERE c.member_id = r.member_id) AS last_visit
 FROM r
 """
+
+EXPIRING_SOON_SQL = """
+WITH e AS (SELECT member_id, max(end_date) AS expires_on FROM payments GROUP BY member_id)
+SELECT m.member_id, m.name, m.phone, e.expires_on, CAST(e.expires_on - DATE '2024-01-30' AS INTEGER) AS days_left
+FROM members m JOIN e USING (member_id)
+WHERE e.expires_on - DATE '2024-01-30' BETWEEN 0 AND 6
+"""
+
+DORMANT_MEMBERS_SQL = """
+WITH e AS (SELECT member_id, max(end_date) AS expires_on FROM payments GROUP BY member_id),
+l AS (SELECT member_id, max(checked_in_at) AS last_visit FROM checkins
+      WHERE checked_in_at < TIMESTAMP '2024-01-31 00:00:00' GROUP BY member_id)
+SELECT m.member_id, m.name, m.phone, e.expires_on, l.last_visit
+FROM members m JOIN e USING (member_id) LEFT JOIN l USING (member_id)
+WHERE e.expires_on - DATE '2024-01-30' > 1
+  AND (l.last_visit IS NULL OR l.last_visit < TIMESTAMP '2024-01-17 00:00:00')
+"""

@@ -238,6 +238,24 @@ def restock_report(
     )
 
 
+def daily_revenue(tickets: DataFrame, payments: DataFrame) -> DataFrame:
+    """Per calendar day: counter revenue, membership revenue and their sum (0 where a side has none).
+
+    Each side is aggregated per day on its own and the two small day tables are joined.
+    """
+    counter = tickets.groupBy(F.to_date("sold_at").alias("day")).agg(F.sum("total").alias("_counter"))
+    memberships = payments.groupBy(F.to_date("paid_at").alias("day")).agg(F.sum("amount").alias("_memberships"))
+    both = counter.join(memberships, "day", "full")
+    counter_total = F.coalesce(F.col("_counter"), F.lit(0)).cast(TOTAL)
+    membership_total = F.coalesce(F.col("_memberships"), F.lit(0)).cast(TOTAL)
+    return both.select(
+        "day",
+        counter_total.alias("counter_revenue"),
+        membership_total.alias("membership_revenue"),
+        (counter_total + membership_total).cast(TOTAL).alias("total_revenue"),
+    )
+
+
 def cancel_sales(
     tickets: DataFrame,
     ticket_lines: DataFrame,
@@ -412,3 +430,11 @@ SELECT p.product_id, p.name, p.stock, CAST(coalesce(u.units, 0) AS BIGINT) AS un
        CASE WHEN u.units > 0 THEN round(p.stock / (u.units / 30.0), 2) END AS days_of_cover
 FROM products p LEFT JOIN u USING (product_id)
 """
+
+DAILY_REVENUE_SQL = """
+WITH c AS (SELECT CAST(sold_at AS DATE) AS day, sum(total) AS s FROM tickets GROUP BY 1),
+m AS (SELECT CAST(paid_at AS DATE) AS day, sum(amount) AS s FROM payments GROUP BY 1)
+SELECT day, CAST(coalesce(c.s, 0) AS DECIMAL(18,2)) AS counter_revenue, CAST(coalesce(m.s, 0) AS DECIMAL(18,2)) AS membership_revenue,
+       CAST(coalesce(c.s, 0) + coalesce(m.s, 0) AS DECIMAL(18,2)) AS total_revenue
+FROM c FULL OUTER JOIN m USING (day)
+"""

@@ -91,6 +91,16 @@ def lapsed_members(spark: SparkSession, path: str) -> DataFrame:
     return members.lapsed_members(t["members"], t["payments"], t["checkins"], AS_OF, 30)
 
 
+def expiring_soon(spark: SparkSession, path: str) -> DataFrame:
+    t = _tables(spark, path, "members", "payments")
+    return members.expiring_soon(t["members"], t["payments"], AS_OF, 7)
+
+
+def dormant_members(spark: SparkSession, path: str) -> DataFrame:
+    t = _tables(spark, path, "members", "payments", "checkins")
+    return members.dormant_members(t["members"], t["payments"], t["checkins"], AS_OF, 14)
+
+
 def payment_history(spark: SparkSession, path: str) -> DataFrame:
     t = _tables(spark, path, "payments", "plans")
     return payments.payment_history(t["payments"], t["plans"])
@@ -216,6 +226,11 @@ def approx_top_products(spark: SparkSession, path: str) -> DataFrame:
     return sales.approx_top_products(_tables(spark, path, "ticket_lines")["ticket_lines"], 10)
 
 
+def daily_revenue(spark: SparkSession, path: str) -> DataFrame:
+    t = _tables(spark, path, "tickets", "payments")
+    return sales.daily_revenue(t["tickets"], t["payments"])
+
+
 def seller_sales(spark: SparkSession, path: str) -> DataFrame:
     t = _tables(spark, path, "tickets", "staff")
     return sales.seller_sales(t["tickets"], t["staff"])

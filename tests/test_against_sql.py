@@ -66,6 +66,9 @@ CASES = [
     (queries.payment_anomalies, payments.PAYMENT_ANOMALIES_SQL),
     (queries.coverage_gaps, payments.COVERAGE_GAPS_SQL),
     (queries.top_visitors, activity.TOP_VISITORS_SQL),
+    (queries.expiring_soon, members.EXPIRING_SOON_SQL),
+    (queries.dormant_members, members.DORMANT_MEMBERS_SQL),
+    (queries.daily_revenue, sales.DAILY_REVENUE_SQL),
 ]
 
 
