@@ -209,6 +209,13 @@ def read_live_days(spark: SparkSession, target: str) -> DataFrame:
     return newest.select("report_day", "t.revenue", "t.checkins")
 
 
+def read_live_tiles(spark: SparkSession, target: str) -> DataFrame:
+    """The member and stock tiles written by the newest batch (`active`, `in_stock`)."""
+    tiles = _read_batches(spark, f"{target}/tiles", StructType([StructField("active", LongType()), StructField("in_stock", LongType())]))
+    last = tiles.agg(F.max("batch_id")).first()[0]
+    return tiles.where(F.col("batch_id") == F.lit(last)).drop("batch_id")
+
+
 def live_dashboard_query(spark: SparkSession, path: str) -> DataFrame:
     root = fresh_dir(spark, "live-dashboard")
     snapshots = {n: read_table(spark, path, n) for n in ("members", "payments", "products")}

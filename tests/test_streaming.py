@@ -79,6 +79,8 @@ def test_live_dashboard_equals_batch_tiles(spark, sf001):
     got = {r.report_day: r.checkins for r in live.collect() if r.checkins}
     want = {r.visit_day: r.checkins for r in activity.daily_attendance(t["checkins"]).collect()}
     assert got == want
+    tiles_now = jobs.read_live_tiles(spark, f"{root}/out").first()
+    assert (tiles_now.active, tiles_now.in_stock) == (tiles.active_members, tiles.in_stock)
     revenue = {r.report_day: r.revenue for r in live.collect() if r.revenue}
     assert revenue == {r.sale_day: r.revenue for r in sales.daily_sales(t["tickets"]).collect() if r.revenue}
 
