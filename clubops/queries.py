@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from clubops.operators import activity, carts, inventory, keys, members, payments, sales
-from clubops.plans import close, validation
+from clubops.plans import close, member_replay, validation
 from clubops.sources import load_tables, table_row_counts
 from clubops.sources.schemas import STORED_TABLES
 
@@ -140,6 +140,13 @@ def delete_members(spark: SparkSession, path: str) -> DataFrame:
     return members.delete_members(t["members"], t["payments"], t["checkins"], t["requests"]).outcome
 
 
+def apply_member_requests(spark: SparkSession, path: str) -> DataFrame:
+    t = _tables(spark, path, "members", "payments", "plans", "checkins", "requests")
+    return member_replay.replay_member_requests(
+        t["members"], t["payments"], t["plans"], t["checkins"], t["requests"]
+    ).outcome
+
+
 def assign_ids(spark: SparkSession, path: str) -> DataFrame:
     t = _tables(spark, path, "requests", "members", "payments", "products")
     return keys.assign_ids(t["requests"], t["members"], t["payments"], t["products"])

@@ -149,3 +149,67 @@ def update_products(requests, products):
         current[pid] = (name, price, stock, user)
         out[seq] = None
     return out, current
+
+
+MONTHS = ["Enero", "Febrero", "Marzo", "Abril", "Mayo", "Junio", "Julio", "Agosto", "Septiembre", "Octubre",
+          "Noviembre", "Diciembre"]
+
+
+def replay_members(requests, members, payments, plans):
+    """Member-side channels one at a time.
+
+    requests: rows with seq, channel, member_id, user_id, requested_at, member, payment (dicts or None);
+    members: {id: dict}; payments: {payment_id: member_id}; plans: {folded name: (plan_id, days, price)}.
+    """
+    members = {k: dict(v) for k, v in members.items()}
+    payments = dict(payments)
+    member_base = max(members, default=0)
+    payment_base = max(payments, default=0)
+    out = {}
+
+    def missing(v):
+        return v is None or v == ""
+
+    for r in sorted(requests, key=lambda r: r["seq"]):
+        ch, seq, mid, mem, pay = r["channel"], r["seq"], r["member_id"], r["member"], r["payment"]
+        if ch == "registrar-socio":
+            if mem is None or missing(mem["name"]) or missing(mem["phone"]) or mem["joined_on"] is None or missing(mem["plan"]):
+                out[seq] = "missing_field"
+            elif fold(mem["plan"]) not in plans:
+                out[seq] = "invalid_plan"
+            else:
+                new = member_base + seq
+                student = bool(mem["is_student"]) and not missing(mem["institute"])
+                members[new] = {"name": mem["name"], "phone": mem["phone"], "shift": mem["shift"],
+                                "institute": mem["institute"] if student else None, "joined_on": mem["joined_on"],
+                                "join_month": MONTHS[mem["joined_on"].month - 1]}
+                payments[payment_base + seq] = new
+                out[seq] = None
+        elif ch == "actualizar-socio":
+            if mem is None or missing(mem["name"]) or missing(mem["phone"]) or mem["joined_on"] is None:
+                out[seq] = "missing_field"
+                continue
+            out[seq] = None
+            if mid in members:
+                student = bool(mem["is_student"]) and not missing(mem["institute"])
+                members[mid].update({"name": mem["name"], "phone": mem["phone"], "shift": mem["shift"],
+                                     "institute": mem["institute"] if student else None,
+                                     "joined_on": mem["joined_on"], "join_month": MONTHS[mem["joined_on"].month - 1]})
+        elif ch == "eliminar-socio":
+            if mid is None or mid not in members:
+                out[seq] = "member_not_found"
+            else:
+                del members[mid]
+                payments = {k: v for k, v in payments.items() if v != mid}
+                out[seq] = None
+        elif ch == "registrar-pago":
+            if pay is None or missing(pay["plan"]) or missing(pay["method"]):
+                out[seq] = "missing_field"
+            elif fold(pay["plan"]) not in plans:
+                out[seq] = "invalid_plan"
+            elif mid is None or mid not in members:
+                out[seq] = "member_not_found"
+            else:
+                payments[payment_base + seq] = mid
+                out[seq] = None
+    return out, members, payments

@@ -18,7 +18,7 @@ BATCH_QUERIES = [
     "recent_activity", "activity_feed", "attendance_today", "daily_attendance", "dashboard", "log_sessions",
     "load_tables_report", "validate_tables", "membership_revenue", "member_visits", "lapsed_members",
     "busiest_hours", "seller_sales", "restock_report", "payment_anomalies", "coverage_gaps", "top_visitors",
-    "expiring_soon", "dormant_members", "daily_revenue",
+    "expiring_soon", "dormant_members", "daily_revenue", "apply_member_requests",
 ]
 
 
