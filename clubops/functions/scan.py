@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 DEFAULT_BUCKET_WIDTH = 1 << 20
 # Session setting that overrides the bucket width, e.g. to size buckets for a cluster.
 BUCKET_WIDTH_KEY = "spark.clubops.scan.bucketWidth"
+# Inputs measured at or below this many rows are scanned with one plain window per key.
+COMPACT_ROWS = 2_000_000
+COMPACT_ROWS_KEY = "spark.clubops.scan.compactRows"
 
 _BUCKET = "_scan_bucket"
 _ROW = "_scan_row"
@@ -30,17 +33,24 @@ def running(
     previous: dict[str, str] | None = None,
     bucket_width: int | None = None,
     bucket: Column | None = None,
+    rows: int | None = None,
 ) -> DataFrame:
     """Add inclusive running aggregates per `key` in `order`.
 
     `order` is a numeric column name, cut into buckets of `bucket_width` values, or a list of
     sort columns together with a `bucket` expression that never decreases along that order.
 
+    `rows`, when the caller has measured it, is an upper bound on the input's row count; at or
+    below `spark.clubops.scan.compactRows` no key can hold more rows than that, so one plain
+    window per key is used instead of buckets.
+
     `sums`, `mins` and `maxs` map an output column to the input column aggregated over all rows
     up to and including the current one. `previous` maps an output column to the input column's
     value on the row just before the current one (NULL on a key's first row).
     """
     sums, mins, maxs, previous = sums or {}, mins or {}, maxs or {}, previous or {}
+    if rows is not None and rows <= int(df.sparkSession.conf.get(COMPACT_ROWS_KEY, str(COMPACT_ROWS))):
+        return _running_compact(df, key, order, sums, mins, maxs, previous)
     if bucket_width is None:
         bucket_width = int(df.sparkSession.conf.get(BUCKET_WIDTH_KEY, str(DEFAULT_BUCKET_WIDTH)))
     if bucket is None:
@@ -106,6 +116,22 @@ def running(
     return joined.withColumns(results).drop(*helper)
 
 
+def _running_compact(df, key, order, sums, mins, maxs, previous) -> DataFrame:
+    order_cols = [F.col(order)] if isinstance(order, str) else list(order)
+    window = Window.partitionBy(key).orderBy(*order_cols)
+    frame = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    columns = {}
+    for out, src in sums.items():
+        columns[out] = F.sum(src).over(frame)
+    for out, src in mins.items():
+        columns[out] = F.min(src).over(frame)
+    for out, src in maxs.items():
+        columns[out] = F.max(src).over(frame)
+    for out, src in previous.items():
+        columns[out] = F.lag(src).over(window)
+    return df.withColumns(columns)
+
+
 def rank_within(
     df: DataFrame, key: str, order: list[Column], bucket: Column, rank_col: str, rank_type: str = "int"
 ) -> DataFrame:

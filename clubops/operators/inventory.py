@@ -259,7 +259,7 @@ def set_stock(products: DataFrame, activity_log: DataFrame, requests: DataFrame)
         ),
     )
     accepted = judged.where(F.col("reason").isNull())
-    with_prev = running(accepted, "product_id", "seq", previous={"_prev": "new_stock"})
+    with_prev = running(accepted, "product_id", "seq", previous={"_prev": "new_stock"}, rows=asked.count())
     applied = (
         with_prev.withColumn("old_stock", F.coalesce(F.col("_prev"), F.col("_stock")))
         .withColumn("delta", F.col("new_stock") - F.col("old_stock"))
@@ -315,7 +315,8 @@ def step_stock(products: DataFrame, activity_log: DataFrame, requests: DataFrame
         ),
     )
     steps = judged.where(F.col("_static").isNull()).withColumn("_up", F.when(F.col("step") == 1, 1).otherwise(0))
-    counted = running(steps, "product_id", "seq", sums={"_sum": "step", "_ups": "_up"})
+    size = asked.count()
+    counted = running(steps, "product_id", "seq", sums={"_sum": "step", "_ups": "_up"}, rows=size)
     # The step at which a negative start climbs back to zero (none for a non-negative start).
     climb = (
         counted.where((F.col("_s0") < 0) & (F.col("_ups") == -F.col("_s0")))
@@ -328,14 +329,14 @@ def step_stock(products: DataFrame, activity_log: DataFrame, requests: DataFrame
     base = F.when(negative_start, F.lit(0)).otherwise(F.col("_s0"))
     base_sum = F.when(negative_start, F.col("_t_sum")).otherwise(F.lit(0))
     after = after.withColumn("_walk", F.when(~in_climb, base + F.col("_sum") - base_sum))
-    walked = running(after, "product_id", "seq", mins={"_low": "_walk"})
+    walked = running(after, "product_id", "seq", mins={"_low": "_walk"}, rows=size)
     levels = walked.withColumn(
         "_level",
         F.when(in_climb, F.col("_s0") + F.col("_ups")).otherwise(
             F.col("_walk") - F.least(F.lit(0), F.col("_low"))
         ),
     )
-    with_prev = running(levels, "product_id", "seq", previous={"_before": "_level"})
+    with_prev = running(levels, "product_id", "seq", previous={"_before": "_level"}, rows=size)
     resolved = with_prev.withColumn("old_stock", F.coalesce(F.col("_before"), F.col("_s0"))).withColumn(
         "new_stock", F.col("_level")
     )

@@ -128,7 +128,9 @@ def tiny_buckets(spark):
     spark.conf.set("spark.clubops.scan.bucketWidth", "7")
     spark.conf.set("spark.clubops.checkout.smallRoundRows", "0")
     spark.conf.set("spark.clubops.carts.chunkWidth", "5")
+    spark.conf.set("spark.clubops.scan.compactRows", "0")
     yield
+    spark.conf.unset("spark.clubops.scan.compactRows")
     spark.conf.unset("spark.clubops.scan.bucketWidth")
     spark.conf.unset("spark.clubops.checkout.smallRoundRows")
     spark.conf.unset("spark.clubops.carts.chunkWidth")

@@ -20,7 +20,15 @@ def test_running_matches_loop(spark, rows, width):
     got = {
         r.seq: (r.s, r.lo, r.hi, r.prev)
         for r in running(
-            df, "k", "seq", sums={"s": "v"}, mins={"lo": "v"}, maxs={"hi": "v"}, previous={"prev": "v"}, bucket_width=width
+            df,
+            "k",
+            "seq",
+            sums={"s": "v"},
+            mins={"lo": "v"},
+            maxs={"hi": "v"},
+            previous={"prev": "v"},
+            bucket_width=width,
+            rows=len(data) if width == 1000 else None,
         ).collect()
     }
     expected = {}
