@@ -133,8 +133,14 @@ def _running_compact(df, key, order, sums, mins, maxs, previous) -> DataFrame:
 
 
 def rank_within(
-    df: DataFrame, key: str, order: list[Column], bucket: Column, rank_col: str, rank_type: str = "int"
+    df: DataFrame,
+    key: str,
+    order: list[Column],
+    bucket: Column,
+    rank_col: str,
+    rank_type: str = "int",
+    rows: int | None = None,
 ) -> DataFrame:
     """Number each key's rows from 1 in `order`, splitting hot keys into `bucket`s."""
-    counted = running(df.withColumn("_one", F.lit(1)), key, order, sums={rank_col: "_one"}, bucket=bucket)
+    counted = running(df.withColumn("_one", F.lit(1)), key, order, sums={rank_col: "_one"}, bucket=bucket, rows=rows)
     return counted.withColumn(rank_col, F.col(rank_col).cast(rank_type)).drop("_one")

@@ -176,3 +176,17 @@ def test_checkout_random_carts_on_a_hot_product(spark, cart_list, hot_stock):
     got = {r.seq: (r.reason, r.product_id, r.available, r.requested, r.total) for r in result.outcome.collect()}
     assert got == expected
     assert {r.product_id: r.stock for r in result.tables["products"].collect()} == final_stock
+
+
+@pytest.mark.parametrize("compact", ["0", "2000000"])
+def test_member_scans_in_both_shapes(spark, sf001, compact):
+    from clubops import queries
+    from clubops.operators import payments
+    from tests.helpers import assert_same
+
+    spark.conf.set("spark.clubops.scan.compactRows", compact)
+    try:
+        assert_same(queries.payment_history(spark, sf001), sf001, payments.PAYMENT_HISTORY_SQL)
+        assert_same(queries.coverage_gaps(spark, sf001), sf001, payments.COVERAGE_GAPS_SQL)
+    finally:
+        spark.conf.unset("spark.clubops.scan.compactRows")
