@@ -22,9 +22,23 @@ _SIZE = "_rank_size"
 _LOW_BITS = (1 << 33) - 1
 
 
-def global_rank(df: DataFrame, order: list[Column], rank_col: str, partitions: int | None = None) -> DataFrame:
-    """Add `rank_col` (bigint, from 1) numbering all rows of `df` in `order`."""
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+# Tables measured at or below this many rows are numbered in one ordered window.
+SINGLE_WINDOW_ROWS = 1_000_000
+SINGLE_WINDOW_ROWS_KEY = "spark.clubops.rank.singleWindowRows"
+
+
+def global_rank(
+    df: DataFrame, order: list[Column], rank_col: str, partitions: int | None = None, rows: int | None = None
+) -> DataFrame:
+    """Add `rank_col` (bigint, from 1) numbering all rows of `df` in `order`.
+
+    `rows`, when the caller has measured it, bounds the row count; at or below
+    `spark.clubops.rank.singleWindowRows` one ordered window numbers the rows directly.
+    """
+    spark = df.sparkSession
+    if rows is not None and rows <= int(spark.conf.get(SINGLE_WINDOW_ROWS_KEY, str(SINGLE_WINDOW_ROWS))):
+        return df.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     located = cut_lineage(
         df.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)

@@ -26,7 +26,7 @@ _COLUMNS = ["product_id", "name", "price", "stock"]
 
 def product_catalog(products: DataFrame) -> DataFrame:
     """Every product with `name_rank` by folded name, ties by id."""
-    ranked = global_rank(products, [fold("name"), F.col("product_id")], "name_rank")
+    ranked = global_rank(products, [fold("name"), F.col("product_id")], "name_rank", rows=products.count())
     return ranked.select(*_COLUMNS, "name_rank")
 
 
@@ -38,13 +38,15 @@ def search_products(products: DataFrame, query: str) -> DataFrame:
 def low_stock(products: DataFrame, threshold: int = 5) -> DataFrame:
     """Products with 0 < stock <= threshold, ranked by stock then id."""
     kept = products.where((F.col("stock") > 0) & (F.col("stock") <= threshold))
-    return global_rank(kept, [F.col("stock"), F.col("product_id")], "row_rank").select(*_COLUMNS, "row_rank")
+    ranked = global_rank(kept, [F.col("stock"), F.col("product_id")], "row_rank", rows=products.count())
+    return ranked.select(*_COLUMNS, "row_rank")
 
 
 def out_of_stock(products: DataFrame) -> DataFrame:
     """Products with stock exactly 0, ranked by folded name then id."""
     kept = products.where(F.col("stock") == 0)
-    return global_rank(kept, [fold("name"), F.col("product_id")], "row_rank").select(*_COLUMNS, "row_rank")
+    ranked = global_rank(kept, [fold("name"), F.col("product_id")], "row_rank", rows=products.count())
+    return ranked.select(*_COLUMNS, "row_rank")
 
 
 def sellable_products(products: DataFrame, query: str = "") -> DataFrame:

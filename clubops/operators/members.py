@@ -53,7 +53,7 @@ def member_roster(members: DataFrame, payments: DataFrame, as_of: str | dt.date)
     roster = with_expiry(members, payments, as_of).withColumn(
         "status", F.when(F.col("days_left") >= 0, F.lit(ACTIVE)).otherwise(F.lit(EXPIRED))
     )
-    ranked = global_rank(roster, [fold("name"), F.col("member_id")], "name_rank")
+    ranked = global_rank(roster, [fold("name"), F.col("member_id")], "name_rank", rows=members.count())
     return ranked.select(
         "member_id",
         "name",
