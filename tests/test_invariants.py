@@ -135,3 +135,32 @@ def test_random_steps_never_go_below_zero(spark, steps, starts):
     result = inventory.step_stock(products, log, requests)
     assert {r.seq: (r.reason, r.old_stock, r.new_stock) for r in result.outcome.collect()} == expected
     assert {r.product_id: r.stock for r in result.tables["products"].collect()} == final
+
+
+rename = st.tuples(
+    st.sampled_from([1, 2, 3, 9, None]),
+    st.sampled_from(["Agua", "agua ", "ÁGUA", "Barra", " barra", "Toalla", "", "  "]),
+    st.sampled_from([Decimal("5.00"), Decimal("0.00"), None]),
+    st.sampled_from([0, 4, -1, None]),
+)
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(renames=st.lists(rename, min_size=1, max_size=25))
+def test_random_renames_follow_the_first_claim(spark, renames):
+    catalogue = [(1, "Agua", Decimal("10.00"), 3, 1), (2, "Barra", Decimal("5.00"), 1, 1), (3, "agua", Decimal("9.00"), 0, 1)]
+    products = spark.createDataFrame(catalogue, SCHEMAS["products"])
+    names = SCHEMAS["requests"].fieldNames()
+    rows = []
+    for i, (pid, name, price, stock) in enumerate(renames, start=1):
+        values = {"seq": i * 4, "channel": "actualizar-producto", "product_id": pid, "user_id": 7,
+                  "requested_at": dt.datetime(2024, 1, 30), "product": (name, price, stock, None, None)}
+        rows.append(tuple(values.get(n) for n in names))
+    requests = spark.createDataFrame(rows, SCHEMAS["requests"])
+    expected, final = models.update_products(
+        [(i * 4, pid, name, price, stock, 7) for i, (pid, name, price, stock) in enumerate(renames, start=1)],
+        {p: (n, pr, s, by) for p, n, pr, s, by in catalogue},
+    )
+    result = inventory.update_products(products, requests)
+    assert {r.seq: r.reason for r in result.outcome.collect()} == expected
+    assert {r.product_id: (r.name, r.price, r.stock, r.updated_by) for r in result.tables["products"].collect()} == final
