@@ -5,8 +5,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from clubops.llm import ngram_jaccard, sentencepiece_bpe
+from clubops.llm import nearest_quality, ngram_jaccard, sentencepiece_bpe, toxicity
+from clubops.llm.labelled import fold
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -26,3 +28,23 @@ def piece_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Token counts and digests of every document's ids and of the text that they decode to."""
     tokens = sentencepiece_bpe.tokenize(_table(spark, folder, "documents"), piece_model_path())
     return sentencepiece_bpe.token_digests(tokens)
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's quality by its nearest labelled texts; a third of the labels is held out."""
+    docs = _table(spark, folder, "documents")
+    held_out = fold("doc_id", 3) == 1
+    model = nearest_quality.train(docs, _table(spark, folder, "labels"), ~held_out)
+    scored = nearest_quality.score(docs, model)
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity, called toxic from 0.3 on; a quarter of the labels is held out."""
+    docs = _table(spark, folder, "documents")
+    held_out = fold("doc_id", 4) == 2
+    model = toxicity.train(docs, _table(spark, folder, "labels"), ~held_out)
+    scored = toxicity.score(docs, model)
+    predicted = (F.col("score") >= 0.3).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)

@@ -11,6 +11,8 @@ import numpy as np
 #: Odd, so it has an inverse modulo 2**64 and the hash of a word does not depend on its position.
 BASE = 0x9E3779B97F4A7C15
 MASK = (1 << 64) - 1
+#: Bytes that are neither ASCII letters and digits nor part of another character.
+MARKS = np.array([c < 0x80 and not chr(c).isalnum() for c in range(256)])
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -37,17 +39,23 @@ class Words:
     bounds: np.ndarray  # of text i: hashes[bounds[i]:bounds[i + 1]]
 
 
-def word_hashes(texts: Sequence[str | None], lower: bool = True) -> Words:
+def word_hashes(
+    texts: Sequence[str | None], lower: bool = True, letters_only: bool = False, stem: int = 0
+) -> Words:
     """Hash every word (a run without ASCII white space) of every text; a null text has no words.
 
-    With `lower`, the letters A-Z count as a-z.
+    With `lower`, the letters A-Z count as a-z. With `letters_only`, words also end at ASCII marks.
+    With `stem`, a hash of its first `stem` bytes follows each word's own.
     """
     raw = [b"" if t is None else t.encode("utf-8", "surrogatepass") for t in texts]
     ends = np.cumsum([len(r) + 1 for r in raw], dtype=np.int64)
     data = np.frombuffer(b" ".join(raw) + b" ", dtype=np.uint8)
     space = np.empty(len(data) + 1, dtype=bool)
     space[0] = True
-    np.logical_or(data == 0x20, data - np.uint8(0x09) < 5, out=space[1:])
+    if letters_only:
+        np.take(MARKS, data, out=space[1:])
+    else:
+        np.logical_or(data == 0x20, data - np.uint8(0x09) < 5, out=space[1:])
     edge = np.flatnonzero(space[1:] != space[:-1])
     starts, stops = edge[0::2], edge[1::2]
     size = 1 << max(16, int(len(data)).bit_length())
@@ -57,9 +65,13 @@ def word_hashes(texts: Sequence[str | None], lower: bool = True) -> Words:
     letters += np.uint64(1)
     letters *= _powers(BASE, size)[: len(data)]
     total = np.concatenate((np.zeros(1, dtype=np.uint64), np.cumsum(letters, dtype=np.uint64)))
+    bounds = np.concatenate(([0], np.searchsorted(starts, ends)))
+    if stem:
+        starts, bounds = np.repeat(starts, 2), bounds * 2
+        stops = np.repeat(stops, 2)
+        stops[1::2] = np.minimum(stops[1::2], starts[1::2] + stem)
     h = total[stops] - total[starts]
     h *= _powers(pow(BASE, -1, 1 << 64), size)[starts]
-    bounds = np.concatenate(([0], np.searchsorted(starts, ends)))
     return Words(mix(h + (stops - starts).astype(np.uint64)), bounds)
 
 
