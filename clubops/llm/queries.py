@@ -7,8 +7,25 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clubops.llm import nearest_quality, ngram_jaccard, sentencepiece_bpe, toxicity
+from clubops.llm import (
+    line_dedup,
+    nearest_quality,
+    ngram_jaccard,
+    quality_rules,
+    sentencepiece_bpe,
+    toxicity,
+    url_filter,
+)
 from clubops.llm.labelled import fold
+from clubops.llm.url_filter import Rule
+
+#: Hosts with paths that are judged without the model.
+URL_RULES = [
+    Rule("block", "net"),
+    Rule("allow", "example.net", "/en/"),
+    Rule("block", "example.com", "/de/"),
+    Rule("allow", "org", "/fr/"),
+]
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -48,3 +65,20 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     scored = toxicity.score(docs, model)
     predicted = (F.col("score") >= 0.3).cast("int").alias("predicted")
     return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
+def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality counts of every document, and whether the rules keep it."""
+    return quality_rules.judge(
+        _table(spark, folder, "documents"), _table(spark, folder, "labels")
+    )
+
+
+def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that an earlier document or line has, exactly or nearly."""
+    return line_dedup.dedup_lines(_table(spark, folder, "documents"))
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's address is allowed, by rule or by the model."""
+    return url_filter.judge(_table(spark, folder, "pages"), URL_RULES, url_filter.train(spark))
