@@ -7,8 +7,6 @@ of the labelled texts turns this into short latent vectors. The labelled vectors
 executor, and each document takes the labels of its nearest ones, weighted by cosine.
 """
 
-from __future__ import annotations
-
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -131,3 +129,14 @@ def score(docs: DataFrame, model: LabelledVectors, id_col: str = "doc_id") -> Da
     kind = docs.schema[id_col].dataType.simpleString()
     rows = docs.select(F.col(id_col).alias("id"), F.col("text"))
     return rows.mapInPandas(run, f"id {kind}, score double").withColumnRenamed("id", id_col)
+
+
+def keep_good(docs: DataFrame, model: LabelledVectors, least: float = 0.5) -> DataFrame:
+    """The rows of `docs`, with all of their columns, whose text scores at least `least`."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    @F.pandas_udf("double")
+    def score_of(text: pd.Series) -> pd.Series:
+        return pd.Series(shared.value.score(text.tolist()))
+
+    return docs.where(score_of("text") >= least)

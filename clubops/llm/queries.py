@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clubops.llm import (
+    decontamination,
+    html_text,
     line_dedup,
     nearest_quality,
     ngram_jaccard,
@@ -15,9 +17,11 @@ from clubops.llm import (
     sentencepiece_bpe,
     toxicity,
     url_filter,
+    warc,
 )
 from clubops.llm.labelled import fold
 from clubops.llm.url_filter import Rule
+from clubops.session import fresh_dir
 
 #: Hosts with paths that are judged without the model.
 URL_RULES = [
@@ -82,3 +86,30 @@ def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page's address is allowed, by rule or by the model."""
     return url_filter.judge(_table(spark, folder, "pages"), URL_RULES, url_filter.train(spark))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that contain a benchmark item, also with up to a tenth of it edited."""
+    benchmark = _table(spark, folder, "benchmark")
+    return decontamination.find_items(_table(spark, folder, "documents"), benchmark)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    return html_text.main_text(_table(spark, folder, "pages"), html_text.train())
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page as it is read back from the archives that it was written to."""
+    archives = fresh_dir(spark, "archives")
+    index = warc.write_archives(_table(spark, folder, "pages"), archives, "2024-01-31T00:00:00Z")
+    found = warc.read_archives(index, archives, with_payload=False)
+    page = lambda name: F.expr(f"try_cast({name} AS long)")
+    return found.select(
+        page("record").alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        page("refers_to").alias("refers_to"),
+        "url",
+    )
