@@ -381,8 +381,8 @@ def step_stock(products: DataFrame, activity_log: DataFrame, requests: DataFrame
 def delete_products(products: DataFrame, ticket_lines: DataFrame, requests: DataFrame) -> JobResult:
     """Delete never-sold products from `eliminar-producto` requests; the first request per id wins.
 
-    Rejects `product_not_found` (NULL, unknown, or deleted earlier in the batch), then `has_sales`
-    when any sale line names the product.
+    Rejects `product_not_found` for a NULL or unknown product and for one that an earlier request
+    deleted, and `has_sales`, every time it is asked for, when any sale line names the product.
     """
     asked = channel(requests, "eliminar-producto").select("seq", "product_id")
     first = asked.groupBy("product_id").agg(F.min("seq").alias("_first"))
@@ -401,11 +401,9 @@ def delete_products(products: DataFrame, ticket_lines: DataFrame, requests: Data
         .withColumn(
             "reason",
             first_failure(
-                (
-                    F.col("product_id").isNull() | F.col("_known").isNull() | (F.col("seq") != F.col("_first")),
-                    "product_not_found",
-                ),
+                (F.col("product_id").isNull() | F.col("_known").isNull(), "product_not_found"),
                 (F.col("_sold").isNotNull(), "has_sales"),
+                (F.col("seq") != F.col("_first"), "product_not_found"),
             ),
         )
     )
@@ -484,8 +482,8 @@ DELETE_PRODUCTS_SQL = """
 WITH r AS (SELECT seq, product_id FROM requests WHERE channel = 'eliminar-producto'),
 f AS (SELECT product_id, min(seq) AS first_seq FROM r GROUP BY product_id)
 SELECT r.seq, r.product_id,
-  CASE WHEN r.product_id IS NULL OR r.product_id NOT IN (SELECT product_id FROM products) OR r.seq <> f.first_seq
-         THEN 'product_not_found'
-       WHEN r.product_id IN (SELECT product_id FROM ticket_lines) THEN 'has_sales' END AS reason
+  CASE WHEN r.product_id IS NULL OR r.product_id NOT IN (SELECT product_id FROM products) THEN 'product_not_found'
+       WHEN r.product_id IN (SELECT product_id FROM ticket_lines) THEN 'has_sales'
+       WHEN r.seq <> f.first_seq THEN 'product_not_found' END AS reason
 FROM r LEFT JOIN f USING (product_id)
 """
