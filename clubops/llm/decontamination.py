@@ -86,15 +86,11 @@ class Items:
         # A copy's diagonals spread by at most the budget, so one of two overlapping bands has all.
         width = self.budget[item] + 1
         low = (diagonal - starts[text] + self.size[item]) // width
-        keys = [np.stack((text, item, low - shift)) for shift in (0, 1)]
-        merged = np.concatenate(keys, axis=1)
-        order = np.lexsort(merged)
-        merged = merged[:, order]
-        if not merged.shape[1]:
-            return none, none, none
-        new = np.flatnonzero(np.concatenate(([True], (merged[:, 1:] != merged[:, :-1]).any(axis=0))))
-        hits = np.diff(np.append(new, merged.shape[1]))
-        text, item, band = merged[:, new]
+        bits = int(low.max(initial=0) + 1).bit_length()
+        key = ((text * len(self.size) + item) << bits) + low
+        key, hits = np.unique(np.concatenate((key, key + 1)), return_counts=True)
+        band = (key & ((1 << bits) - 1)) - 1
+        text, item = np.divmod(key >> bits, len(self.size))
         enough = hits >= self.least[item]
         text, item, band = text[enough], item[enough], band[enough]
         return text, item, band * (self.budget[item] + 1) - self.size[item]
