@@ -7,10 +7,11 @@ threshold. The work is arranged so that only documents which can link ever meet:
 2. Each class is listed under the first shingles of its set, rarest first. The list is so long
    that two sets which link must share one of them, whatever the order of the shingles.
 3. All classes under a shared shingle join the group of the smallest of them. Large groups are cut
-   into blocks, and each pair of blocks is one task.
-4. A task multiplies its document by n-gram incidence matrix with its transpose, which gives every
-   overlap, drops pairs below the bound that their sizes set, and returns one link per document
-   rather than all pairs.
+   into blocks, and each pair of blocks is worked on by itself.
+4. A block multiplies its document by n-gram incidence matrix with its transpose, which gives every
+   overlap, and drops pairs below the bound that their sizes set. It does so first with the listed
+   shingles alone, which shows most pairs to be too different, then with the whole sets of the
+   documents that are left. It returns one link for each document rather than all pairs.
 5. Links become components.
 """
 
@@ -21,7 +22,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clubops.llm.components import connected_components
@@ -29,11 +30,13 @@ from clubops.llm.words import distinct, pieces, shingles, word_hashes
 from clubops.session import cut_lineage
 
 #: Shingles known to be frequent, which only settle the order in which shingles are listed.
-FREQUENT = 100_000
+FREQUENT = 500_000
 #: Shingles a task holds while it looks for frequent ones.
 HELD = 4_000_000
 #: Documents of a block; a task multiplies two blocks.
 BLOCK = 1024
+#: Bits of the map of documents that share a shingle; as a power of two.
+MAP_BITS = 23
 #: Up to so many documents with an n-gram, their pairs are counted one by one.
 FEW = 16
 
@@ -63,11 +66,11 @@ def jaccard_components(
         "shingle-lists",
     )
     named = listed.where("id IS NOT NULL AND n > 0")
-    classes = named.groupBy("digest").agg(
+    classes = named.groupBy("digest", "n").agg(
         F.min("id").alias("node"), F.min_by("grams", "id").alias("grams")
     )
     classes = cut_lineage(classes, "classes")
-    links = _links(spark, texts, _groups(classes), words, percent)
+    links = _links(texts, classes, _groups(classes), words, percent)
     linked = connected_components(links)
     of_class = (
         classes.select("digest", "node")
@@ -94,7 +97,7 @@ def _frequent(texts: DataFrame, words: int) -> tuple[np.ndarray, np.ndarray]:
 
     def repeated(held: list[np.ndarray]) -> pa.RecordBatch:
         grams, counts = np.unique(np.concatenate(held), return_counts=True)
-        often = counts > 2
+        often = counts > 1
         return pa.RecordBatch.from_arrays(
             [pa.array(grams[often].view(np.int64)), pa.array(counts[often])], ["gram", "copies"]
         )
@@ -119,14 +122,17 @@ def _frequent(texts: DataFrame, words: int) -> tuple[np.ndarray, np.ndarray]:
         .orderBy(F.desc("copies"), "gram")
         .limit(FREQUENT)
         .toPandas()
-        .sort_values("gram")
     )
-    grams = counted["gram"].to_numpy(dtype=np.int64)
-    return grams, counted["copies"].to_numpy(dtype=np.int64)
+    grams = counted["gram"].to_numpy(dtype=np.int64).view(np.uint64)
+    order = np.argsort(grams)
+    return grams[order], counted["copies"].to_numpy(dtype=np.int64)[order]
 
 
 def _lister(order, words: int, percent: int) -> Callable:
-    """For each text: the size and digest of its shingle set, and the shingles to list it under."""
+    """For each text: the size and digest of its shingle set, and the shingles to list it under.
+
+    A listed shingle is a number that rises with how frequent it is, then with its hash.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequent, copies = order.value
@@ -136,11 +142,11 @@ def _lister(order, words: int, percent: int) -> Callable:
                 n = len(grams)
                 sizes.append(n)
                 digests.append(hashlib.blake2b(grams.tobytes(), digest_size=16).digest())
-                own = grams.view(np.int64)
+                own = (grams >> np.uint64(7)).view(np.int64)
                 if n and len(frequent):
-                    at = np.minimum(np.searchsorted(frequent, own), len(frequent) - 1)
-                    rank = np.where(frequent[at] == own, copies[at], 0)
-                    own = own[np.argsort(rank, kind="stable")]
+                    at = np.minimum(np.searchsorted(frequent, grams), len(frequent) - 1)
+                    rank = np.where(frequent[at] == grams, np.log2(copies[at]), 0)
+                    own = np.sort(own | (rank.astype(np.int64) << 57))
                 # A set that links has at least `percent` of these shingles: one is in the rest.
                 listed.append(own[: n - -(-percent * n // 100) + 1] if n else own)
             offsets = np.concatenate(([0], np.cumsum([len(x) for x in listed]))).astype(np.int32)
@@ -157,35 +163,41 @@ def _lister(order, words: int, percent: int) -> Callable:
 
 def _groups(classes: DataFrame) -> DataFrame:
     """(hub, node): each class with the smallest class under every shingle that it shares."""
-    postings = classes.select("node", F.explode("grams").alias("gram"))
-    shared = postings.groupBy("gram").agg(F.min("node").alias("hub"), F.max("node").alias("last"))
-    shared = shared.where("hub < last").select("gram", "hub")
-    return cut_lineage(postings.join(shared, "gram").select("hub", "node").distinct(), "groups")
+    under = Window.partitionBy("gram")
+    postings = classes.select("node", F.explode("grams").alias("gram")).select(
+        "node", F.min("node").over(under).alias("hub"), F.max("node").over(under).alias("last")
+    )
+    return cut_lineage(postings.where("hub < last").select("hub", "node").distinct(), "groups")
 
 
-def _links(
-    spark: SparkSession, texts: DataFrame, groups: DataFrame, words: int, percent: int
-) -> DataFrame:
-    """(a, b): links that connect all documents of a group which similarity connects."""
+def _likely(texts: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Rows of `texts` whose id may be among `nodes`, so that the others need not be shuffled.
+
+    The ids are marked in a map of 2 ** MAP_BITS bits, which is all that is broadcast. With very
+    many nodes more rows pass, never fewer; an exact join follows.
+    """
+    place = lambda column: F.shiftrightunsigned(F.xxhash64(column), 64 - MAP_BITS)
+    mark = F.expr("shiftleft(1L, cast(place & 63 AS int))")
+    marks = (
+        nodes.select(place("node").alias("place"))
+        .groupBy(F.shiftright("place", 6).alias("word"))
+        .agg(F.bit_or(mark).alias("marks"))
+    )
+    placed = texts.withColumn("place", place("id")).withColumn("word", F.shiftright("place", 6))
+    near = placed.join(F.broadcast(marks), "word").where(F.col("marks").bitwiseAND(mark) != 0)
+    return near.select(*texts.columns)
 
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [x.tobytes() for x in _sets(batch.column(1).to_pylist(), words)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(found, pa.large_binary())], ["node", "grams"]
-            )
 
-    def multiply(table: pa.Table) -> pa.Table:
-        nodes = table.column("node").to_numpy()
-        rows = [np.frombuffer(x, dtype=np.uint64) for x in table.column("grams").to_pylist()]
-        a, b = spanning_links(nodes, rows, percent)
-        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+def _in_blocks(
+    groups: DataFrame, rows: DataFrame, kind: type, work: Callable, schema: str
+) -> DataFrame:
+    """Call `work(hub, nodes, sizes, grams)` for each pair of blocks of each group.
 
-    wanted = groups.select(F.col("node").alias("id")).distinct()
-    incidence = texts.join(wanted, "id", "left_semi").mapInArrow(sets, "node long, grams binary")
+    `rows` has (node, n, grams), the grams as packed numbers of a kind.
+    """
     cuts = groups.groupBy("hub").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    other = F.explode(F.sequence(F.lit(0), F.greatest(F.col("blocks") - 1, F.lit(0))))
+    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     dealt = (
         groups.join(cuts, "hub")
         .select("hub", "node", "blocks", own.alias("own"), other.alias("other"))
@@ -194,13 +206,98 @@ def _links(
             "hub", "node", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")
         )
     )
+    keys = ["hub", "i", "j"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in _runs(batches, keys):
+            grams = [np.frombuffer(x, dtype=kind) for x in block.column("grams").to_pylist()]
+            nodes, sizes = (block.column(c).to_numpy() for c in ("node", "n"))
+            yield from work(block.column("hub")[0].as_py(), nodes, sizes, grams).to_batches()
+
     return (
-        dealt.join(incidence, "node")
-        .groupBy("hub", "i", "j")
-        .applyInArrow(multiply, "a long, b long")
+        dealt.join(rows, "node")
+        .select(*keys, "node", "n", "grams")
+        .repartition(*keys)
+        .sortWithinPartitions(*keys)
+        .mapInArrow(run, schema)
     )
 
 
+def _runs(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
+    """Runs of rows with equal keys, also where they go on in the next batch."""
+    held: list[pa.Table] = []
+    last = None
+    for batch in batches:
+        table = pa.Table.from_batches([batch])
+        values = np.stack([batch.column(k).to_numpy() for k in keys])
+        cuts = np.flatnonzero((values[:, 1:] != values[:, :-1]).any(axis=0)) + 1
+        for start, end in zip([0, *cuts], [*cuts, len(table)], strict=True):
+            if start == end:
+                continue
+            if held and tuple(values[:, start]) != last:
+                yield pa.concat_tables(held)
+                held = []
+            held.append(table.slice(start, end - start))
+            last = tuple(values[:, start])
+    if held:
+        yield pa.concat_tables(held)
+
+
+def _links(
+    texts: DataFrame, classes: DataFrame, groups: DataFrame, words: int, percent: int
+) -> DataFrame:
+    """(a, b): links that connect all documents of a group which similarity connects."""
+
+    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = list(_sets(batch.column(1).to_pylist(), words))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(map(len, found)), pa.array(x.tobytes() for x in found)],
+                ["node", "n", "grams"],
+            )
+
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            # Half of each number is enough to tell that documents are different.
+            found = [
+                (x.values.to_numpy() >> 32).astype(np.int32).tobytes() for x in batch.column(2)
+            ]
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns[:2], pa.array(found, pa.binary())], ["node", "n", "grams"]
+            )
+
+    def near(hub: int, nodes: np.ndarray, sizes: np.ndarray, grams: list[np.ndarray]) -> pa.Table:
+        left = nodes[may_link(sizes, grams, percent)]
+        return pa.table({"hub": np.full(len(left), hub), "node": left})
+
+    def link(_: int, nodes: np.ndarray, sizes: np.ndarray, grams: list[np.ndarray]) -> pa.Table:
+        a, b = spanning_links(nodes, grams, percent)
+        return pa.table({"a": a, "b": b})
+
+    schema = "node long, n long, grams binary"
+    listed = classes.select("node", "n", "grams").mapInArrow(packed, schema)
+    groups = _in_blocks(groups, listed, np.int32, near, "hub long, node long").distinct()
+    groups = cut_lineage(groups, "groups")
+    nodes = groups.select("node").distinct()
+    wanted = _likely(texts, nodes).join(nodes, F.col("id") == F.col("node"), "left_semi")
+    return _in_blocks(groups, wanted.mapInArrow(sets, schema), np.int64, link, "a long, b long")
+
+
+def may_link(sizes: np.ndarray, listed: list[np.ndarray], percent: int) -> np.ndarray:
+    """Which documents can link with another of the block, judged by their listed shingles.
+
+    Below the end of the shorter of two lists, both are complete. So what two sets share is at most
+    what their lists share and all that one of them has left after that point.
+    """
+    last = np.array([x[-1] for x in listed])
+    known = np.stack([np.searchsorted(x, last) for x in listed])
+    left = sizes[:, None] - known
+    most = overlaps(listed) + np.minimum(left, left.T)
+    can = 100 * most >= percent * (sizes[:, None] + sizes[None, :] - most)
+    np.fill_diagonal(can, False)
+    return can.any(axis=1)
+
+
 def spanning_links(
     nodes: np.ndarray, rows: list[np.ndarray], percent: int
 ) -> tuple[np.ndarray, np.ndarray]:
