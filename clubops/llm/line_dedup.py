@@ -1,6 +1,6 @@
 """Remove lines that repeat across documents, also when a few words differ.
 
-Lines are compared by their character shingles: runs of up to eight characters that begin at each
+Lines are compared by their character shingles: runs of up to sixteen characters that begin at each
 word, and at each character of scripts written without spaces. MinHash bands find lines that may be
 alike, the exact Jaccard similarity of their shingles decides, and connected lines form a group of
 which only the first line stays. Everything runs as DataFrame operations.
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from clubops.llm.components import connected_components
 from clubops.session import cut_lineage
 
-SHINGLES = r"(?s)(?:(?<!\S)|(?=[⺀-￿]))(?=(\S.{0,7}))"
+SHINGLES = r"(?s)(?:(?<!\S)|(?=[⺀-￿]))(?=(\S.{0,15}))"
 #: Two smallest hashes make a band. At a similarity of 0.75, six bands find 99.3 % of the pairs.
 BANDS, ROWS = 6, 2
 
@@ -33,9 +33,7 @@ def _bands(line: Column) -> Column:
     """A number for each band; lines with equal shingles agree in all of them."""
 
     def smallest(hashes: Column, seed: int) -> Column:
-        # Flipping the same bits of all hashes puts them in another order.
-        flip = F.lit((seed * 0x9E3779B97F4A7C15 + 0x1234567) % (1 << 63))
-        return F.array_min(F.transform(hashes, lambda h: h.bitwiseXOR(flip)))
+        return F.array_min(F.transform(hashes, lambda h: F.xxhash64(h, F.lit(seed))))
 
     def bands(hashes: Column) -> Column:
         rows = [[smallest(hashes, b * ROWS + r + 1) for r in range(ROWS)] for b in range(BANDS)]

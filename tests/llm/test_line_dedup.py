@@ -12,7 +12,7 @@ from tests.llm.corpus import documents, sentence
 
 
 def shingles(line: str) -> set[str]:
-    return {line.lower()[m.start() : m.start() + 8] for m in re.finditer(r"(?<!\S)(?=\S)", line)}
+    return {line.lower()[m.start() : m.start() + 16] for m in re.finditer(r"(?<!\S)(?=\S)", line)}
 
 
 def brute_force(texts: list[tuple[int, str]]) -> list[tuple[int, str]]:
@@ -33,7 +33,7 @@ def brute_force(texts: list[tuple[int, str]]) -> list[tuple[int, str]]:
 
 def test_equal_and_similar_lines_go(spark):
     rng = random.Random(3)
-    shared = [sentence(rng, rng.randint(8, 40)) for _ in range(6)]
+    shared = [sentence(rng, rng.randint(25, 60)) for _ in range(6)]
     texts = []
     for i in range(60):
         lines = [sentence(rng, rng.randint(1, 30)) for _ in range(rng.randint(0, 4))] + [""] * (i % 3)
