@@ -121,11 +121,11 @@ def _frequent(texts: DataFrame, words: int) -> tuple[np.ndarray, np.ndarray]:
         .agg(F.sum("copies").alias("copies"))
         .orderBy(F.desc("copies"), "gram")
         .limit(FREQUENT)
-        .toPandas()
+        .toArrow()
     )
-    grams = counted["gram"].to_numpy(dtype=np.int64).view(np.uint64)
+    grams = counted["gram"].to_numpy().view(np.uint64)
     order = np.argsort(grams)
-    return grams[order], counted["copies"].to_numpy(dtype=np.int64)[order]
+    return grams[order], counted["copies"].to_numpy()[order]
 
 
 def _lister(order, words: int, percent: int) -> Callable:
