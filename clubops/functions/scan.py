@@ -15,9 +15,6 @@ from pyspark.sql import functions as F
 DEFAULT_BUCKET_WIDTH = 1 << 20
 # Session setting that overrides the bucket width, e.g. to size buckets for a cluster.
 BUCKET_WIDTH_KEY = "spark.clubops.scan.bucketWidth"
-# Inputs measured at or below this many rows are scanned with one plain window per key.
-COMPACT_ROWS = 2_000_000
-COMPACT_ROWS_KEY = "spark.clubops.scan.compactRows"
 
 _BUCKET = "_scan_bucket"
 _ROW = "_scan_row"
@@ -33,24 +30,19 @@ def running(
     previous: dict[str, str] | None = None,
     bucket_width: int | None = None,
     bucket: Column | None = None,
-    rows: int | None = None,
+    before: tuple[str, ...] = (),
 ) -> DataFrame:
-    """Add inclusive running aggregates per `key` in `order`.
+    """Add running aggregates per `key` in `order`.
 
     `order` is a numeric column name, cut into buckets of `bucket_width` values, or a list of
     sort columns together with a `bucket` expression that never decreases along that order.
 
-    `rows`, when the caller has measured it, is an upper bound on the input's row count; at or
-    below `spark.clubops.scan.compactRows` no key can hold more rows than that, so one plain
-    window per key is used instead of buckets.
-
     `sums`, `mins` and `maxs` map an output column to the input column aggregated over all rows
-    up to and including the current one. `previous` maps an output column to the input column's
+    up to and including the current one; output columns named in `before` leave the current row
+    out, so they are NULL on a key's first row. `previous` maps an output column to the input column's
     value on the row just before the current one (NULL on a key's first row).
     """
     sums, mins, maxs, previous = sums or {}, mins or {}, maxs or {}, previous or {}
-    if rows is not None and rows <= int(df.sparkSession.conf.get(COMPACT_ROWS_KEY, str(COMPACT_ROWS))):
-        return _running_compact(df, key, order, sums, mins, maxs, previous)
     if bucket_width is None:
         bucket_width = int(df.sparkSession.conf.get(BUCKET_WIDTH_KEY, str(DEFAULT_BUCKET_WIDTH)))
     if bucket is None:
@@ -60,18 +52,20 @@ def running(
         raise ValueError("previous values need a single ascending order column")
     bucketed = df.withColumn(_BUCKET, bucket)
     local_window = Window.partitionBy(key, _BUCKET).orderBy(*order_cols)
-    local_frame = local_window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+    def frame(out: str):
+        return local_window.rowsBetween(Window.unboundedPreceding, -1 if out in before else Window.currentRow)
 
     local_cols = {}
     summary_aggs = []
     for out, src in sums.items():
-        local_cols[f"_l_{out}"] = F.sum(src).over(local_frame)
+        local_cols[f"_l_{out}"] = F.sum(src).over(frame(out))
         summary_aggs.append(F.sum(src).alias(f"_b_{out}"))
     for out, src in mins.items():
-        local_cols[f"_l_{out}"] = F.min(src).over(local_frame)
+        local_cols[f"_l_{out}"] = F.min(src).over(frame(out))
         summary_aggs.append(F.min(src).alias(f"_b_{out}"))
     for out, src in maxs.items():
-        local_cols[f"_l_{out}"] = F.max(src).over(local_frame)
+        local_cols[f"_l_{out}"] = F.max(src).over(frame(out))
         summary_aggs.append(F.max(src).alias(f"_b_{out}"))
     if previous:
         local_cols[_ROW] = F.row_number().over(local_window)
@@ -80,15 +74,15 @@ def running(
         summary_aggs.append(F.max_by(src, order).alias(f"_b_{out}"))
     local = bucketed.withColumns(local_cols)
 
-    before = Window.partitionBy(key).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(key).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     by_bucket = Window.partitionBy(key).orderBy(_BUCKET)
     offsets = {}
     for out in sums:
-        offsets[f"_o_{out}"] = F.sum(f"_b_{out}").over(before)
+        offsets[f"_o_{out}"] = F.sum(f"_b_{out}").over(earlier)
     for out in mins:
-        offsets[f"_o_{out}"] = F.min(f"_b_{out}").over(before)
+        offsets[f"_o_{out}"] = F.min(f"_b_{out}").over(earlier)
     for out in maxs:
-        offsets[f"_o_{out}"] = F.max(f"_b_{out}").over(before)
+        offsets[f"_o_{out}"] = F.max(f"_b_{out}").over(earlier)
     for out in previous:
         offsets[f"_o_{out}"] = F.lag(f"_b_{out}").over(by_bucket)
     summary = (
@@ -116,22 +110,6 @@ def running(
     return joined.withColumns(results).drop(*helper)
 
 
-def _running_compact(df, key, order, sums, mins, maxs, previous) -> DataFrame:
-    order_cols = [F.col(order)] if isinstance(order, str) else list(order)
-    window = Window.partitionBy(key).orderBy(*order_cols)
-    frame = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    columns = {}
-    for out, src in sums.items():
-        columns[out] = F.sum(src).over(frame)
-    for out, src in mins.items():
-        columns[out] = F.min(src).over(frame)
-    for out, src in maxs.items():
-        columns[out] = F.max(src).over(frame)
-    for out, src in previous.items():
-        columns[out] = F.lag(src).over(window)
-    return df.withColumns(columns)
-
-
 def rank_within(
     df: DataFrame,
     key: str,
@@ -139,8 +117,7 @@ def rank_within(
     bucket: Column,
     rank_col: str,
     rank_type: str = "int",
-    rows: int | None = None,
 ) -> DataFrame:
     """Number each key's rows from 1 in `order`, splitting hot keys into `bucket`s."""
-    counted = running(df.withColumn("_one", F.lit(1)), key, order, sums={rank_col: "_one"}, bucket=bucket, rows=rows)
+    counted = running(df.withColumn("_one", F.lit(1)), key, order, sums={rank_col: "_one"}, bucket=bucket)
     return counted.withColumn(rank_col, F.col(rank_col).cast(rank_type)).drop("_one")

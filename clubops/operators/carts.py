@@ -33,9 +33,6 @@ from clubops.sources.schemas import TOTAL
 log = logging.getLogger(__name__)
 
 ACCEPTED, REJECTED, UNDECIDED = "A", "R", "U"
-# Working sets up to this many (cart, product) rows use the compact round shape.
-SMALL_ROUND_ROWS = 2_000_000
-SMALL_ROUND_KEY = "spark.clubops.checkout.smallRoundRows"
 _ROUND_COLUMNS = ["seq", "product_id", "q", "stock", "status", "_base", "retired"]
 # Click lists are folded in pieces of at most this many consecutive seq values.
 DEFAULT_CHUNK_WIDTH = 1 << 20
@@ -257,8 +254,8 @@ def _as_verdict() -> Column:
     )
 
 
-def _round_scaled(work: DataFrame) -> DataFrame:
-    """One decision round for any size: bucketed running sums, then joins by cart and product."""
+def _round(work: DataFrame) -> DataFrame:
+    """One decision round: bucketed running sums, then joins by cart and product."""
     live = work.withColumn("q_acc", F.when(F.col("status") == ACCEPTED, F.col("q")).otherwise(F.lit(0)))
     sums = running(live, "product_id", "seq", sums={"_low": "q_acc", "_high": "q"})
     low_before = F.col("_base") + F.col("_low") - F.col("q_acc")
@@ -287,36 +284,6 @@ def _round_scaled(work: DataFrame) -> DataFrame:
     return staying.select(*_ROUND_COLUMNS).unionByName(placed.where(F.col("retired")).select(*_ROUND_COLUMNS))
 
 
-def _round_compact(work: DataFrame) -> DataFrame:
-    """The same round for a working set below the small-round bound.
-
-    Every product's lines are in one window partition (no partition can exceed the bound), the
-    verdicts (at most one row per cart of the working set) are broadcast, and the zone and folded
-    units come from windows over the same partitioning, so a round costs two shuffles.
-    """
-    running_frame = Window.partitionBy("product_id").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
-    whole = Window.partitionBy("product_id")
-    live = work.withColumn("q_acc", F.when(F.col("status") == ACCEPTED, F.col("q")).otherwise(F.lit(0)))
-    sums = live.withColumn("_low", F.sum("q_acc").over(running_frame)).withColumn("_high", F.sum("q").over(running_frame))
-    low_before = F.col("_base") + F.col("_low") - F.col("q_acc")
-    high_before = F.col("_base") + F.col("_high") - F.col("q")
-    verdicts = (
-        sums.where(F.col("status") == UNDECIDED).groupBy("seq").agg(*_verdict(low_before, high_before)).select(
-            "seq", _as_verdict()
-        )
-    )
-    placed = (
-        sums.join(F.broadcast(verdicts), "seq", "left")
-        .withColumn("status", F.coalesce(F.col("verdict"), F.col("status")))
-        .where(F.col("status") != REJECTED)
-        .withColumn("_zone", F.min(F.when(F.col("status") == UNDECIDED, F.col("seq"))).over(whole))
-        .withColumn("retired", F.col("_zone").isNull() | (F.col("seq") < F.col("_zone")))
-        .withColumn("_add", F.sum(F.when(F.col("retired"), F.col("q")).otherwise(F.lit(0))).over(whole))
-        .withColumn("_base", F.when(F.col("retired"), F.col("_base")).otherwise(F.col("_base") + F.col("_add")))
-    )
-    return placed.select(*_ROUND_COLUMNS)
-
-
 def _decide_in_rounds(demand: DataFrame, max_rounds: int | None) -> DataFrame:
     """Accepted carts (`seq`) among those whose every line fits the catalogue stock on its own.
 
@@ -325,12 +292,9 @@ def _decide_in_rounds(demand: DataFrame, max_rounds: int | None) -> DataFrame:
     are all decided, so they retire and their accepted units fold into the product's `_base`;
     products with nothing undecided retire entirely. A round is one job that writes the next
     working set and the retired lines as the two halves of one table (partitioned by `retired`),
-    so the work per round shrinks with the zone and lineage never grows. The row count of the
-    working set, measured after every round, picks the round shape: the compact one when it is
-    below `spark.clubops.checkout.smallRoundRows`, the bucketed one otherwise.
+    so the work per round shrinks with the zone and lineage never grows.
     """
     spark = demand.sparkSession
-    small = int(spark.conf.get(SMALL_ROUND_KEY, str(SMALL_ROUND_ROWS)))
     work = cut_lineage(
         demand.withColumn("status", F.lit(UNDECIDED)).withColumn("_base", F.lit(0).cast("bigint")), "checkout-work"
     )
@@ -341,7 +305,7 @@ def _decide_in_rounds(demand: DataFrame, max_rounds: int | None) -> DataFrame:
         rounds += 1
         if max_rounds is not None and rounds > max_rounds:
             raise RuntimeError(f"checkout not decided after {max_rounds} rounds")
-        round_table = _round_compact(work) if size <= small else _round_scaled(work)
+        round_table = _round(work)
         path = fresh_dir(spark, "checkout-round")
         round_table.write.partitionBy("retired").parquet(path)
         written = spark.read.schema(round_table.schema).parquet(path)

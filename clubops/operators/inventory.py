@@ -26,7 +26,7 @@ _COLUMNS = ["product_id", "name", "price", "stock"]
 
 def product_catalog(products: DataFrame) -> DataFrame:
     """Every product with `name_rank` by folded name, ties by id."""
-    ranked = global_rank(products, [fold("name"), F.col("product_id")], "name_rank", rows=products.count())
+    ranked = global_rank(products, [fold("name"), F.col("product_id")], "name_rank")
     return ranked.select(*_COLUMNS, "name_rank")
 
 
@@ -38,14 +38,14 @@ def search_products(products: DataFrame, query: str) -> DataFrame:
 def low_stock(products: DataFrame, threshold: int = 5) -> DataFrame:
     """Products with 0 < stock <= threshold, ranked by stock then id."""
     kept = products.where((F.col("stock") > 0) & (F.col("stock") <= threshold))
-    ranked = global_rank(kept, [F.col("stock"), F.col("product_id")], "row_rank", rows=products.count())
+    ranked = global_rank(kept, [F.col("stock"), F.col("product_id")], "row_rank")
     return ranked.select(*_COLUMNS, "row_rank")
 
 
 def out_of_stock(products: DataFrame) -> DataFrame:
     """Products with stock exactly 0, ranked by folded name then id."""
     kept = products.where(F.col("stock") == 0)
-    ranked = global_rank(kept, [fold("name"), F.col("product_id")], "row_rank", rows=products.count())
+    ranked = global_rank(kept, [fold("name"), F.col("product_id")], "row_rank")
     return ranked.select(*_COLUMNS, "row_rank")
 
 
@@ -261,7 +261,7 @@ def set_stock(products: DataFrame, activity_log: DataFrame, requests: DataFrame)
         ),
     )
     accepted = judged.where(F.col("reason").isNull())
-    with_prev = running(accepted, "product_id", "seq", previous={"_prev": "new_stock"}, rows=asked.count())
+    with_prev = running(accepted, "product_id", "seq", previous={"_prev": "new_stock"})
     applied = (
         with_prev.withColumn("old_stock", F.coalesce(F.col("_prev"), F.col("_stock")))
         .withColumn("delta", F.col("new_stock") - F.col("old_stock"))
@@ -317,8 +317,7 @@ def step_stock(products: DataFrame, activity_log: DataFrame, requests: DataFrame
         ),
     )
     steps = judged.where(F.col("_static").isNull()).withColumn("_up", F.when(F.col("step") == 1, 1).otherwise(0))
-    size = asked.count()
-    counted = running(steps, "product_id", "seq", sums={"_sum": "step", "_ups": "_up"}, rows=size)
+    counted = running(steps, "product_id", "seq", sums={"_sum": "step", "_ups": "_up"})
     # The step at which a negative start climbs back to zero (none for a non-negative start).
     climb = (
         counted.where((F.col("_s0") < 0) & (F.col("_ups") == -F.col("_s0")))
@@ -331,16 +330,17 @@ def step_stock(products: DataFrame, activity_log: DataFrame, requests: DataFrame
     base = F.when(negative_start, F.lit(0)).otherwise(F.col("_s0"))
     base_sum = F.when(negative_start, F.col("_t_sum")).otherwise(F.lit(0))
     after = after.withColumn("_walk", F.when(~in_climb, base + F.col("_sum") - base_sum))
-    walked = running(after, "product_id", "seq", mins={"_low": "_walk"}, rows=size)
-    levels = walked.withColumn(
-        "_level",
-        F.when(in_climb, F.col("_s0") + F.col("_ups")).otherwise(
-            F.col("_walk") - F.least(F.lit(0), F.col("_low"))
-        ),
-    )
-    with_prev = running(levels, "product_id", "seq", previous={"_before": "_level"}, rows=size)
-    resolved = with_prev.withColumn("old_stock", F.coalesce(F.col("_before"), F.col("_s0"))).withColumn(
-        "new_stock", F.col("_level")
+    lows = {"_low": "_walk", "_low_before": "_walk"}
+    walked = running(after, "product_id", "seq", mins=lows, before=("_low_before",))
+    climbed = F.col("_s0") + F.col("_ups")
+    walk, floor = F.col("_walk"), F.lit(0)
+    resolved = walked.withColumns(
+        {
+            "old_stock": F.when(in_climb, climbed - F.col("_up")).otherwise(
+                walk - F.col("step") - F.least(floor, F.col("_low_before"))
+            ),
+            "new_stock": F.when(in_climb, climbed).otherwise(walk - F.least(floor, F.col("_low"))),
+        }
     )
     moved = F.col("new_stock") != F.col("old_stock")
     decided = resolved.withColumn("reason", F.when(moved, F.lit(None).cast("string")).otherwise(F.lit("below_zero")))

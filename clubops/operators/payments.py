@@ -39,7 +39,7 @@ def payment_history(payments: DataFrame, plans: DataFrame, member_ids: DataFrame
     named = payments.join(plans.select("plan_id", "plan"), "plan_id")
     newest_first = [F.col("paid_at").desc(), F.col("payment_id").desc()]
     month_slice = -F.floor(F.datediff(F.to_date("paid_at"), F.lit(_EPOCH)) / F.lit(31))
-    ranked = rank_within(named, "member_id", newest_first, month_slice, "row_rank", rows=payments.count())
+    ranked = rank_within(named, "member_id", newest_first, month_slice, "row_rank")
     return ranked.select("member_id", "payment_id", "paid_at", "plan", "amount", "start_date", "end_date", "row_rank")
 
 
@@ -139,21 +139,17 @@ def coverage_gaps(payments: DataFrame) -> DataFrame:
     running maximum per member, split into buckets of start dates so the walk-in account's
     many day passes spread over many tasks.
     """
-    order = F.datediff("start_date", F.lit(_EPOCH)).cast("bigint") * F.lit(1 << 32) + F.col("payment_id")
-    ordered = payments.select("member_id", "payment_id", "start_date", "end_date").withColumn("_order", order)
-    ordered = ordered.withColumn("_end_day", F.datediff("end_date", F.lit(_EPOCH)))
-    size = payments.count()
-    scanned = running(ordered, "member_id", "_order", maxs={"_covered": "_end_day"}, bucket_width=31 << 32, rows=size)
-    before = running(
-        scanned.withColumn("_covered_before", F.col("_covered")),
+    start_day = F.datediff("start_date", F.lit(_EPOCH))
+    scanned = running(
+        payments.select("member_id", "payment_id", "start_date", F.datediff("end_date", F.lit(_EPOCH)).alias("_end_day")),
         "member_id",
-        "_order",
-        previous={"_until": "_covered_before"},
-        bucket_width=31 << 32,
-        rows=size,
+        [F.col("start_date"), F.col("payment_id")],
+        maxs={"_until": "_end_day"},
+        before=("_until",),
+        bucket=F.floor(start_day / F.lit(31)),
     )
-    gap = F.datediff("start_date", F.lit(_EPOCH)) - F.col("_until") - 1
-    return before.where(F.col("_until").isNotNull() & (gap > 0)).select(
+    gap = start_day - F.col("_until") - 1
+    return scanned.where(F.col("_until").isNotNull() & (gap > 0)).select(
         "member_id",
         "payment_id",
         F.date_add(F.lit(_EPOCH), F.col("_until").cast("int")).alias("covered_until"),

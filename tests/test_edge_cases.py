@@ -373,15 +373,10 @@ def test_lookups_for_chosen_ids(spark, club):
     ]
 
 
-@pytest.mark.parametrize("single", ["0", "1000000"])
-def test_global_ranks_in_both_shapes(spark, sf001, single):
+def test_global_ranks(spark, sf001):
     from clubops import queries
     from tests.helpers import assert_same
 
-    spark.conf.set("spark.clubops.rank.singleWindowRows", single)
-    try:
-        assert_same(queries.member_roster(spark, sf001), sf001, members.MEMBER_ROSTER_SQL)
-        assert_same(queries.product_catalog(spark, sf001), sf001, inventory.PRODUCT_CATALOG_SQL)
-        assert_same(queries.low_stock(spark, sf001), sf001, inventory.LOW_STOCK_SQL)
-    finally:
-        spark.conf.unset("spark.clubops.rank.singleWindowRows")
+    assert_same(queries.member_roster(spark, sf001), sf001, members.MEMBER_ROSTER_SQL)
+    assert_same(queries.product_catalog(spark, sf001), sf001, inventory.PRODUCT_CATALOG_SQL)
+    assert_same(queries.low_stock(spark, sf001), sf001, inventory.LOW_STOCK_SQL)

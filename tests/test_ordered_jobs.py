@@ -124,15 +124,11 @@ def test_update_products_matches_serial_loop(spark, data_root, folder):
 
 @pytest.fixture()
 def tiny_buckets(spark):
-    """Tiny scan buckets, and checkout rounds always in their bucketed (large-data) shape."""
+    """Buckets and pieces so small that most products and carts are split over several."""
     spark.conf.set("spark.clubops.scan.bucketWidth", "7")
-    spark.conf.set("spark.clubops.checkout.smallRoundRows", "0")
     spark.conf.set("spark.clubops.carts.chunkWidth", "5")
-    spark.conf.set("spark.clubops.scan.compactRows", "0")
     yield
-    spark.conf.unset("spark.clubops.scan.compactRows")
     spark.conf.unset("spark.clubops.scan.bucketWidth")
-    spark.conf.unset("spark.clubops.checkout.smallRoundRows")
     spark.conf.unset("spark.clubops.carts.chunkWidth")
 
 
@@ -178,15 +174,10 @@ def test_checkout_random_carts_on_a_hot_product(spark, cart_list, hot_stock):
     assert {r.product_id: r.stock for r in result.tables["products"].collect()} == final_stock
 
 
-@pytest.mark.parametrize("compact", ["0", "2000000"])
-def test_member_scans_in_both_shapes(spark, sf001, compact):
+def test_member_scans(spark, sf001):
     from clubops import queries
     from clubops.operators import payments
     from tests.helpers import assert_same
 
-    spark.conf.set("spark.clubops.scan.compactRows", compact)
-    try:
-        assert_same(queries.payment_history(spark, sf001), sf001, payments.PAYMENT_HISTORY_SQL)
-        assert_same(queries.coverage_gaps(spark, sf001), sf001, payments.COVERAGE_GAPS_SQL)
-    finally:
-        spark.conf.unset("spark.clubops.scan.compactRows")
+    assert_same(queries.payment_history(spark, sf001), sf001, payments.PAYMENT_HISTORY_SQL)
+    assert_same(queries.coverage_gaps(spark, sf001), sf001, payments.COVERAGE_GAPS_SQL)

@@ -18,24 +18,25 @@ def test_running_matches_loop(spark, rows, width):
     data = [(key, seq * 2 + 1, value) for seq, (key, value) in enumerate(rows)]
     df = spark.createDataFrame(data, "k long, seq long, v int")
     got = {
-        r.seq: (r.s, r.lo, r.hi, r.prev)
+        r.seq: (r.s, r.lo, r.hi, r.prev, r.lo_before)
         for r in running(
             df,
             "k",
             "seq",
             sums={"s": "v"},
-            mins={"lo": "v"},
+            mins={"lo": "v", "lo_before": "v"},
             maxs={"hi": "v"},
             previous={"prev": "v"},
             bucket_width=width,
-            rows=len(data) if width == 1000 else None,
+            before=("lo_before",),
         ).collect()
     }
     expected = {}
     state: dict = {}
     for key, seq, value in data:
         s, lo, hi, last = state.get(key, (0, None, None, None))
+        lo_before = lo
         s, lo, hi = s + value, value if lo is None else min(lo, value), value if hi is None else max(hi, value)
-        expected[seq] = (s, lo, hi, last)
+        expected[seq] = (s, lo, hi, last, lo_before)
         state[key] = (s, lo, hi, value)
     assert got == expected
