@@ -61,12 +61,15 @@ def long_spanish_date(day: Column | str) -> Column:
 def short_spanish_stamp(ts: Column | str) -> Column:
     """`23 ene, 08:05`: two-digit day, short month, two-digit 24-hour time."""
     t = as_column(ts)
+    two = lambda part: F.lpad(part.cast("string"), 2, "0")
     return F.concat(
-        F.date_format(t, "dd"),
+        two(F.day(t)),
         F.lit(" "),
         _pick(SHORT_MONTH_NAMES, F.month(t)),
         F.lit(", "),
-        F.date_format(t, "HH:mm"),
+        two(F.hour(t)),
+        F.lit(":"),
+        two(F.minute(t)),
     )
 
 

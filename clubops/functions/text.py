@@ -49,8 +49,11 @@ def contains_pattern(text: Column, query: str) -> Column:
     i = 0
     while i < len(query):
         ch = query[i]
-        if ch == "\\" and i + 1 < len(query) and query[i + 1] not in "%_\\":
-            i += 1
+        if ch == "\\" and i + 1 < len(query):
+            # An escaped wildcard or backslash stays a pair; before other characters it means nothing.
+            pair = query[i : i + 2]
+            cleaned.append(pair if pair[1] in "%_\\" else pair[1])
+            i += 2
             continue
         cleaned.append(ch)
         i += 1

@@ -65,10 +65,11 @@ def activity_feed(activity: DataFrame, staff: DataFrame, now: str | dt.datetime)
     now_ts = now if isinstance(now, dt.datetime) else dt.datetime.fromisoformat(now)
     names = staff.select("user_id", F.col("name").alias("_actor"))
     icons = F.create_map(*(F.lit(x) for pair in ACTION_ICONS.items() for x in pair))
-    micros = F.timestamp_diff("MICROSECOND", F.col("occurred_at"), F.lit(now_ts).cast("timestamp_ntz"))
-    minutes = F.floor(micros / F.lit(60_000_000))
-    hours = F.floor(micros / F.lit(3_600_000_000))
-    days = F.floor(micros / F.lit(86_400_000_000))
+    # The difference of two wall-clock times, whatever the session's time zone.
+    passed = F.lit(now_ts.isoformat(sep=" ")).cast("timestamp_ntz") - F.col("occurred_at")
+    minutes = passed.cast("interval minute").cast("bigint")
+    hours = F.floor(minutes / F.lit(60))
+    days = F.floor(minutes / F.lit(1440))
     age = (
         F.when(minutes < 1, F.lit("Justo ahora"))
         .when(minutes < 60, F.format_string("Hace %d min", minutes))

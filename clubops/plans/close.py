@@ -22,7 +22,7 @@ def close_reports(tables: dict[str, DataFrame], as_of: dt.date, now: dt.datetime
     recent = activity.recent_activity(t["activity_log"], t["staff"], "semana", as_of)
     feed = activity.activity_feed(
         recent.select("activity_id", "user_id", "action", "description", "occurred_at"), t["staff"], now
-    ).join(recent.select("activity_id", "row_rank", "occurred_at", "action", "description"), "activity_id")
+    )
     return {
         "roster_report": members.roster_report(t["members"], t["payments"], as_of),
         "stock_report": inventory.stock_report(t["products"]),

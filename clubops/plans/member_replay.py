@@ -92,7 +92,7 @@ def replay_member_requests(
         F.when(pay & ~F.coalesce(alive, F.lit(False)), F.lit("member_not_found")),
     )
     judged = judged.withColumn("reason", reason).withColumn("_alive", F.coalesce(alive, F.lit(False)))
-    outcome = judged.select("seq", "channel", F.col("_target").alias("member_id"), "reason")
+    outcome = judged.select("seq", "channel", F.when(~enrol | F.col("reason").isNull(), F.col("_target")).alias("member_id"), "reason")
 
     ok = F.col("reason").isNull()
     new_members = judged.where(enrol & ok).select(

@@ -3,8 +3,9 @@
 Each function takes a Spark session and the folder holding the tables, reads what it needs with
 the declared schemas, and returns a DataFrame. The reporting day is 2024-01-30 and "now" is
 2024-01-30 23:58:00, the last day of the desk's data; the other parameters are the desk's own
-defaults (threshold 5, 50 feed rows, 100 sales, 5 best sellers). Bulk jobs return their
-per-request outcome; use the operator functions directly to get the new tables as well.
+defaults (threshold 5, 50 feed rows, 100 sales, 5 best sellers). Bulk jobs write a new snapshot with
+their tables and rejections under `target` (by default a fresh folder in the shared checkpoint
+folder) and return their per-request outcome.
 """
 
 from __future__ import annotations
@@ -14,7 +15,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from clubops.operators import activity, carts, inventory, keys, members, payments, sales
+from clubops.operators.jobs import JobResult
 from clubops.plans import close, member_replay, validation
+from clubops.plans.commit import commit
+from clubops.session import fresh_dir
 from clubops.sources import load_tables, table_row_counts
 from clubops.sources.schemas import STORED_TABLES
 
@@ -28,6 +32,15 @@ def _tables(spark: SparkSession, path: str, *names: str) -> dict[str, DataFrame]
     return load_tables(spark, path, names)
 
 
+def _committed(result: JobResult, path: str, target: str | None, table: str = "outcome") -> DataFrame:
+    """Write what a job made of the tables in `path` as a new snapshot; return one table of it."""
+    spark = result.outcome.sparkSession
+    target = target or fresh_dir(spark, "job")
+    commit(result, target, path)
+    schema = result.outcome.schema if table == "outcome" else result.tables[table].schema
+    return spark.read.schema(schema).parquet(f"{target.rstrip('/')}/{table}")
+
+
 # ---- members and payments ----
 
 
@@ -120,31 +133,36 @@ def quote_renewals(spark: SparkSession, path: str) -> DataFrame:
     return payments.quote_renewals(t["requests"], AS_OF)
 
 
-def record_payments(spark: SparkSession, path: str) -> DataFrame:
+def record_payments(spark: SparkSession, path: str, target: str | None = None) -> DataFrame:
     t = _tables(spark, path, "payments", "members", "plans", "requests")
-    return payments.record_payments(t["payments"], t["members"], t["plans"], t["requests"]).outcome
+    result = payments.record_payments(t["payments"], t["members"], t["plans"], t["requests"])
+    return _committed(result, path, target)
 
 
-def enroll_members(spark: SparkSession, path: str) -> DataFrame:
+def enroll_members(spark: SparkSession, path: str, target: str | None = None) -> DataFrame:
     t = _tables(spark, path, "requests", "plans", "members", "payments")
-    return members.enroll_members(t["requests"], t["plans"], t["members"], t["payments"]).outcome
+    result = members.enroll_members(t["requests"], t["plans"], t["members"], t["payments"])
+    return _committed(result, path, target)
 
 
-def update_members(spark: SparkSession, path: str) -> DataFrame:
+def update_members(spark: SparkSession, path: str, target: str | None = None) -> DataFrame:
     t = _tables(spark, path, "members", "requests")
-    return members.update_members(t["members"], t["requests"]).tables["members"]
+    result = members.update_members(t["members"], t["requests"])
+    return _committed(result, path, target, "members")
 
 
-def delete_members(spark: SparkSession, path: str) -> DataFrame:
+def delete_members(spark: SparkSession, path: str, target: str | None = None) -> DataFrame:
     t = _tables(spark, path, "members", "payments", "checkins", "requests")
-    return members.delete_members(t["members"], t["payments"], t["checkins"], t["requests"]).outcome
+    result = members.delete_members(t["members"], t["payments"], t["checkins"], t["requests"])
+    return _committed(result, path, target)
 
 
-def apply_member_requests(spark: SparkSession, path: str) -> DataFrame:
+def apply_member_requests(spark: SparkSession, path: str, target: str | None = None) -> DataFrame:
     t = _tables(spark, path, "members", "payments", "plans", "checkins", "requests")
-    return member_replay.replay_member_requests(
+    result = member_replay.replay_member_requests(
         t["members"], t["payments"], t["plans"], t["checkins"], t["requests"]
-    ).outcome
+    )
+    return _committed(result, path, target)
 
 
 def assign_ids(spark: SparkSession, path: str) -> DataFrame:
@@ -183,29 +201,34 @@ def inventory_stats(spark: SparkSession, path: str) -> DataFrame:
     return inventory.inventory_stats(_tables(spark, path, "products")["products"])
 
 
-def add_products(spark: SparkSession, path: str) -> DataFrame:
+def add_products(spark: SparkSession, path: str, target: str | None = None) -> DataFrame:
     t = _tables(spark, path, "products", "requests")
-    return inventory.add_products(t["products"], t["requests"]).outcome
+    result = inventory.add_products(t["products"], t["requests"])
+    return _committed(result, path, target)
 
 
-def update_products(spark: SparkSession, path: str) -> DataFrame:
+def update_products(spark: SparkSession, path: str, target: str | None = None) -> DataFrame:
     t = _tables(spark, path, "products", "requests")
-    return inventory.update_products(t["products"], t["requests"]).tables["products"]
+    result = inventory.update_products(t["products"], t["requests"])
+    return _committed(result, path, target, "products")
 
 
-def set_stock(spark: SparkSession, path: str) -> DataFrame:
+def set_stock(spark: SparkSession, path: str, target: str | None = None) -> DataFrame:
     t = _tables(spark, path, "products", "activity_log", "requests")
-    return inventory.set_stock(t["products"], t["activity_log"], t["requests"]).outcome
+    result = inventory.set_stock(t["products"], t["activity_log"], t["requests"])
+    return _committed(result, path, target)
 
 
-def step_stock(spark: SparkSession, path: str) -> DataFrame:
+def step_stock(spark: SparkSession, path: str, target: str | None = None) -> DataFrame:
     t = _tables(spark, path, "products", "activity_log", "requests")
-    return inventory.step_stock(t["products"], t["activity_log"], t["requests"]).outcome
+    result = inventory.step_stock(t["products"], t["activity_log"], t["requests"])
+    return _committed(result, path, target)
 
 
-def delete_products(spark: SparkSession, path: str) -> DataFrame:
+def delete_products(spark: SparkSession, path: str, target: str | None = None) -> DataFrame:
     t = _tables(spark, path, "products", "ticket_lines", "requests")
-    return inventory.delete_products(t["products"], t["ticket_lines"], t["requests"]).outcome
+    result = inventory.delete_products(t["products"], t["ticket_lines"], t["requests"])
+    return _committed(result, path, target)
 
 
 # ---- sales ----
@@ -281,9 +304,10 @@ def sales_stats(spark: SparkSession, path: str) -> DataFrame:
     return sales.sales_stats(t["tickets"], t["ticket_lines"], t["products"], AS_OF, 5)
 
 
-def cancel_sales(spark: SparkSession, path: str) -> DataFrame:
+def cancel_sales(spark: SparkSession, path: str, target: str | None = None) -> DataFrame:
     t = _tables(spark, path, "tickets", "ticket_lines", "products", "activity_log", "requests")
-    return sales.cancel_sales(t["tickets"], t["ticket_lines"], t["products"], t["activity_log"], t["requests"]).outcome
+    result = sales.cancel_sales(t["tickets"], t["ticket_lines"], t["products"], t["activity_log"], t["requests"])
+    return _committed(result, path, target)
 
 
 # ---- carts and checkout ----
@@ -303,14 +327,16 @@ def validate_carts(spark: SparkSession, path: str) -> DataFrame:
     return carts.validate_carts(t["requests"], t["products"])
 
 
-def checkout(spark: SparkSession, path: str) -> DataFrame:
+def checkout(spark: SparkSession, path: str, target: str | None = None) -> DataFrame:
     t = _tables(spark, path, "tickets", "ticket_lines", "products", "requests")
-    return carts.checkout(t["tickets"], t["ticket_lines"], t["products"], t["requests"]).outcome
+    result = carts.checkout(t["tickets"], t["ticket_lines"], t["products"], t["requests"])
+    return _committed(result, path, target)
 
 
-def point_of_sale(spark: SparkSession, path: str) -> DataFrame:
+def point_of_sale(spark: SparkSession, path: str, target: str | None = None) -> DataFrame:
     t = _tables(spark, path, "cart_events", "products", "tickets", "ticket_lines")
-    return carts.point_of_sale(t["cart_events"], t["products"], t["tickets"], t["ticket_lines"]).outcome
+    result = carts.point_of_sale(t["cart_events"], t["products"], t["tickets"], t["ticket_lines"])
+    return _committed(result, path, target)
 
 
 # ---- activity, attendance and dashboard ----
@@ -348,9 +374,10 @@ def dashboard(spark: SparkSession, path: str) -> DataFrame:
     return activity.dashboard(t["tickets"], t["members"], t["payments"], t["products"], t["checkins"], AS_OF)
 
 
-def log_sessions(spark: SparkSession, path: str) -> DataFrame:
+def log_sessions(spark: SparkSession, path: str, target: str | None = None) -> DataFrame:
     t = _tables(spark, path, "activity_log", "staff", "requests")
-    return activity.log_sessions(t["activity_log"], t["staff"], t["requests"]).outcome
+    result = activity.log_sessions(t["activity_log"], t["staff"], t["requests"])
+    return _committed(result, path, target)
 
 
 # ---- tables, validation and the daily close ----
@@ -360,8 +387,8 @@ def load_tables_report(spark: SparkSession, path: str) -> DataFrame:
     return table_row_counts(load_tables(spark, path))
 
 
-def validate_tables(spark: SparkSession, path: str) -> DataFrame:
-    return validation.find_problems(_tables(spark, path, *STORED_TABLES))
+def validate_tables(spark: SparkSession, path: str, target: str | None = None) -> DataFrame:
+    return validation.quarantine(_tables(spark, path, *STORED_TABLES), target or fresh_dir(spark, "validation"))
 
 
 def daily_close(spark: SparkSession, path: str, target: str | None = None) -> DataFrame:

@@ -32,6 +32,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
+def full_path(spark: SparkSession, path: str) -> str:
+    """`path` with its file system, so that it means the same from any working folder."""
+    fs, hadoop_path = _fs_path(spark, path)
+    return fs.makeQualified(hadoop_path).toString()
+
+
 def _publish(spark: SparkSession, staging: str, target: str) -> None:
     fs, staging_path = _fs_path(spark, staging)
     _, target_path = _fs_path(spark, target)
@@ -67,11 +73,12 @@ def write_tables(tables: dict[str, DataFrame], target: str) -> DataFrame:
     parent, _, leaf = target.rpartition("/")
     staging = f"{parent}/_staging-{leaf}-{uuid.uuid4().hex}"
     for name, df in tables.items():
-        writer_input = with_month(df, name) if name in EVENT_TIME_COLUMNS else df
-        writer = writer_input.write.mode("errorifexists")
         if name in EVENT_TIME_COLUMNS:
-            writer = writer.partitionBy(MONTH_COLUMN)
-        writer.parquet(f"{staging}/{name}")
+            # A month's rows meet in few tasks, and large months are split, so files stay few and even.
+            by_month = with_month(df, name).hint("rebalance", MONTH_COLUMN)
+            by_month.write.partitionBy(MONTH_COLUMN).parquet(f"{staging}/{name}")
+        else:
+            df.write.parquet(f"{staging}/{name}")
     _publish(spark, staging, target)
     return snapshot_report(spark, target, list(tables))
 

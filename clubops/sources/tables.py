@@ -1,7 +1,8 @@
 """Read the desk tables with their declared schemas.
 
 Each table is one Parquet file or folder named after the table, in English or in the desk
-database's Spanish (`socios.parquet`, ...). Columns may carry either spelling. A file that lacks
+database's Spanish (`socios.parquet`, ...). A snapshot that a job wrote is read the same way; the
+tables that the job left as they were are read from where the snapshot says they lie. Columns may carry either spelling. A file that lacks
 a declared column fails at once; a value that cannot be read as its declared type fails the job
 when it is read (ANSI casts), instead of turning into a silent NULL.
 """
@@ -10,16 +11,20 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
 from clubops.sources.schemas import SCHEMAS, SPANISH_COLUMNS, SPANISH_TABLES, TABLE_NAMES
+from clubops.sources.sinks import path_exists
 
 _ENGLISH_TO_SPANISH_TABLE = {english: spanish for spanish, english in SPANISH_TABLES.items()}
 
 
+# In a snapshot: where the tables lie that it did not write anew.
+TABLE_PATHS = "table_paths"
+
+
 class SchemaMismatch(ValueError):
     """A table file does not carry the columns its declared schema requires."""
 
@@ -75,21 +80,23 @@ def conform(df: DataFrame, name: str) -> DataFrame:
     )
 
 
+def table_path(spark: SparkSession, source: str, name: str) -> str:
+    """Where a table of a folder or snapshot lies."""
+    source = source.rstrip("/")
+    for spelling in filter(None, (name, _ENGLISH_TO_SPANISH_TABLE.get(name))):
+        for path in (f"{source}/{spelling}.parquet", f"{source}/{spelling}"):
+            if path_exists(spark, path):
+                return path
+    if path_exists(spark, f"{source}/{TABLE_PATHS}"):
+        listed = spark.read.parquet(f"{source}/{TABLE_PATHS}").where(F.col("table_name") == name).first()
+        if listed:
+            return listed.path
+    raise FileNotFoundError(f"no table {name} under {source}")
+
+
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     """Read one table from a folder of Parquet tables and conform it to its declared schema."""
-    candidates = [name]
-    if name in _ENGLISH_TO_SPANISH_TABLE:
-        candidates.append(_ENGLISH_TO_SPANISH_TABLE[name])
-    last_error: Exception | None = None
-    for candidate in candidates:
-        path = f"{source.rstrip('/')}/{candidate}.parquet"
-        try:
-            raw = spark.read.parquet(path)
-        except AnalysisException as error:
-            last_error = error
-            continue
-        return conform(raw, name)
-    raise FileNotFoundError(f"no table {name} under {source}") from last_error
+    return conform(spark.read.parquet(table_path(spark, source, name)), name)
 
 
 def load_tables(spark: SparkSession, source: str, names: tuple[str, ...] = TABLE_NAMES) -> dict[str, DataFrame]:
@@ -98,11 +105,14 @@ def load_tables(spark: SparkSession, source: str, names: tuple[str, ...] = TABLE
 
 
 def table_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
-    """One row per table: its English name and the number of rows read, repeats included."""
+    """One row per table: its English name and the number of rows read, repeats included.
+
+    Every value is read as its declared type, so one that cannot be fails the job.
+    """
     counts = [
-        df.groupBy().agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(name).alias("table_name"), F.col("row_count").cast("bigint")
-        )
+        df.agg(F.count(F.lit(1)).alias("row_count"), F.bit_xor(F.xxhash64(*df.columns)).alias("_values"))
+        .where((F.col("row_count") == 0) | F.col("_values").isNotNull())
+        .select(F.lit(name).alias("table_name"), "row_count")
         for name, df in tables.items()
     ]
     return reduce(DataFrame.unionByName, counts)
