@@ -1,9 +1,9 @@
 """Remove lines that repeat across documents, also when a few words differ.
 
-Lines are compared by their character shingles: runs of up to sixteen characters that begin at each
-word, and at each character of scripts written without spaces. MinHash bands find lines that may be
-alike, the exact Jaccard similarity of their shingles decides, and connected lines form a group of
-which only the first line stays. Everything runs as DataFrame operations.
+Lines are compared by their character shingles: runs of sixteen characters, one from each character
+of the line, so that every part of a line counts. MinHash bands find lines that may be alike, the
+exact Jaccard similarity of their shingles decides, and connected lines form a group of which only
+the first line stays. Everything runs as DataFrame operations.
 """
 
 from __future__ import annotations
@@ -14,9 +14,13 @@ from pyspark.sql import functions as F
 from clubops.llm.components import connected_components
 from clubops.session import cut_lineage
 
-SHINGLES = r"(?s)(?:(?<!\S)|(?=[⺀-￿]))(?=(\S.{0,15}))"
-#: Two smallest hashes make a band. At a similarity of 0.75, six bands find 99.3 % of the pairs.
-BANDS, ROWS = 6, 2
+#: Characters of a shingle. A shorter line is one shingle.
+LENGTH = 16
+#: Lines are cut into pieces with so many shingles, as finding a character takes a walk to it.
+PIECE = 64
+PIECES = rf"(?s)(?=(.{{{LENGTH},{PIECE + LENGTH - 1}}})).{{1,{PIECE}}}"
+#: Four smallest hashes make a band. At a similarity of 0.75, twelve bands find 99 % of the pairs.
+BANDS, ROWS = 12, 4
 
 
 def _let(value: Column, use) -> Column:
@@ -24,22 +28,38 @@ def _let(value: Column, use) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def _shingles(line: Column) -> Column:
-    found = F.regexp_extract_all(F.lower(line), F.lit(SHINGLES), F.lit(1))
-    return F.array_distinct(F.transform(found, lambda s: F.xxhash64(s)))
+def _pieces(line: Column) -> Column:
+    """Pieces of a line in lower case that together have each of its shingles once."""
+    found = lambda x: F.regexp_extract_all(x, F.lit(PIECES), F.lit(1))
+    return _let(F.lower(line), lambda x: F.when(F.length(x) < LENGTH, F.array(x)).otherwise(found(x)))
+
 
+def _starts(piece: Column) -> Column:
+    return F.sequence(F.lit(1), F.greatest(F.length(piece) - (LENGTH - 1), F.lit(1)))
 
-def _bands(line: Column) -> Column:
-    """A number for each band; lines with equal shingles agree in all of them."""
 
-    def smallest(hashes: Column, seed: int) -> Column:
-        return F.array_min(F.transform(hashes, lambda h: F.xxhash64(h, F.lit(seed))))
+def _shingle(piece: Column, start: Column) -> Column:
+    return F.xxhash64(F.substring(piece, start, F.lit(LENGTH)))
 
-    def bands(hashes: Column) -> Column:
-        rows = [[smallest(hashes, b * ROWS + r + 1) for r in range(ROWS)] for b in range(BANDS)]
-        return F.array(*[F.xxhash64(F.lit(b), *row) for b, row in enumerate(rows)])
 
-    return _let(_shingles(line), bands)
+def _shingles(line: Column) -> Column:
+    """The set of a line's shingles."""
+    of_piece = lambda piece: F.transform(_starts(piece), lambda start: _shingle(piece, start))
+    return F.array_distinct(F.flatten(F.transform(_pieces(line), of_piece)))
+
+
+def _bands(lines: DataFrame) -> DataFrame:
+    """(key, bands): a number for each band; lines with equal shingles agree in all of them.
+
+    Shingles become rows, which the smallest hashes are taken from without another shuffle.
+    """
+    texts = lines.select("key", "line").dropDuplicates(["key"])
+    pieces = texts.select("key", F.explode(_pieces(F.col("line"))).alias("piece"))
+    starts = pieces.select("key", "piece", F.explode(_starts(F.col("piece"))).alias("start"))
+    hashes = starts.select("key", _shingle(F.col("piece"), F.col("start")).alias("hash"))
+    smallest = [F.min(F.xxhash64("hash", F.lit(i))).alias(f"h{i}") for i in range(BANDS * ROWS)]
+    bands = [F.xxhash64(F.lit(b), *(f"h{b * ROWS + r}" for r in range(ROWS))) for b in range(BANDS)]
+    return hashes.groupBy("key").agg(*smallest).select("key", F.array(*bands).alias("bands"))
 
 
 def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -85,9 +105,9 @@ def dedup_lines(
     lines = _lines(docs, id_col, text_col)
     # Places compare as (rows without id last, id, text, line).
     at = F.struct(F.col("id").isNull().alias("last"), "id", "copy", "place")
-    banded = cut_lineage(lines.select("key", at.alias("at"), _bands(F.col("line")).alias("bands")), "lines")
-    groups = connected_components(_similar(lines, banded, percent))
-    first = banded.groupBy("key").agg(F.min("at").alias("first"), F.max("at").alias("final"))
+    placed = cut_lineage(lines.select("key", at.alias("at")), "lines")
+    groups = connected_components(_similar(lines, cut_lineage(_bands(lines), "line-bands"), percent))
+    first = placed.groupBy("key").agg(F.min("at").alias("first"), F.max("at").alias("final"))
     grouped = first.join(groups.withColumnRenamed("node", "key"), "key", "left")
     grouped = grouped.where("component IS NOT NULL OR first != final")
     group = F.coalesce("component", "key").alias("group")
@@ -95,8 +115,7 @@ def dedup_lines(
     kept = grouped.groupBy("group").agg(F.min("first").alias("kept"))
     repeated = grouped.select("key", "group").join(kept, "group").select("key", "kept")
     removed = (
-        banded.select("key", "at")
-        .join(repeated, "key")
+        placed.join(repeated, "key")
         .where("at != kept")
         .groupBy(F.col("at.id").alias("id"), F.col("at.copy").alias("copy"))
         .agg(F.collect_set("at.place").alias("places"))

@@ -3,16 +3,15 @@
 from __future__ import annotations
 
 import random
-import re
 
 from pyspark.sql import functions as F
 
-from clubops.llm.line_dedup import dedup_lines
+from clubops.llm.line_dedup import LENGTH, _shingles, dedup_lines
 from tests.llm.corpus import documents, sentence
 
 
 def shingles(line: str) -> set[str]:
-    return {line.lower()[m.start() : m.start() + 16] for m in re.finditer(r"(?<!\S)(?=\S)", line)}
+    return {line.lower()[k : k + LENGTH] for k in range(max(len(line) - LENGTH, 0) + 1)}
 
 
 def brute_force(texts: list[tuple[int, str]]) -> list[tuple[int, str]]:
@@ -58,3 +57,26 @@ def test_odd_rows(spark):
     expected = [(1, None, 0), (2, "", 0), (3, f"{line}\n\nother", 1), (4, "", 1), (4, "", 1), (5, "漢字漢字の文章です", 0), (None, "", 1)]
     assert rows == [(*r, "k", 7) for r in expected]
     assert dedup_lines(documents(spark, [])).collect() == []
+
+
+def test_lines_that_share_only_their_beginning_stay(spark):
+    # Made-up addresses, a token and Thai text.
+    lines = [
+        "https://example.com/reports/2021",
+        "https://example.com/about-us",
+        "See https://example.org/data/alpha.csv",
+        "See https://example.org/contact",
+        "0123456789abcdef" + "x7" * 20,
+        "0123456789abcdef" + "q3" * 20,
+        "ภาษาไทยเขียนติดกันโดยไม่เว้นวรรคระหว่างคำ",
+        "ภาษาไทยเขียนติดกันและอ่านจากซ้ายไปขวาเสมอ",
+    ]
+    found = dedup_lines(documents(spark, list(enumerate(lines))))
+    assert sorted((r.doc_id, r.text) for r in found.collect()) == list(enumerate(lines))
+
+
+def test_every_character_of_a_long_line_begins_a_shingle(spark):
+    for size in (1, LENGTH - 1, LENGTH, 64, 63 + LENGTH, 64 + LENGTH, 1000):
+        line = "".join(chr(0x4E00 + k) if k % 3 else "𝒳" for k in range(size))
+        row = spark.createDataFrame([(line,)], "line string").select(F.size(_shingles(F.col("line"))))
+        assert row.first()[0] == len(shingles(line))
