@@ -1,6 +1,6 @@
 """Remove lines that repeat across documents, also when a few words differ.
 
-Lines are compared by their character shingles: runs of sixteen characters, one from each character
+Lines are compared by their character shingles: runs of eight characters, one from each character
 of the line, so that every part of a line counts. MinHash bands find lines that may be alike, the
 exact Jaccard similarity of their shingles decides, and connected lines form a group of which only
 the first line stays. Everything runs as DataFrame operations.
@@ -15,7 +15,7 @@ from clubops.llm.components import connected_components
 from clubops.session import cut_lineage
 
 #: Characters of a shingle. A shorter line is one shingle.
-LENGTH = 16
+LENGTH = 8
 #: Lines are cut into pieces with so many shingles, as finding a character takes a walk to it.
 PIECE = 64
 PIECES = rf"(?s)(?=(.{{{LENGTH},{PIECE + LENGTH - 1}}})).{{1,{PIECE}}}"
