@@ -4,11 +4,14 @@ Lines are compared by their character shingles: runs of eight characters, one fr
 of the line, so that every part of a line counts. MinHash bands find lines that may be alike, the
 exact Jaccard similarity of their shingles decides, and connected lines form a group of which only
 the first line stays. Everything runs as DataFrame operations.
+
+All lines of a band are compared, unless others connect them already. A band with many lines is
+first split: its lines get new bands of more hashes, and so many of them that as few pairs are lost.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clubops.llm.components import connected_components
@@ -19,8 +22,13 @@ LENGTH = 8
 #: Lines are cut into pieces with so many shingles, as finding a character takes a walk to it.
 PIECE = 64
 PIECES = rf"(?s)(?=(.{{{LENGTH},{PIECE + LENGTH - 1}}})).{{1,{PIECE}}}"
-#: Four smallest hashes make a band. At a similarity of 0.75, twelve bands find 99 % of the pairs.
-BANDS, ROWS = 12, 4
+#: Smallest hashes that are taken in one turn.
+HASHES = 48
+#: (hashes of a band, turns): 12 bands of 4 hashes, then 48 bands of 8 for lines of crowded bands.
+#: Each finds 99 % of the pairs with a similarity of 0.75, and more of those above.
+LEVELS = ((4, 1), (8, 8))
+#: Lines of a band from which on it is split.
+CROWD = 64
 
 
 def _let(value: Column, use) -> Column:
@@ -48,18 +56,19 @@ def _shingles(line: Column) -> Column:
     return F.array_distinct(F.flatten(F.transform(_pieces(line), of_piece)))
 
 
-def _bands(lines: DataFrame) -> DataFrame:
+def _bands(lines: DataFrame, rows: int, turns: int) -> DataFrame:
     """(key, bands): a number for each band; lines with equal shingles agree in all of them.
 
     Shingles become rows, which the smallest hashes are taken from without another shuffle.
     """
     texts = lines.select("key", "line").dropDuplicates(["key"])
     pieces = texts.select("key", F.explode(_pieces(F.col("line"))).alias("piece"))
-    starts = pieces.select("key", "piece", F.explode(_starts(F.col("piece"))).alias("start"))
-    hashes = starts.select("key", _shingle(F.col("piece"), F.col("start")).alias("hash"))
-    smallest = [F.min(F.xxhash64("hash", F.lit(i))).alias(f"h{i}") for i in range(BANDS * ROWS)]
-    bands = [F.xxhash64(F.lit(b), *(f"h{b * ROWS + r}" for r in range(ROWS))) for b in range(BANDS)]
-    return hashes.groupBy("key").agg(*smallest).select("key", F.array(*bands).alias("bands"))
+    turn = F.explode(F.sequence(F.lit(0), F.lit(turns - 1)))
+    starts = pieces.select("*", turn.alias("turn")).select("*", F.explode(_starts(F.col("piece"))).alias("start"))
+    hashes = starts.select("key", "turn", F.xxhash64(_shingle(F.col("piece"), F.col("start")), "turn").alias("hash"))
+    smallest = [F.min(F.xxhash64("hash", F.lit(i))).alias(f"h{i}") for i in range(HASHES)]
+    bands = [F.xxhash64("turn", F.lit(b), *(f"h{b + r}" for r in range(rows))) for b in range(0, HASHES, rows)]
+    return hashes.groupBy("key", "turn").agg(*smallest).select("key", F.array(*bands).alias("bands"))
 
 
 def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -72,25 +81,56 @@ def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return rows.where(F.col("line").rlike(r"\S")).withColumn("key", F.xxhash64("line"))
 
 
-def _similar(lines: DataFrame, banded: DataFrame, percent: int) -> DataFrame:
-    """(a, b): hashes of lines that are alike, each with few others of its bands."""
-    postings = banded.select("key", F.explode("bands").alias("band"))
-    shared = postings.groupBy("band").agg(F.min("key").alias("hub"), F.max("key").alias("last"))
-    members = postings.join(shared.where("hub < last"), "band").select("band", "hub", "key").distinct()
-    before = F.lag("key").over(Window.partitionBy("band").orderBy("key"))
-    members = members.withColumn("before", before)
-    pairs = members.select("key", F.explode(F.array("hub", "before")).alias("other"))
-    pairs = cut_lineage(pairs.where("key != other").distinct(), "line-pairs")
-    wanted = pairs.select("key").union(pairs.select("other")).distinct()
-    texts = lines.select("key", "line").join(wanted, "key", "left_semi").distinct()
-    sets = cut_lineage(texts.select("key", _shingles(F.col("line")).alias("set")), "line-sets")
-    both = pairs.join(sets, "key").join(
-        sets.select(F.col("key").alias("other"), F.col("set").alias("other_set")), "other"
+def _alike(lines: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) of hashes whose lines are alike."""
+    pairs = cut_lineage(pairs.distinct(), "line-pairs")
+    wanted = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct()
+    texts = lines.select("key", "line").join(wanted, "key", "left_semi").dropDuplicates(["key"])
+    texts = cut_lineage(texts, "line-texts")
+    both = pairs.join(texts.toDF("a", "line"), "a").join(texts.toDF("b", "other"), "b")
+    sets = both.select("a", "b", _shingles(F.col("line")).alias("set"), _shingles(F.col("other")).alias("other_set"))
+    sizes = sets.select(
+        "a", "b", (F.size("set") + F.size("other_set")).alias("total"), F.size(F.array_intersect("set", "other_set")).alias("overlap")
     )
-    overlap = F.size(F.array_intersect("set", "other_set"))
-    union = F.size("set") + F.size("other_set") - F.col("overlap")
-    alike = both.withColumn("overlap", overlap).where(100 * F.col("overlap") >= percent * union)
-    return alike.select(F.col("key").alias("a"), F.col("other").alias("b"))
+    alike = sizes.where(100 * F.col("overlap") >= percent * (F.col("total") - F.col("overlap")))
+    return cut_lineage(alike.select("a", "b"), "line-links")
+
+
+def _groups(lines: DataFrame, percent: int) -> DataFrame:
+    """(node, component): the hash of each line that is like another, and the smallest of its group.
+
+    The lines of a band are compared with its smallest, which connects most of them, and then those
+    that are still in different groups with each other. Bands too crowded for that are split; what
+    the last bands leave is compared whatever its size.
+    """
+    banded, links = lines, None
+    for rows, turns in LEVELS:
+        bands = cut_lineage(_bands(banded, rows, turns), "line-bands")
+        postings = bands.select("key", F.explode("bands").alias("band"))
+        shared = postings.groupBy("band").agg(F.min("key").alias("hub"), F.max("key").alias("last"))
+        members = cut_lineage(postings.join(shared.where("hub < last").drop("last"), "band"), "line-members")
+        found = _alike(lines, members.where("hub != key").select(F.col("hub").alias("a"), F.col("key").alias("b")), percent)
+        groups = connected_components(found if links is None else links.union(found))
+        links = groups.toDF("a", "b")
+        grouped = members.join(groups.withColumnRenamed("node", "key"), "key", "left")
+        # The smallest line has been compared with all others.
+        rest = grouped.where("hub != key").select("band", "key", F.coalesce("component", "key").alias("group"))
+        apart = rest.groupBy("band").agg(
+            F.min("group").alias("first"), F.max("group").alias("last"), F.count("*").alias("size")
+        )
+        rest = cut_lineage(rest.join(apart.where("first < last").select("band", "size"), "band"), "line-rest")
+        if rest.isEmpty():
+            return groups
+        crowded = F.col("size") >= CROWD if (rows, turns) != LEVELS[-1] else F.lit(False)
+        few = rest.where(~crowded)
+        others = few.select("band", F.col("key").alias("b"), F.col("group").alias("other"))
+        pairs = few.join(others, "band").where("group < other").select(F.col("key").alias("a"), "b")
+        links = links.union(_alike(lines, pairs, percent))
+        split = rest.where(crowded).select("key").distinct()
+        if split.isEmpty():
+            break
+        banded = lines.join(split, "key", "left_semi")
+    return connected_components(links)
 
 
 def dedup_lines(
@@ -106,7 +146,7 @@ def dedup_lines(
     # Places compare as (rows without id last, id, text, line).
     at = F.struct(F.col("id").isNull().alias("last"), "id", "copy", "place")
     placed = cut_lineage(lines.select("key", at.alias("at")), "lines")
-    groups = connected_components(_similar(lines, cut_lineage(_bands(lines), "line-bands"), percent))
+    groups = _groups(lines, percent)
     first = placed.groupBy("key").agg(F.min("at").alias("first"), F.max("at").alias("final"))
     grouped = first.join(groups.withColumnRenamed("node", "key"), "key", "left")
     grouped = grouped.where("component IS NOT NULL OR first != final")

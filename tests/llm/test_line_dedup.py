@@ -80,3 +80,20 @@ def test_every_character_of_a_long_line_begins_a_shingle(spark):
         line = "".join(chr(0x4E00 + k) if k % 3 else "𝒳" for k in range(size))
         row = spark.createDataFrame([(line,)], "line string").select(F.size(_shingles(F.col("line"))))
         assert row.first()[0] == len(shingles(line))
+
+
+def test_many_lines_of_one_template(spark):
+    rng = random.Random(5)
+    template = sentence(rng, 30).split()
+    lines = []
+    for _ in range(300):
+        words = [sentence(rng, 1) if k % 7 == 0 else word for k, word in enumerate(template)]
+        other = words.copy()
+        other[2] = "changed"
+        lines += [" ".join(words), " ".join(other)]
+    rng.shuffle(lines)
+    texts = list(enumerate(lines))
+    expected = brute_force(texts)
+    assert sum(text == "" for _, text in expected) == 300
+    found = dedup_lines(documents(spark, texts))
+    assert sorted((r.doc_id, r.text) for r in found.collect()) == expected
