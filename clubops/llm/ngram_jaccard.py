@@ -22,7 +22,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clubops.llm.components import connected_components
@@ -163,11 +163,11 @@ def _lister(order, words: int, percent: int) -> Callable:
 
 def _groups(classes: DataFrame) -> DataFrame:
     """(hub, node): each class with the smallest class under every shingle that it shares."""
-    under = Window.partitionBy("gram")
-    postings = classes.select("node", F.explode("grams").alias("gram")).select(
-        "node", F.min("node").over(under).alias("hub"), F.max("node").over(under).alias("last")
-    )
-    return cut_lineage(postings.where("hub < last").select("hub", "node").distinct(), "groups")
+    postings = classes.select("node", F.explode("grams").alias("gram"))
+    # Counted before the shuffle and joined back, so that a very common shingle can be split.
+    shared = postings.groupBy("gram").agg(F.min("node").alias("hub"), F.max("node").alias("last"))
+    shared = shared.where("hub < last").select("gram", "hub")
+    return cut_lineage(postings.join(shared, "gram").select("hub", "node").distinct(), "groups")
 
 
 def _likely(texts: DataFrame, nodes: DataFrame) -> DataFrame:

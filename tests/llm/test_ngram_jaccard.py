@@ -78,3 +78,11 @@ def test_overlaps_equal_a_plain_product():
     for i, row in enumerate(rows):
         dense[i, row.astype(int)] = 1
     assert (ngram_jaccard.overlaps(rows) == dense @ dense.T).all()
+
+
+def test_a_common_shingle_is_not_gathered_in_one_task(spark, monkeypatch):
+    monkeypatch.setattr(ngram_jaccard, "cut_lineage", lambda df, label: df)
+    classes = spark.createDataFrame([(3, [7, 8]), (1, [7]), (2, [7, 9]), (4, [5])], "node long, grams array<long>")
+    groups = ngram_jaccard._groups(classes)
+    assert sorted(map(tuple, groups.collect())) == [(1, 1), (1, 2), (1, 3)]
+    assert "Window" not in groups._jdf.queryExecution().toString()
