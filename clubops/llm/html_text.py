@@ -7,6 +7,7 @@ neighbouring blocks, and the Viterbi path tells which blocks are the article.
 """
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
@@ -43,6 +44,7 @@ def blocks(html: str) -> list[Block]:
     """The blocks of a page in order, with the elements around each. Character references are decoded."""
     found: list[Block] = []
     stack: list[tuple[str, str]] = []
+    opened: Counter[str] = Counter()
     held: list[str] = []
     linked, in_link, at = 0, False, 0
 
@@ -78,12 +80,15 @@ def blocks(html: str) -> list[Block]:
         if tag in VOID:
             continue
         kind = tag if closing else ALIKE.get(tag)
-        if kind and any(t == kind for t, _ in stack[-12:] if closing or t not in ("ul", "ol", "table")):
-            while stack.pop()[0] != kind:
-                pass
+        if kind and (opened[kind] if closing else any(t == kind for t, _ in stack[-12:])):
+            ended = None
+            while ended != kind:
+                ended = stack.pop()[0]
+                opened[ended] -= 1
         if not closing:
             names = " ".join(a or b or c for a, b, c in NAMES.findall(match[3])) if match[3] else ""
             stack.append((tag, f"{tag} {names}".lower()))
+            opened[tag] += 1
     if at < len(html):
         held.append(html[at:])
     end_block()

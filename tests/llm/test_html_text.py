@@ -29,6 +29,12 @@ def test_blocks_of_odd_markup():
     assert [b.text for b in html_text.blocks(html)] == ["one two three & four", "five", "six", "seven", "tail < 3 <unclosed"]
 
 
+def test_a_closing_tag_ends_all_that_is_open_in_its_element():
+    # Made-up page with blocks that are never closed.
+    found = html_text.blocks("<nav>" + "<div>menu" * 30 + "</nav><article><p>story</article>")
+    assert found[-1].text == "story" and [x.strip() for x in found[-1].path] == ["article", "p"]
+
+
 def test_every_row_is_returned(spark, model):
     article = "<nav><a href='/'>Home</a></nav><article><h1>Title</h1><p>" + "Some words, and more. " * 20_000 + "</p></article>"
     rows = [(1, "u", article), (1, "u", article), (2, None, None), (None, "v", ""), (3, "w", "<")]
