@@ -206,4 +206,6 @@ def read_archives(index: DataFrame, folder: str, with_payload: bool = True) -> D
                         yield pa.RecordBatch.from_pylist(found, schema)
 
     kinds = {"string": pa.string(), "binary": pa.binary(), "long": pa.int64()}
-    return index.select("file").distinct().mapInArrow(read, RECORDS)
+    files = index.select("file").distinct()
+    # As many tasks as bundles: the names alone are so small that they would all go to one.
+    return files.repartition(max(files.count(), 1), "file").mapInArrow(read, RECORDS)

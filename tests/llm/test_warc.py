@@ -58,3 +58,8 @@ def test_any_program_reads_a_bundle(pages, tmp_path):
 def test_no_pages(pages, tmp_path):
     index = warc.write_archives(pages.limit(0), f"{tmp_path}/none", DATE)
     assert index.collect() == warc.read_archives(index, f"{tmp_path}/none").collect() == []
+
+
+def test_bundles_are_read_in_as_many_tasks(spark, tmp_path):
+    index = spark.range(40).selectExpr("concat('bundle-', id % 20) AS file")
+    assert warc.read_archives(index, str(tmp_path)).rdd.getNumPartitions() == 20
