@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clubops.llm import (
+    collocations,
     decontamination,
     html_text,
     line_dedup,
+    merkle,
     nearest_quality,
     ngram_jaccard,
     quality_rules,
@@ -113,3 +115,25 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
         page("refers_to").alias("refers_to"),
         "url",
     )
+
+
+def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """The Merkle manifest of all documents, checked against a copy that lost its line breaks.
+
+    Every second document, by the checksum of its id, is checked as if the copy had joined its lines.
+    """
+    fields = ["doc_id", "source", "lang", "n_chars", "text"]
+    altered = F.crc32(F.col("doc_id").cast("string")) % 2 == 0
+    copy = merkle.row_digest(*map(F.col, fields[:-1]), F.when(altered, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text")))
+    keep = {"doc_id": F.col("doc_id"), "copy": copy}
+    rows = merkle.manifest(_table(spark, folder, "documents"), fields, "doc_id", "source", keep)
+    rows = rows.withColumn("folded_root", merkle.folded(F.col("copy"), F.col("proof")))
+    return rows.select(
+        "doc_id", "leaf", "subroot", "root", merkle.proof_digest(F.col("proof")).alias("proof_sha256"),
+        "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
+
+
+def corpus_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 strongest phrases of each language."""
+    return collocations.collocations(_table(spark, folder, "documents"))
