@@ -18,9 +18,10 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clubops.functions.rank import global_rank
 from clubops.llm.words import BASE, mix, pieces, word_hashes
 from clubops.session import cut_lineage
 
@@ -189,6 +190,8 @@ def collocations(
         F.col("longer").isNull() | (100 * F.col("longer") < explained * F.col("cut.a"))
     )
     best = alone.select("lang", "phrase", *(F.col(f"cut.{c}").cast("long").alias(c) for c in ("a", "l", "r")), F.col("cut.total").cast("long").alias("n"), "cut.score")
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    ranked = best.select("lang", F.row_number().over(order).cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
+    placed = global_rank(best, [F.col("lang"), F.desc("score"), F.desc("a"), F.col("phrase")], "place")
+    first = placed.groupBy("lang").agg(F.min("place").alias("first"))
+    ranked = placed.join(first, "lang").withColumn("rank", F.col("place") - F.col("first") + 1)
+    ranked = ranked.select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
     return ranked if most is None else ranked.where(F.col("rank") <= most)

@@ -87,9 +87,10 @@ def _grow(nodes: DataFrame) -> list[DataFrame]:
     """
     buckets = []
     while not buckets or not nodes.isEmpty():
-        block = F.floor(F.col("low") / BLOCK ** (len(buckets) + 1))
+        # Dealt anew by block, as rows may still lie together by tree, however large it is.
+        dealt = nodes.withColumn("block", F.floor(F.col("low") / BLOCK ** (len(buckets) + 1))).repartition("tree", "size", "block")
         entry = F.struct("low", "high", "digest", "row")
-        blocks = nodes.groupBy("tree", "size", block.alias("block")).agg(F.array_sort(F.collect_list(entry)).alias("nodes"))
+        blocks = dealt.groupBy("tree", "size", "block").agg(F.array_sort(F.collect_list(entry)).alias("nodes"))
         level = F.transform("nodes", lambda x: F.struct(*(x[c].alias(c) for c in ("low", "high", "digest"))))
         blocks = blocks.withColumn("level0", level)
         for k in range(LEVELS):

@@ -15,6 +15,7 @@ from clubops.llm import (
     merkle,
     nearest_quality,
     ngram_jaccard,
+    passages,
     quality_rules,
     sentencepiece_bpe,
     toxicity,
@@ -137,3 +138,10 @@ def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
 def corpus_phrases(spark: SparkSession, folder: str) -> DataFrame:
     """The 2,000 strongest phrases of each language."""
     return collocations.collocations(_table(spark, folder, "documents"))
+
+
+def deduplicated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's words outside the passages of 50 words or more that an earlier one has."""
+    kept = passages.without_repeats(_table(spark, folder, "documents"))
+    digest = F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256")
+    return kept.select("doc_id", "n_words", "n_removed", digest)
