@@ -29,17 +29,30 @@ def _institute(payload: str):
 
 
 def replay_member_requests(
-    members: DataFrame, payments: DataFrame, plans: DataFrame, checkins: DataFrame, requests: DataFrame
+    members: DataFrame,
+    payments: DataFrame,
+    plans: DataFrame,
+    checkins: DataFrame,
+    requests: DataFrame,
+    bases: dict[str, int] | None = None,
 ) -> JobResult:
-    """Outcome per member-side request (`seq`, `channel`, `member_id`, `reason`) and the new tables."""
+    """Outcome per member-side request (`seq`, `channel`, `member_id`, `reason`) and the new tables.
+
+    New keys are the tables' largest plus `seq`; `bases` gives other numbers to add `seq` to.
+    """
     asked = requests.where(F.col("channel").isin(*MEMBER_CHANNELS))
     plan_names = plans.select(fold("plan").alias("_plan_key"), "plan_id", "duration_days", F.col("price").alias("_price"))
-    bases = key_base(members, "member_id").withColumnRenamed("_key_base", "_member_base").crossJoin(
-        key_base(payments, "payment_id").withColumnRenamed("_key_base", "_payment_base")
-    )
+    if bases is None:
+        base = key_base(members, "member_id").withColumnRenamed("_key_base", "_member_base").crossJoin(
+            key_base(payments, "payment_id").withColumnRenamed("_key_base", "_payment_base")
+        )
+        asked = asked.crossJoin(base)
+    else:
+        given = {"_member_base": bases["members"], "_payment_base": bases["payments"]}
+        asked = asked.withColumns({name: F.lit(base).cast("bigint") for name, base in given.items()})
     m, p = "member", "payment"
     plan_text = F.when(F.col("channel") == "registrar-socio", F.col(f"{m}.plan")).otherwise(F.col(f"{p}.plan"))
-    staged = asked.withColumn("_plan_key", fold(plan_text)).join(plan_names, "_plan_key", "left").crossJoin(bases)
+    staged = asked.withColumn("_plan_key", fold(plan_text)).join(plan_names, "_plan_key", "left")
 
     # Static checks, the same as each channel's own job.
     enrol, update, delete, pay = (F.col("channel") == c for c in MEMBER_CHANNELS)

@@ -144,6 +144,9 @@ SCHEMAS: dict[str, StructType] = {
 
 TABLE_NAMES = tuple(SCHEMAS)
 
+# The next day's requests, which may mean a row that an earlier submission (`made_by`) makes.
+SCHEMAS["followups"] = StructType([*SCHEMAS["requests"].fields, StructField("made_by", LongType(), True)])
+
 # The nine tables that a job's snapshot holds (requests and cart events are inputs only).
 STORED_TABLES = (
     "staff",

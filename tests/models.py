@@ -213,3 +213,91 @@ def replay_members(requests, members, payments, plans):
                 payments[payment_base + seq] = mid
                 out[seq] = None
     return out, members, payments
+
+
+def replay_shop(requests, tables):
+    """Products, sales and sessions one request at a time.
+
+    requests: dicts; tables: lists of dicts by table name. Returns the reasons, and products, tickets,
+    ticket lines and new audit rows (seq, action, description) as they stand at the end.
+    """
+    products = {p["product_id"]: dict(p) for p in tables["products"]}
+    tickets = {t["sale_id"]: t for t in tables["tickets"]}
+    lines = {}
+    for line in tables["ticket_lines"]:
+        lines.setdefault(line["sale_id"], []).append(line)
+    users = {u["user_id"]: u["name"] for u in tables["staff"]}
+    next_product, next_sale = max(products, default=0), max(tickets, default=0)
+    reasons, audit = {}, []
+
+    def changed(r, product, new):
+        delta = new - product["stock"]
+        text = f'Stock de "{product["name"]}" cambió de {product["stock"]} a {new} ({"+" if delta > 0 else ""}{delta})'
+        audit.append((r["seq"], "Aumentar stock" if delta > 0 else "Reducir stock", text))
+        product.update(stock=new, updated_by=r["user_id"])
+
+    def judge(r):
+        channel, seq, made = r["channel"], r["seq"], r.get("made_by")
+        new = r["product"] or {}
+        if channel == "login-success" or channel == "logout":
+            if r["user_id"] not in users:
+                return "user_not_found"
+            login = channel == "login-success"
+            text = f"Usuario {users[r['user_id']]} inició sesión" if login else "Usuario cerró sesión"
+            audit.append((seq, "Inicio de sesión" if login else "Cierre de sesión", text))
+            return None
+        if channel == "procesar-venta":
+            items = [
+                (next_product + made if i["product_id"] is None and made is not None else i["product_id"], i["quantity"], i["unit_price"])
+                for i in r["cart"] or []
+            ]
+            out, left = checkout([(seq, items)], {k: p["stock"] for k, p in products.items()})
+            if out[seq][0]:
+                return out[seq][0]
+            for key, stock in left.items():
+                products[key]["stock"] = stock
+            tickets[next_sale + seq] = {"sale_id": next_sale + seq, "total": out[seq][4]}
+            lines[next_sale + seq] = [{"product_id": p, "quantity": q, "unit_price": u} for p, q, u in items]
+            return None
+        if channel == "cancelar-venta":
+            sale = r["sale_id"] if r["sale_id"] is not None or made is None else next_sale + made
+            if sale not in tickets:
+                return "sale_not_found"
+            del tickets[sale]
+            for line in lines.pop(sale, []):
+                if line["product_id"] in products:
+                    products[line["product_id"]]["stock"] += line["quantity"]
+            audit.append((seq, "Cancelar venta", f"Venta #{sale} cancelada y stock restaurado"))
+            return None
+        if channel in ("add-producto", "actualizar-producto"):
+            name, price, stock = trim(new.get("name")), new.get("price"), new.get("stock")
+            if not name or price is None or price <= 0 or stock is None or stock < 0:
+                return "invalid_product"
+        if channel == "update-stock" and (new.get("new_stock") is None or new["new_stock"] < 0):
+            return "invalid_stock"
+        if channel == "ajustar-stock" and new.get("step") not in (1, -1):
+            return "invalid_step"
+        key = r["product_id"] if r["product_id"] is not None or made is None else next_product + made
+        if channel == "add-producto":
+            key = next_product + seq
+        elif key not in products:
+            return "product_not_found"
+        if channel in ("add-producto", "actualizar-producto"):
+            if any(k != key and fold(trim(p["name"])) == fold(name) for k, p in products.items()):
+                return "duplicate_name"
+            products[key] = {"product_id": key, "name": name, "price": price, "stock": stock, "updated_by": r["user_id"]}
+        elif channel == "update-stock":
+            changed(r, products[key], new["new_stock"])
+        elif channel == "ajustar-stock":
+            if new["step"] < 0 and products[key]["stock"] <= 0:
+                return "below_zero"
+            changed(r, products[key], products[key]["stock"] + new["step"])
+        elif any(line["product_id"] == key for sale in lines.values() for line in sale):
+            return "has_sales"
+        else:
+            del products[key]
+        return None
+
+    for r in sorted(requests, key=lambda r: r["seq"]):
+        reasons[r["seq"]] = judge(r)
+    return reasons, products, tickets, lines, audit
