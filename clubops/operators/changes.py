@@ -19,4 +19,5 @@ class Change:
     removed: DataFrame
 
     def apply(self, table: DataFrame) -> DataFrame:
-        return table.join(self.removed, self.removed.columns, "left_anti").unionByName(self.added)
+        kept = table.join(self.removed, self.removed.columns, "left_anti")
+        return kept.select(table.columns).unionByName(self.added)

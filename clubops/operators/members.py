@@ -527,6 +527,29 @@ def delete_members(
 
 _FOLD = "translate(lower({x}), 'áéíóúüñ', 'aeiouun')"
 
+def member_retention(members: DataFrame, payments: DataFrame, last: str | dt.date) -> DataFrame:
+    """How many of each month's new members hold a membership in every month up to that of `last`.
+
+    A member holds one in a month that a payment's span touches, of any plan and amount, also after a
+    lapse. Every cohort has a row for each month, down to months with nobody left. A member's months are
+    made distinct before they move, so an account with very many payments stays small.
+    """
+    month = lambda day: F.trunc(day, "month").cast("date")
+    final = month(F.lit(as_date(last)))
+    joined = members.select("member_id", month("joined_on").alias("cohort_month")).where(F.col("cohort_month") <= final)
+    sizes = joined.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("members"))
+    first, end = month("start_date"), F.least(month("end_date"), final)
+    spans = payments.where((F.col("start_date") <= F.col("end_date")) & (first <= end))
+    held = spans.select("member_id", F.explode(F.sequence(first, end, F.expr("INTERVAL 1 MONTH"))).alias("month")).distinct()
+    retained = held.join(joined, "member_id").groupBy("cohort_month", "month").agg(F.count(F.lit(1)).alias("_retained"))
+    months = F.sequence(F.col("cohort_month"), final, F.expr("INTERVAL 1 MONTH"))
+    every = sizes.select("cohort_month", "members", F.posexplode(months).alias("month_no", "month"))
+    number = F.coalesce(F.col("_retained"), F.lit(0)).cast("bigint")
+    return every.join(retained, ["cohort_month", "month"], "left").select(
+        "cohort_month", "month_no", "members", number.alias("retained"), (number / F.col("members")).alias("retention")
+    )
+
+
 LATEST_EXPIRY_SQL = """
 SELECT member_id, max(end_date) AS expires_on FROM payments GROUP BY member_id
 """
@@ -719,3 +742,15 @@ FROM members m JOIN e USING (member_id) LEFT JOIN l USING (member_id)
 WHERE e.expires_on - DATE '2024-01-30' > 1
   AND (l.last_visit IS NULL OR l.last_visit < TIMESTAMP '2024-01-17 00:00:00')
 """
+
+MEMBER_RETENTION_SQL = """
+WITH m AS (SELECT member_id, date_trunc('month', joined_on) AS cohort FROM members WHERE joined_on < DATE '2024-02-01'),
+c AS (SELECT cohort, count(*) AS members FROM m GROUP BY 1),
+g AS (SELECT cohort, members, unnest(generate_series(CAST(cohort AS TIMESTAMP), TIMESTAMP '2024-01-01', INTERVAL 1 MONTH)) AS mon FROM c),
+r AS (SELECT m.cohort, g.mon, count(DISTINCT m.member_id) AS n FROM g JOIN m USING (cohort)
+      JOIN payments p ON p.member_id = m.member_id AND p.start_date < g.mon + INTERVAL 1 MONTH AND p.end_date >= g.mon
+                     AND p.start_date <= p.end_date GROUP BY ALL)
+SELECT CAST(g.cohort AS DATE) AS cohort_month, CAST(date_diff('month', g.cohort, g.mon) AS INTEGER) AS month_no, members,
+       coalesce(n, 0) AS retained, coalesce(n, 0) / members AS retention
+FROM g LEFT JOIN r ON r.cohort = g.cohort AND r.mon = g.mon
+"""

@@ -256,6 +256,35 @@ def daily_revenue(tickets: DataFrame, payments: DataFrame) -> DataFrame:
     )
 
 
+def bought_together(ticket_lines: DataFrame, products: DataFrame, k: int = 5) -> DataFrame:
+    """For every product, the `k` others that are most often on the same ticket, ties by id.
+
+    A ticket counts once for a pair, whatever its quantities and repeated lines. `share` is the part of
+    the product's own tickets. Lines of products that no longer exist count for nothing. Each pair is
+    counted once and read from both sides, and only the best `k` per task are moved to rank them.
+    """
+    known = products.select("product_id")
+    lines = ticket_lines.select("sale_id", "product_id").join(known, "product_id", "left_semi").distinct()
+    other = lines.select("sale_id", F.col("product_id").alias("companion_id"))
+    pairs = lines.join(other, "sale_id").where("product_id < companion_id")
+    pairs = pairs.groupBy("product_id", "companion_id").agg(F.count(F.lit(1)).alias("tickets_together"))
+    both = pairs.unionByName(
+        pairs.select(F.col("companion_id").alias("product_id"), F.col("product_id").alias("companion_id"), "tickets_together")
+    )
+    order = Window.partitionBy("product_id").orderBy(F.desc("tickets_together"), "companion_id")
+    best = both.withColumn("row_rank", F.row_number().over(order)).where(F.col("row_rank") <= k)
+    alone = lines.groupBy("product_id").agg(F.count(F.lit(1)).alias("_tickets"))
+    names = products.select(F.col("product_id").alias("companion_id"), F.col("name").alias("companion"))
+    return best.join(alone, "product_id").join(names, "companion_id").select(
+        "product_id",
+        F.col("row_rank").cast("int").alias("row_rank"),
+        "companion_id",
+        "companion",
+        "tickets_together",
+        (F.col("tickets_together") / F.col("_tickets")).alias("share"),
+    )
+
+
 def cancel_sales(
     tickets: DataFrame,
     ticket_lines: DataFrame,
@@ -438,3 +467,13 @@ SELECT day, CAST(coalesce(c.s, 0) AS DECIMAL(18,2)) AS counter_revenue, CAST(coa
        CAST(coalesce(c.s, 0) + coalesce(m.s, 0) AS DECIMAL(18,2)) AS total_revenue
 FROM c FULL OUTER JOIN m USING (day)
 """
+
+BOUGHT_TOGETHER_SQL = """
+WITH l AS (SELECT DISTINCT sale_id, product_id FROM ticket_lines WHERE product_id IN (SELECT product_id FROM products)),
+p AS (SELECT a.product_id, b.product_id AS companion_id, count(*) AS n FROM l a JOIN l b USING (sale_id)
+      WHERE a.product_id != b.product_id GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY n DESC, companion_id) AS row_rank FROM p)
+SELECT r.product_id, CAST(row_rank AS INTEGER) AS row_rank, companion_id, c.name AS companion, n AS tickets_together,
+       n / (SELECT count(*) FROM l WHERE l.product_id = r.product_id) AS share
+FROM r JOIN products c ON c.product_id = companion_id WHERE row_rank <= 5
+"""

@@ -14,9 +14,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clubops.operators import activity, carts, inventory, keys, members, payments, sales
+from clubops.operators import activity, carts, inventory, keys, members, payments, sales, shifts
 from clubops.operators.jobs import JobResult
-from clubops.plans import close, member_replay, validation
+from clubops.plans import close, member_replay, request_replay, validation
 from clubops.plans.commit import commit
 from clubops.session import fresh_dir
 from clubops.sources import load_tables, table_row_counts
@@ -397,3 +397,43 @@ def daily_close(spark: SparkSession, path: str, target: str | None = None) -> Da
 
 def write_tables(spark: SparkSession, path: str, target: str | None = None) -> DataFrame:
     return close.write_snapshot(_tables(spark, path, *STORED_TABLES), target)
+
+
+def apply_requests(spark: SparkSession, path: str, target: str | None = None) -> DataFrame:
+    """Every request of the log with its reason, after all channels were applied in order."""
+    t = _tables(spark, path, *STORED_TABLES, "requests")
+    replay = request_replay.replay_requests(t, t["requests"])
+    tables = {name: change.apply(t[name]) for name, change in replay.changes.items()}
+    return _committed(JobResult(replay.outcome, tables), path, target)
+
+
+def month_close(spark: SparkSession, path: str, target: str | None = None) -> DataFrame:
+    """The report of January 2024 after all requests and follow-ups."""
+    t = _tables(spark, path, *STORED_TABLES, "requests", "followups")
+    waiting = t["requests"].unionByName(t["followups"], allowMissingColumns=True)
+    return close.month_close(t, waiting, HISTORY_LAST, target or fresh_dir(spark, "month-close"))
+
+
+# ---- figures over the whole history ----
+
+
+def shift_takings(spark: SparkSession, path: str) -> DataFrame:
+    t = _tables(spark, path, "activity_log", "tickets", "payments")
+    return shifts.shift_takings(t["activity_log"], t["tickets"], t["payments"])
+
+
+def bought_together(spark: SparkSession, path: str) -> DataFrame:
+    t = _tables(spark, path, "ticket_lines", "products")
+    return sales.bought_together(t["ticket_lines"], t["products"])
+
+
+def member_retention(spark: SparkSession, path: str) -> DataFrame:
+    t = _tables(spark, path, "members", "payments")
+    return members.member_retention(t["members"], t["payments"], HISTORY_LAST)
+
+
+def stock_trail(spark: SparkSession, path: str, target: str | None = None) -> DataFrame:
+    """The trail of logged stock changes; rows that cannot be read are written to `target`."""
+    log = _tables(spark, path, "activity_log")["activity_log"]
+    shifts.unreadable_stock_rows(log).write.parquet(target or fresh_dir(spark, "unreadable-stock-rows"))
+    return shifts.stock_trail(log)

@@ -19,6 +19,8 @@ what is there and stops.
   batch cart rules whenever a cart changes.
 * `stream_checkout`: decides each batch's carts with the batch checkout against the stock left
   by earlier batches, which is carried from batch to batch as a table.
+* `stream_requests`: applies each batch of the request log, all channels together, to the tables as
+  the batches before left them, and writes only what changes.
 """
 
 from __future__ import annotations
@@ -44,8 +46,10 @@ from pyspark.sql.types import (
 
 from clubops.functions.dates import as_date, midnight
 from clubops.operators import activity, carts, members
-from clubops.session import fresh_dir
-from clubops.sources import read_table
+from clubops.plans.request_replay import id_bases, replay_requests
+from clubops.session import cut_lineage, fresh_dir
+from clubops.sources import STORED_TABLES, load_tables, read_table
+from clubops.sources.change_log import published, read_current, read_outcome, write_changes
 from clubops.sources.schemas import MONEY, SCHEMAS, TOTAL
 from clubops.sources.sinks import MONTH_COLUMN, path_exists, with_month
 
@@ -482,3 +486,36 @@ def stream_checkout_query(spark: SparkSession, path: str) -> DataFrame:
         True,
     ).awaitTermination()
     return read_checkout_outcome(spark, f"{root}/out")
+
+
+# ---- the whole request log ----------------------------------------------------------------------
+
+
+def stream_requests(
+    requests: DataFrame, tables: dict[str, DataFrame], target: str, checkpoint: str, available_now: bool = False
+) -> StreamingQuery:
+    """Apply the request log as it arrives and keep all tables current under `target`.
+
+    `tables` are the nine tables from before the log's first request and stay as they are. Files must
+    arrive in the order of `seq`; how the log is cut into batches then makes no difference. Read the
+    tables with `change_log.read_current` and the requests' reasons with `change_log.read_outcome`. A
+    batch that was published before a stop is not applied again.
+    """
+    spark = requests.sparkSession
+    bases = id_bases(tables)
+
+    def decide(batch: DataFrame, batch_id: int) -> None:
+        if batch_id <= published(spark, target):
+            return
+        replay = replay_requests(read_current(tables, target, batch_id - 1), cut_lineage(batch, "request-batch"), bases)
+        write_changes(replay.changes, replay.outcome, target, batch_id)
+
+    writer = requests.writeStream.option("checkpointLocation", checkpoint).foreachBatch(decide)
+    return _trigger(writer, available_now).start()
+
+
+def stream_requests_query(spark: SparkSession, path: str) -> DataFrame:
+    root = fresh_dir(spark, "stream-requests")
+    tables = load_tables(spark, path, STORED_TABLES)
+    stream_requests(table_stream(spark, path, "requests"), tables, f"{root}/out", f"{root}/checkpoint", True).awaitTermination()
+    return read_outcome(spark, f"{root}/out")

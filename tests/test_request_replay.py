@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import tempfile
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
+from clubops.plans.close import MONTH_REPORT_SQL, month_close, month_report
 from clubops.plans.member_replay import MEMBER_CHANNELS
-from clubops.plans.request_replay import id_bases, replay_requests
+from clubops.plans.request_replay import replay_requests
 from clubops.sources import STORED_TABLES, load_tables
+from clubops.sources.change_log import read_current, read_outcome
+from clubops.streaming import jobs
 from tests import models
+from tests.helpers import assert_same, spark_rows
 
 
 def plain(df) -> list[dict]:
@@ -66,11 +72,36 @@ def test_same_as_a_loop_over_the_log(spark, data_root, folder):
     assert_state(after, t, whole_log(t), {r.seq: r.reason for r in result.outcome.collect()})
 
 
-def test_a_log_in_two_parts_ends_the_same(spark, sf0001):
+def test_a_stream_in_parts_with_a_restart_ends_the_same(spark, sf0001):
     t = load_tables(spark, sf0001, (*STORED_TABLES, "requests", "followups"))
-    bases, now, reasons = id_bases(t), {n: t[n] for n in STORED_TABLES}, {}
-    for part in (t["requests"], t["followups"]):
-        result = replay_requests(now, part, bases)
-        now = {n: result.changes[n].apply(now[n]) if n in result.changes else now[n] for n in STORED_TABLES}
-        reasons |= {r.seq: r.reason for r in result.outcome.collect()}
-    assert_state(now, t, whole_log(t), reasons)
+    log, root = whole_log(t), tempfile.mkdtemp(prefix="stream-requests-")
+    last = log.agg(F.max("seq")).first()[0]
+
+    def drain(low, high):
+        log.where((F.col("seq") > low) & (F.col("seq") <= high)).coalesce(1).write.mode("append").parquet(f"{root}/src/followups.parquet")
+        stream = jobs.table_stream(spark, f"{root}/src", "followups", max_files=1)
+        query = jobs.stream_requests(stream, {n: t[n] for n in STORED_TABLES}, f"{root}/out", f"{root}/checkpoint", True)
+        query.awaitTermination()
+        assert query.exception() is None
+
+    for low, high in ((0, last // 3), (last // 3, last // 2), (last // 2, last)):
+        drain(low, high)
+    now = read_current({n: t[n] for n in STORED_TABLES}, f"{root}/out")
+    assert_state(now, t, log, {r.seq: r.reason for r in read_outcome(spark, f"{root}/out").collect()})
+
+
+def test_month_report_equals_its_sql(spark, sf001):
+    t = load_tables(spark, sf001, STORED_TABLES)
+    assert_same(month_report(t, dt.date(2024, 1, 31)), sf001, MONTH_REPORT_SQL)
+
+
+def test_month_close_reports_from_its_snapshot_and_runs_again(spark, sf0001):
+    t = load_tables(spark, sf0001, (*STORED_TABLES, "requests", "followups"))
+    target = f"{tempfile.mkdtemp(prefix='month-close-')}/snapshot"
+    first = month_close(t, whole_log(t), dt.date(2024, 1, 31), target).collect()
+    assert month_close(t, whole_log(t), dt.date(2024, 1, 31), target).collect() == first
+    changes = replay_requests(t, whole_log(t)).changes
+    after = {n: changes[n].apply(t[n]) if n in changes else t[n] for n in STORED_TABLES}
+    stored = load_tables(spark, target, STORED_TABLES)
+    assert all(spark_rows(stored[n]) == spark_rows(after[n]) for n in STORED_TABLES)
+    assert first == month_report(after, dt.date(2024, 1, 31)).collect()
