@@ -2,38 +2,20 @@
 
 Checkout decides carts one at a time in `seq` order: a cart is accepted only if, for every
 product, its summed quantity fits in the stock left by earlier *accepted* carts, and a rejected
-cart consumes nothing. A single running sum cannot express that, because a rejection releases
-the cart's claim on every product it names. The decision is therefore made in rounds over the
-undecided carts. Per product, in `seq` order:
-
-* `low`: units taken by earlier accepted carts;
-* `high`: units taken by earlier accepted or still undecided carts.
-
-A cart with a line where `low + quantity > stock` is rejected; a cart whose every line has
-`high + quantity <= stock` is accepted. The earliest undecided cart has `low == high`, so every
-round decides at least one cart; in practice a handful of rounds decide everything. Each round is
-checkpointed, and the per-product running sums are split into `seq` buckets so a best-selling
-product does not serialise into one task.
+cart consumes nothing. Carts that compete for a product form groups, which `contention` decides.
 """
 
 from __future__ import annotations
 
-import logging
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clubops.functions.scan import running
+from clubops.operators.contention import SELL, cart_lists, contested_items, decide, node, plentiful
 from clubops.operators.jobs import JobResult, channel, first_failure
 from clubops.operators.keys import with_new_key
-from clubops.session import cut_lineage, fresh_dir
+from clubops.session import cut_lineage
 from clubops.sources.schemas import TOTAL
 
-log = logging.getLogger(__name__)
-
-ACCEPTED, REJECTED, UNDECIDED = "A", "R", "U"
-_ROUND_COLUMNS = ["seq", "product_id", "q", "stock", "status", "_base", "retired"]
 # Click lists are folded in pieces of at most this many consecutive seq values.
 DEFAULT_CHUNK_WIDTH = 1 << 20
 CHUNK_KEY = "spark.clubops.carts.chunkWidth"
@@ -49,6 +31,7 @@ def _line(q: Column, created: Column) -> Column:
 def _click(stock: Column):
     def step(acc: Column, e: Column) -> Column:
         q, created, op, qty = acc["q"], acc["created"], e["op"], e["qty"]
+        changed = q.cast("bigint") + qty
         gone = _line(F.lit(0), F.lit(None))
         add = (
             F.when(q == 0, _line(F.lit(1), e["seq"]))
@@ -57,9 +40,9 @@ def _click(stock: Column):
         )
         change = (
             F.when((q == 0) | qty.isNull(), acc)
-            .when(q + qty <= 0, gone)
-            .when(q + qty > stock, acc)
-            .otherwise(_line(q + qty, created))
+            .when(changed <= 0, gone)
+            .when(changed > stock, acc)
+            .otherwise(_line(changed, created))
         )
         set_to = (
             F.when(q == 0, acc)
@@ -185,7 +168,7 @@ def _judged_items(items: DataFrame, products: DataFrame) -> DataFrame:
     per_product = Window.partitionBy("seq", "product_id")
     return (
         items.join(stock, "product_id", "left")
-        .withColumn("_summed", F.sum("quantity").over(per_product).cast("int"))
+        .withColumn("_summed", F.sum("quantity").over(per_product))
         .withColumn(
             "_static",
             first_failure(
@@ -209,8 +192,8 @@ def _first_failures(judged: DataFrame, available: Column) -> DataFrame:
             F.struct(
                 F.col("_reason").alias("reason"),
                 F.col("product_id").alias("product_id"),
-                F.when(short, F.col("_available")).cast("int").alias("available"),
-                F.when(short, F.col("_summed")).cast("int").alias("requested"),
+                F.when(short, F.col("_available")).alias("available"),
+                F.when(short, F.col("_summed")).alias("requested"),
             ),
             "pos",
         ).alias("_fail")
@@ -218,13 +201,14 @@ def _first_failures(judged: DataFrame, available: Column) -> DataFrame:
 
 
 def _with_failures(carts: DataFrame, failures: DataFrame) -> DataFrame:
+    """Each cart with its failure; a requested quantity beyond the range of `int` shows as NULL."""
     empty = F.col("_size") == 0
     return carts.join(failures, "seq", "left").select(
         "seq",
         F.when(empty, F.lit("empty_cart")).otherwise(F.col("_fail.reason")).alias("reason"),
         F.when(empty, F.lit(None)).otherwise(F.col("_fail.product_id")).cast("bigint").alias("product_id"),
         F.when(empty, F.lit(None)).otherwise(F.col("_fail.available")).cast("int").alias("available"),
-        F.when(empty, F.lit(None)).otherwise(F.col("_fail.requested")).cast("int").alias("requested"),
+        F.when(empty, F.lit(None)).otherwise(F.col("_fail.requested")).try_cast("int").alias("requested"),
     )
 
 
@@ -238,121 +222,25 @@ def validate_carts(requests: DataFrame, products: DataFrame) -> DataFrame:
 # ---- checkout ----------------------------------------------------------------------------------
 
 
-def _verdict(low_before: Column, high_before: Column) -> list[Column]:
-    return [
-        F.max(low_before + F.col("q") > F.col("stock")).alias("_reject"),
-        F.min(high_before + F.col("q") <= F.col("stock")).alias("_accept"),
-    ]
-
-
-def _as_verdict() -> Column:
-    return (
-        F.when(F.col("_reject"), F.lit(REJECTED))
-        .when(F.col("_accept"), F.lit(ACCEPTED))
-        .otherwise(F.lit(UNDECIDED))
-        .alias("verdict")
-    )
-
-
-def _round(work: DataFrame) -> DataFrame:
-    """One decision round: bucketed running sums, then joins by cart and product."""
-    live = work.withColumn("q_acc", F.when(F.col("status") == ACCEPTED, F.col("q")).otherwise(F.lit(0)))
-    sums = running(live, "product_id", "seq", sums={"_low": "q_acc", "_high": "q"})
-    low_before = F.col("_base") + F.col("_low") - F.col("q_acc")
-    high_before = F.col("_base") + F.col("_high") - F.col("q")
-    verdicts = (
-        sums.where(F.col("status") == UNDECIDED).groupBy("seq").agg(*_verdict(low_before, high_before)).select(
-            "seq", _as_verdict()
-        )
-    )
-    updated = (
-        work.join(verdicts, "seq", "left")
-        .withColumn("status", F.coalesce(F.col("verdict"), F.col("status")))
-        .drop("verdict")
-        .where(F.col("status") != REJECTED)
-    )
-    zone = updated.where(F.col("status") == UNDECIDED).groupBy("product_id").agg(F.min("seq").alias("_zone"))
-    placed = updated.join(zone, "product_id", "left").withColumn(
-        "retired", F.col("_zone").isNull() | (F.col("seq") < F.col("_zone"))
-    )
-    folded = placed.where(F.col("retired")).groupBy("product_id").agg(F.sum("q").alias("_add"))
-    staying = (
-        placed.where(~F.col("retired"))
-        .join(folded, "product_id", "left")
-        .withColumn("_base", F.col("_base") + F.coalesce(F.col("_add"), F.lit(0)))
-    )
-    return staying.select(*_ROUND_COLUMNS).unionByName(placed.where(F.col("retired")).select(*_ROUND_COLUMNS))
-
-
-def _decide_in_rounds(demand: DataFrame, max_rounds: int | None) -> DataFrame:
-    """Accepted carts (`seq`) among those whose every line fits the catalogue stock on its own.
-
-    `demand` has one row per (cart, product): `seq`, `product_id`, summed `q` and `stock`. Each
-    round works only on the contention zone: a product's lines before its first undecided cart
-    are all decided, so they retire and their accepted units fold into the product's `_base`;
-    products with nothing undecided retire entirely. A round is one job that writes the next
-    working set and the retired lines as the two halves of one table (partitioned by `retired`),
-    so the work per round shrinks with the zone and lineage never grows.
-    """
-    spark = demand.sparkSession
-    work = cut_lineage(
-        demand.withColumn("status", F.lit(UNDECIDED)).withColumn("_base", F.lit(0).cast("bigint")), "checkout-work"
-    )
-    size = work.count()
-    retired = []
-    rounds = 0
-    while size > 0:
-        rounds += 1
-        if max_rounds is not None and rounds > max_rounds:
-            raise RuntimeError(f"checkout not decided after {max_rounds} rounds")
-        round_table = _round(work)
-        path = fresh_dir(spark, "checkout-round")
-        round_table.write.partitionBy("retired").parquet(path)
-        written = spark.read.schema(round_table.schema).parquet(path)
-        retired.append(written.where(F.col("retired") & (F.col("status") == ACCEPTED)).select("seq"))
-        work = written.where(~F.col("retired")).drop("retired")
-        size, undecided = work.agg(F.count(F.lit(1)), F.count_if(F.col("status") == UNDECIDED)).first()
-        if undecided == 0:
-            # What is left is accepted lines in zones that no undecided cart follows any more.
-            retired.append(work.where(F.col("status") == ACCEPTED).select("seq"))
-            break
-    log.info("checkout decided in %d rounds", rounds)
-    if not retired:
-        return spark.createDataFrame([], "seq bigint")
-    return reduce(DataFrame.unionByName, retired).distinct()
-
-
-def decide_carts(carts: DataFrame, items: DataFrame, products: DataFrame, max_rounds: int | None = None) -> DataFrame:
+def decide_carts(carts: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
     """Decide carts in `seq` order against shared stock; one row per cart with reason and failure.
 
     `carts` has `seq` and `_size` (item count); `items` has `seq`, `pos`, `product_id`,
     `quantity`. Returns `seq, reason, product_id, available, requested`.
     """
-    judged = cut_lineage(_judged_items(items, products), "checkout-items")
-    statically_bad = (
-        judged.where(F.col("_static").isNotNull() | (F.col("_summed") > F.col("_stock"))).select("seq").distinct()
-    )
-    demand = (
-        judged.join(statically_bad, "seq", "left_anti")
-        .groupBy("seq", "product_id")
-        .agg(F.first("_summed").alias("q"), F.first("_stock").alias("stock"))
-    )
-    candidates = carts.where(F.col("_size") > 0).join(statically_bad, "seq", "left_anti").select("seq")
-    accepted = _decide_in_rounds(demand.join(candidates, "seq", "left_semi"), max_rounds)
-    # Stock left for each (cart, product) after the carts accepted before it.
-    probes = judged.where(F.col("_stock").isNotNull()).select("seq", "product_id").distinct()
-    taken = (
-        probes.join(demand.join(accepted, "seq").select("seq", "product_id", "q"), ["seq", "product_id"], "left")
-        .withColumn("q", F.coalesce(F.col("q"), F.lit(0)))
-    )
-    left_before = running(taken, "product_id", "seq", sums={"_taken": "q"}).select(
-        "seq", "product_id", (F.col("_taken") - F.col("q")).alias("_used_before")
-    )
-    final_items = judged.join(left_before, ["seq", "product_id"], "left").join(
-        accepted.withColumn("_ok", F.lit(True)), "seq", "left"
+    plenty = cut_lineage(plentiful(products, items), "plentiful-products")
+    contested = cut_lineage(contested_items(items, plenty), "contested-items")
+    links = contested.where("plenty IS NULL AND product_id IS NOT NULL")
+    links = links.join(products, "product_id", "left_semi").select(node("request ", "seq").alias("a"), node("product ", "product_id").alias("b"))
+    stocked = products.join(contested.select("product_id").distinct(), "product_id", "left_semi").join(plenty, "product_id", "left_anti")
+    rows = stocked.select(node("product ", "product_id").alias("node"), F.lit("product").alias("kind"), F.lit(-1).alias("seq"), "product_id", "stock")
+    rows = rows.unionByName(
+        cart_lists(contested).select(node("request ", "seq").alias("node"), F.lit(SELL).alias("kind"), "seq", "items"), allowMissingColumns=True
+    )
+    decided = decide(rows, links).where("seq IS NOT NULL")
+    failures = decided.where("reason IS NOT NULL").select(
+        "seq", F.struct("reason", "product_id", "available", "requested").alias("_fail")
     )
-    available = F.col("_stock") - F.coalesce(F.col("_used_before"), F.lit(0))
-    failures = _first_failures(final_items.where(F.col("_ok").isNull()), available)
     return _with_failures(carts, failures)
 
 
@@ -367,7 +255,6 @@ def checkout(
     ticket_lines: DataFrame,
     products: DataFrame,
     requests: DataFrame,
-    max_rounds: int | None = None,
 ) -> JobResult:
     """Apply `procesar-venta` carts in `seq` order: record the sales stock covers, reject the rest.
 
@@ -375,7 +262,7 @@ def checkout(
     items as lines at the cart's prices, and lowers stock. No audit row is written.
     """
     carts, items = cart_items(requests)
-    decided = decide_carts(carts, items, products, max_rounds)
+    decided = decide_carts(carts, items, products)
     totals = _cart_total(items)
     outcome = cut_lineage(
         decided.join(totals, "seq", "left").select(
@@ -418,7 +305,6 @@ def point_of_sale(
     products: DataFrame,
     tickets: DataFrame,
     ticket_lines: DataFrame,
-    max_rounds: int | None = None,
 ) -> JobResult:
     """Build carts from clicks, then check them out in the order of each cart's first click.
 
@@ -427,7 +313,7 @@ def point_of_sale(
     """
     lines = build_carts(cart_events, products)
     order = cart_events.groupBy("cart_id").agg(
-        F.min("seq").alias("seq"), F.max("clicked_at").alias("requested_at")
+        F.min("seq").alias("seq"), F.max_by("clicked_at", "seq").alias("requested_at")
     )
     sizes = lines.groupBy("cart_id").agg(F.count(F.lit(1)).alias("_size"))
     carts = order.join(sizes, "cart_id", "left").select(
@@ -440,7 +326,7 @@ def point_of_sale(
     items = lines.join(carts.select("cart_id", "seq"), "cart_id").select(
         "seq", F.col("row_rank").alias("pos"), "product_id", "quantity", "unit_price"
     )
-    decided = decide_carts(carts.drop("cart_id"), items, products, max_rounds)
+    decided = decide_carts(carts.drop("cart_id"), items, products)
     totals = _cart_total(items)
     outcome = cut_lineage(
         decided.join(totals, "seq", "left")
@@ -503,6 +389,6 @@ SELECT c.seq,
   CASE WHEN coalesce(len(c.cart), 0) = 0 THEN 'empty_cart' ELSE ff.reason END AS reason,
   CASE WHEN coalesce(len(c.cart), 0) = 0 THEN NULL ELSE ff.product_id END AS product_id,
   CAST(CASE WHEN ff.reason = 'insufficient_stock' THEN ff.stock END AS INTEGER) AS available,
-  CAST(CASE WHEN ff.reason = 'insufficient_stock' THEN ff.summed END AS INTEGER) AS requested
+  TRY_CAST(CASE WHEN ff.reason = 'insufficient_stock' THEN ff.summed END AS INTEGER) AS requested
 FROM c LEFT JOIN ff USING (seq)
 """

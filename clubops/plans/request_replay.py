@@ -12,39 +12,40 @@ The result is what changes in each table, so its size follows the requests and n
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clubops.functions.components import connected_components
 from clubops.functions.text import fold, trim_blanks
 from clubops.operators import activity, inventory, sales
 from clubops.operators.changes import Change
+from clubops.operators.contention import (
+    ADD,
+    CANCEL,
+    DELETE,
+    EDIT,
+    ITEMS,
+    SELL,
+    SET,
+    SHOP_CHANNELS,
+    STEP,
+    cart_lists,
+    contested_items,
+    decide,
+    node,
+    plentiful,
+)
 from clubops.operators.jobs import first_failure, known_keys
 from clubops.operators.keys import key_base
 from clubops.plans.member_replay import MEMBER_CHANNELS, replay_member_requests
 from clubops.session import cut_lineage
 from clubops.sources.schemas import MONEY
 
-ADD, EDIT, SET, STEP, DELETE, SELL, CANCEL = SHOP_CHANNELS = (
-    "add-producto", "actualizar-producto", "update-stock", "ajustar-stock", "eliminar-producto", "procesar-venta", "cancelar-venta",
-)
 SESSION_CHANNELS = ("login-success", "logout")
 NEW_KEYS = {"members": "member_id", "payments": "payment_id", "products": "product_id", "tickets": "sale_id", "activity_log": "activity_id"}
 
-_ITEMS = "array<struct<product_id:bigint,quantity:int>>"
-#: What a group's pass reads: its products and sales first, then its requests.
-_ROW = ["group", "seq", "kind", "product_id", "sale_id", "name", "key", "price", "stock", "step", "lines", "updated_by", "items"]
-_DECIDED = (
-    "seq bigint, reason string, product_id bigint, available bigint, requested bigint, old_stock bigint, new_stock bigint, "
-    "name string, price decimal(12,2), updated_by bigint, gone boolean"
-)
-
 
 def id_bases(tables: dict[str, DataFrame]) -> dict[str, int]:
     """The largest key of each table that gets new rows: a new row's key is this plus its `seq`.
@@ -93,120 +94,6 @@ def _static(name: Column) -> Column:
     )
 
 
-def _node(kind: str, value: Column | str) -> Column:
-    return F.concat(F.lit(kind), (F.col(value) if isinstance(value, str) else value).cast("string"))
-
-
-class _Shop:
-    """The products and sales of one group of requests, as they stand after each of them."""
-
-    def __init__(self) -> None:
-        self.products: dict[int, dict] = {}
-        self.sales: dict[int, list] = {}
-        self.names: Counter = Counter()
-        self.gone: list[int] = []
-
-    def take(self, row: dict) -> dict | None:
-        """Apply one row; a request gives its outcome."""
-        kind = row["kind"]
-        if kind == "product":
-            self.products[row["product_id"]] = row
-            self.names[row["key"]] += 1
-            return None
-        if kind == "sale":
-            self.sales[row["sale_id"]] = row["items"] or []
-            return None
-        out = {"seq": row["seq"]}
-        if kind == SELL:
-            return out | self.sell(row)
-        if kind == CANCEL:
-            return out | self.cancel(row)
-        product = self.products.get(row["product_id"])
-        if kind == ADD:
-            if self.names[row["key"]]:
-                return out | {"reason": "duplicate_name"}
-            self.products[row["product_id"]] = row | {"lines": 0}
-            self.names[row["key"]] += 1
-            return out
-        if product is None:
-            return out | {"reason": "product_not_found"}
-        if kind == EDIT:
-            if self.names[row["key"]] > (product["key"] == row["key"]):
-                return out | {"reason": "duplicate_name"}
-            self.names[product["key"]] -= 1
-            self.names[row["key"]] += 1
-            product.update({c: row[c] for c in ("name", "key", "price", "stock", "updated_by")})
-            return out
-        if kind == DELETE:
-            if product["lines"]:
-                return out | {"reason": "has_sales"}
-            self.names[product["key"]] -= 1
-            del self.products[row["product_id"]]
-            self.gone.append(row["product_id"])
-            return out
-        old = product["stock"]
-        if kind == STEP and row["step"] < 0 and old <= 0:
-            return out | {"reason": "below_zero"}
-        product["stock"] = row["stock"] if kind == SET else old + row["step"]
-        product["updated_by"] = row["updated_by"]
-        return out | {"old_stock": old, "new_stock": product["stock"], "name": product["name"]}
-
-    def sell(self, row: dict) -> dict:
-        items, wanted = row["items"], Counter()
-        for item in items:
-            wanted[item["product_id"]] += item["quantity"] or 0
-        for item in items:
-            key, quantity = item["product_id"], item["quantity"]
-            product = self.products.get(key)
-            if quantity is None or quantity <= 0:
-                return {"reason": "invalid_quantity", "product_id": key}
-            if product is None:
-                return {"reason": "product_not_found", "product_id": key}
-            if wanted[key] > product["stock"]:
-                return {"reason": "insufficient_stock", "product_id": key, "available": product["stock"], "requested": wanted[key]}
-        self._move(items, -1)
-        self.sales[row["sale_id"]] = items
-        return {}
-
-    def cancel(self, row: dict) -> dict:
-        if row["sale_id"] not in self.sales:
-            return {"reason": "sale_not_found"}
-        self._move(self.sales.pop(row["sale_id"]), 1)
-        return {}
-
-    def _move(self, items: list, sign: int) -> None:
-        for item in items:
-            if product := self.products.get(item["product_id"]):
-                product["stock"] += sign * (item["quantity"] or 0)
-                product["lines"] -= sign
-
-    def close(self) -> list[dict]:
-        """Every product of the group as it is left."""
-        columns = ("product_id", "name", "price", "updated_by")
-        kept = [{c: p[c] for c in columns} | {"new_stock": p["stock"], "gone": False} for p in self.products.values()]
-        return kept + [{"product_id": key, "gone": True} for key in self.gone]
-
-
-def _decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pass over the rows of each group in order; a group may go on in the next batch."""
-    fields = [("seq", pa.int64()), ("reason", pa.string())]
-    fields += [(c, pa.int64()) for c in ("product_id", "available", "requested", "old_stock", "new_stock")]
-    fields += [("name", pa.string()), ("price", pa.decimal128(12, 2)), ("updated_by", pa.int64()), ("gone", pa.bool_())]
-    schema = pa.schema(fields)
-    rows = lambda found: pa.RecordBatch.from_pylist(found, schema)
-    group, shop = None, _Shop()
-    for batch in batches:
-        found = []
-        for row in batch.to_pylist():
-            if row["group"] != group:
-                found += shop.close()
-                group, shop = row["group"], _Shop()
-            if outcome := shop.take(row):
-                found.append(outcome)
-        yield rows(found)
-    yield rows(shop.close())
-
-
 @dataclass
 class _ShopReplay:
     outcome: DataFrame
@@ -235,13 +122,10 @@ def _replay_shop(tables: dict[str, DataFrame], requests: DataFrame, bases: dict[
     keyed = products.select("*", fold(trim_blanks("name")).alias("key"))
     holders = keyed.join(named.select("key").distinct(), "key", "left_semi").select("product_id", "key")
 
-    # Products that only sales and cancellations concern, and that all sales together leave stock of.
+    # Sales and cancellations are the only requests that leave a product plentiful.
     concerned = on_product.select("product_id").union(holders.select("product_id")).distinct()
-    wanted = items.where("quantity > 0").groupBy("product_id").agg(F.sum("quantity").alias("wanted"))
-    plenty = products.join(wanted, "product_id").where("stock >= wanted").select("product_id")
-    plenty = cut_lineage(plenty.join(concerned, "product_id", "left_anti"), "plentiful-products")
-    contested = items.join(plenty.withColumn("plenty", F.lit(True)), "product_id", "left")
-    contested = contested.where("plenty IS NULL OR quantity IS NULL OR quantity <= 0")
+    plenty = cut_lineage(plentiful(products, items).join(concerned, "product_id", "left_anti"), "plentiful-products")
+    contested = contested_items(items, plenty)
 
     # Sales that someone cancels, with their lines, whether stored or made by a request.
     cancelled = cancels.select("sale_id").distinct()
@@ -249,40 +133,35 @@ def _replay_shop(tables: dict[str, DataFrame], requests: DataFrame, bases: dict[
     stored_lines = lines.join(cancelled, "sale_id", "left_semi")
     short_lines = stored_lines.join(plenty, "product_id", "left_anti")
 
-    request = _node("request ", "seq")
+    request = node("request ", "seq")
     links = [
-        on_product.select(request, _node("product ", "product_id")),
-        named.select(request, _node("name ", "key")),
-        holders.select(_node("product ", "product_id"), _node("name ", "key")),
-        contested.where("plenty IS NULL AND product_id IS NOT NULL").select(request, _node("product ", "product_id")),
-        cancels.select(request, _node("sale ", "sale_id")),
-        carts.join(cancelled, "sale_id", "left_semi").select(request, _node("sale ", "sale_id")),
-        short_lines.select(_node("sale ", "sale_id"), _node("product ", "product_id")),
+        on_product.select(request, node("product ", "product_id")),
+        named.select(request, node("name ", "key")),
+        holders.select(node("product ", "product_id"), node("name ", "key")),
+        contested.where("plenty IS NULL AND product_id IS NOT NULL").select(request, node("product ", "product_id")),
+        cancels.select(request, node("sale ", "sale_id")),
+        carts.join(cancelled, "sale_id", "left_semi").select(request, node("sale ", "sale_id")),
+        short_lines.select(node("sale ", "sale_id"), node("product ", "product_id")),
     ]
     links = cut_lineage(reduce(DataFrame.union, links).toDF("a", "b"), "request-links")
-    groups = cut_lineage(connected_components(links).toDF("node", "group"), "request-groups")
 
     ends = links.select(F.col("a").alias("node")).union(links.select("b"))
     touched = ends.where(F.col("node").startswith("product ")).select(F.substring("node", 9, 20).cast("bigint").alias("product_id")).distinct()
     deleted = on_product.where(channel == DELETE).select("product_id").distinct()
     sold = lines.join(deleted, "product_id", "left_semi").groupBy("product_id").agg(F.count("*").alias("lines"))
     of_sale = short_lines.groupBy("sale_id").agg(F.collect_list(F.struct("product_id", "quantity")).alias("items"))
-    of_cart = contested.groupBy("seq").agg(F.array_sort(F.collect_list(F.struct("pos", "product_id", "quantity"))).alias("items"))
-    of_cart = of_cart.select("seq", F.transform("items", lambda x: F.struct(x["product_id"].alias("product_id"), x["quantity"].alias("quantity"))).alias("items"))
+    of_cart = cart_lists(contested)
     parts = [
         keyed.join(touched, "product_id", "left_semi").join(sold, "product_id", "left").select(
-            "*", _node("product ", "product_id").alias("node"), F.lit("product").alias("kind"), F.lit(-1).alias("seq")
-        ).fillna(0, ["lines"]),
+            "*", node("product ", "product_id").alias("node"), F.lit("product").alias("kind"), F.lit(-1).alias("seq")
+        ),
         stored_sales.join(of_sale, "sale_id", "left").select(
-            "*", _node("sale ", "sale_id").alias("node"), F.lit("sale").alias("kind"), F.lit(-1).alias("seq")
+            "*", node("sale ", "sale_id").alias("node"), F.lit("sale").alias("kind"), F.lit(-1).alias("seq")
         ),
-        live.drop("reason", "cart", "requested_at").join(of_cart, "seq", "left").withColumn("items", F.coalesce("items", F.array().cast(_ITEMS)))
+        live.drop("reason", "cart", "requested_at").join(of_cart, "seq", "left").withColumn("items", F.coalesce("items", F.array().cast(ITEMS)))
         .withColumnsRenamed({"channel": "kind", "user_id": "updated_by"}).withColumn("node", request),
     ]
-    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts).join(groups, "node", "left")
-    rows = rows.withColumn("group", F.coalesce("group", "node"))
-    ordered = rows.select(*_ROW).repartition("group").sortWithinPartitions("group", "seq")
-    decided = cut_lineage(ordered.mapInArrow(_decide, _DECIDED), "shop-decisions")
+    decided = decide(reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts), links)
 
     verdicts = decided.where("seq IS NOT NULL").select("seq", "reason", "product_id", "available", "requested", "old_stock", "new_stock", F.col("name").alias("stock_name"))
     rejected = asked.where("reason IS NOT NULL").select("seq", "reason")

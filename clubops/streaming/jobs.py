@@ -446,8 +446,8 @@ def stream_checkout(
     """Decide `procesar-venta` carts batch by batch, carrying the remaining stock between batches.
 
     Batch N reads the stock table written by the newest earlier batch (the catalogue for the
-    first), decides its carts with the batch checkout, and writes its outcome, new tickets and
-    lines, and the stock left, all under folders named by N.
+    first), decides its carts with the batch checkout, and writes its outcome, the rejected carts with
+    their reasons, new tickets and lines, and the stock left, all under folders named by N.
     """
     spark = requests.sparkSession
 
@@ -457,6 +457,7 @@ def stream_checkout(
         current = current.select("product_id", "name", "price", "stock", "updated_by")
         result = carts.checkout(tickets, ticket_lines, current, batch)
         result.outcome.write.mode("overwrite").parquet(_batch_dir(f"{target}/outcome", batch_id))
+        result.rejected.write.mode("overwrite").parquet(_batch_dir(f"{target}/rejected", batch_id))
         result.appended["tickets"].write.mode("overwrite").parquet(_batch_dir(f"{target}/tickets", batch_id))
         result.appended["ticket_lines"].write.mode("overwrite").parquet(_batch_dir(f"{target}/ticket_lines", batch_id))
         result.tables["products"].select("product_id", "stock").write.mode("overwrite").parquet(
