@@ -1,14 +1,19 @@
 """Quality rules whose cutoffs come with a bound on how many good texts they reject.
 
-A few shares are measured on every text: symbols, capitals, repeated lines, repeated words. Texts
-that are labelled good tell how many of them each possible cutoff would reject. A cutoff is allowed
-only if an exact binomial test shows that it rejects at most the permitted share, in each class of
-text lengths by itself, and the tests share one level of significance. The strictest allowed cutoff
-of each measure is the rule. Where the labels do not suffice for proof, there is no rule.
+A few shares are measured on every text: symbols, capitals, repeated lines, repeated words. Half of
+the texts that are labelled good lay out a path of cutoffs for all shares at once, from far above what
+good texts show down to what few of them reach. The other half tests the path step by step: a step
+stands only if an exact binomial test shows that it rejects at most the permitted share of good texts,
+and the first step that fails ends the path. As the order is fixed before, the steps need no correction
+for their number, only the classes of text lengths do, each of which is tested by itself. Classes with
+too few labels to prove anything are tested together.
 """
 
 from __future__ import annotations
 
+import math
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,8 +23,8 @@ SPACES = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
 #: Texts from so many words on form a class of their own.
 CLASSES = (0, 200, 1000)
-#: Cutoffs are multiples of 1 / STEPS.
-STEPS = 200
+#: The path of cutoffs: (quantile of good texts, times this), ever stricter.
+PATH = ((1.0, 3.0), (1.0, 2.0), (1.0, 1.5), (1.0, 1.2), (1.0, 1.0), (0.999, 1.0), (0.998, 1.0), (0.996, 1.0), (0.994, 1.0), (0.992, 1.0))
 SHARES = ("symbol_share", "capital_share", "repeated_line_share", "repeated_word_share")
 
 
@@ -124,29 +129,37 @@ def binomial_tail(k: Column, n: Column, p: float) -> Column:
     return F.aggregate(steps, start, step, lambda state: state["total"])
 
 
-def cutoffs(good: DataFrame, most_rejected: float = 0.01, doubt: float = 0.05) -> DataFrame:
+def cutoffs(good: DataFrame, most_rejected: float = 0.01, doubt: float = 0.05, id_col: str = "doc_id") -> DataFrame:
     """(length_class, one cutoff per share): the strictest that the good texts allow.
 
-    Over all shares together, at most `most_rejected` of the good texts of a length class are
-    rejected, with a chance of error of `doubt` over all tests. A cutoff is null if none is proven.
+    At most `most_rejected` of the good texts of a length class have a share above its cutoff, with a
+    chance of error of `doubt` over all classes. A class without any proven cutoff is missing.
     """
-    each = most_rejected / len(SHARES)
-    tests = len(SHARES) * len(CLASSES) * (STEPS + 1)
-    shares = F.explode(F.create_map(*[x for s in SHARES for x in (F.lit(s), F.col(s))])).alias("share", "value")
-    step = F.least(F.ceil(F.col("value") * STEPS), F.lit(STEPS)).cast("int")
-    # A text is rejected by every cutoff below its own step.
-    counted = good.select("length_class", shares).groupBy("length_class", "share", step.alias("step"))
-    counted = counted.agg(F.count("*").alias("texts"))
-    grid = counted.groupBy("length_class", "share").agg(F.sum("texts").alias("n"))
-    grid = grid.withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(STEPS))))
-    above = Window.partitionBy("length_class", "share").orderBy(F.desc("step")).rowsBetween(Window.unboundedPreceding, -1)
-    tested = (
-        grid.join(counted, ["length_class", "share", "step"], "left")
-        .withColumn("rejected", F.coalesce(F.sum("texts").over(above), F.lit(0)))
-        .where(F.col("rejected") < F.col("n") * each)
-        .where(binomial_tail(F.col("rejected"), F.col("n"), each) <= F.log(F.lit(doubt / tests)))
+    error = doubt / len(CLASSES)
+    # So many good texts without a rejection prove a step.
+    enough = math.ceil(math.log(error) / math.log1p(-most_rejected))
+    tests = F.crc32(F.col(id_col).cast("string")) % 2 == 1
+    sizes = good.groupBy("length_class").agg(F.count_if(tests).alias("size"))
+    group = F.when(F.col("size") >= enough, F.col("length_class")).otherwise(F.lit(-1)).alias("group")
+    # One row for each length class.
+    groups = F.broadcast(sizes.select("length_class", group))
+    grouped = good.select("length_class", tests.alias("tests"), *SHARES).join(groups, "length_class")
+
+    levels = [quantile for quantile, _ in PATH]
+    quantiles = [F.percentile_approx(s, levels, 10_000).alias(s) for s in SHARES]
+    steps = F.posexplode(F.array(*(F.lit(times) for _, times in PATH))).alias("step", "times")
+    path = grouped.where(~F.col("tests")).groupBy("group").agg(*quantiles).select("*", steps)
+    path = path.select("group", "step", F.struct(*((F.get(s, F.col("step")) * F.col("times")).alias(s) for s in SHARES)).alias("most"))
+    broken = reduce(Column.__or__, (F.col(s) > F.col(f"most.{s}") for s in SHARES))
+    tested = grouped.where("tests").join(F.broadcast(path), "group").groupBy("group", "step", "most")
+    tested = tested.agg(F.count("*").alias("n"), F.count_if(broken).alias("rejected"))
+    proven = (F.col("rejected") < F.col("n") * most_rejected) & (
+        binomial_tail(F.col("rejected"), F.col("n"), most_rejected) <= math.log(error)
     )
-    return tested.groupBy("length_class").pivot("share", list(SHARES)).agg(F.min("step") / STEPS)
+    so_far = Window.partitionBy("group").orderBy("step").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    stands = tested.withColumn("stands", F.min(proven).over(so_far)).where("stands")
+    strictest = stands.groupBy("group").agg(F.max_by("most", "step").alias("most"))
+    return groups.join(strictest, "group").select("length_class", "most.*")
 
 
 def judge(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id") -> DataFrame:
@@ -159,7 +172,7 @@ def judge(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id") -> DataFra
     measured = with_shares(cut_lineage(measure(docs, id_col), "measures"))
     base = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     good = labels.groupBy(id_col).agg(F.min("quality").alias("quality")).where("quality = 1")
-    rules = cutoffs(measured.where(~base).join(good.select(id_col), id_col, "left_semi"))
+    rules = cutoffs(measured.where(~base).join(good.select(id_col), id_col, "left_semi"), id_col=id_col)
     rules = rules.select("length_class", *[F.col(s).alias(f"most_{s}") for s in SHARES])
     broken = F.lit(False)
     for s in SHARES:

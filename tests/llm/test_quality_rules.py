@@ -61,6 +61,25 @@ def test_rules_reject_junk_and_keep_good_texts(spark):
     assert len(good) > 500 and sum(good) >= 0.99 * len(good)
 
 
+def test_good_texts_are_seldom_rejected_too_often(spark):
+    """Many made-up samples of good texts: cutoffs that reject over 1 % of them are rarer than the permitted error."""
+    samples, texts = 300, 1800
+    rows = spark.range(samples * texts).select(F.col("id").alias("doc_id"), (F.col("id") % samples).alias("length_class"))
+    draws = [(-F.log(F.rand(i + 1)) / 20).alias(s) for i, s in enumerate(quality_rules.SHARES)]
+    found = quality_rules.cutoffs(rows.select("*", *draws)).collect()
+    rejected = [1 - math.prod(1 - math.exp(-20 * r[s]) for s in quality_rules.SHARES) for r in found]
+    assert len(found) > 0.9 * samples
+    assert sum(x > 0.01 for x in rejected) <= 0.05 * samples
+
+
+def test_rules_are_found_with_the_labels_of_a_small_corpus(spark, data_root):
+    tables = (spark.read.parquet(f"{data_root}/sf0.1/{name}.parquet") for name in ("documents", "labels"))
+    found = quality_rules.judge(*tables).join(spark.read.parquet(f"{data_root}/sf0.1/labels.parquet"), "doc_id")
+    counts = {r.quality: (r.n, r.kept) for r in found.where("NOT base_failed").groupBy("quality").agg(F.count("*").alias("n"), F.count_if("kept").alias("kept")).collect()}
+    assert counts[1][1] >= 0.98 * counts[1][0]
+    assert counts[0][1] < counts[0][0], counts
+
+
 def test_few_labels_make_no_rule_and_an_empty_table_no_rows(spark):
     none = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     rng = random.Random(9)
