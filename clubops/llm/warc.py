@@ -207,5 +207,6 @@ def read_archives(index: DataFrame, folder: str, with_payload: bool = True) -> D
 
     kinds = {"string": pa.string(), "binary": pa.binary(), "long": pa.int64()}
     files = index.select("file").distinct()
-    # As many tasks as bundles: the names alone are so small that they would all go to one.
-    return files.repartition(max(files.count(), 1), "file").mapInArrow(read, RECORDS)
+    # As many tasks as bundles: the names alone are so small that they would all go to one. Dealt
+    # without a key, as Spark leaves out a second deal by the same one.
+    return files.repartition(max(files.count(), 1)).mapInArrow(read, RECORDS)

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import hashlib
+from functools import reduce
 
 import pytest
 import zstandard
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clubops.llm import warc
@@ -63,3 +65,11 @@ def test_no_pages(pages, tmp_path):
 def test_bundles_are_read_in_as_many_tasks(spark, tmp_path):
     index = spark.range(40).selectExpr("concat('bundle-', id % 20) AS file")
     assert warc.read_archives(index, str(tmp_path)).rdd.getNumPartitions() == 20
+
+
+def test_reading_spreads_when_bundles_equal_shuffle_partitions(spark, tmp_path):
+    folder, number = f"{tmp_path}/archives", int(spark.conf.get("spark.sql.shuffle.partitions"))
+    page = lambda i: spark.createDataFrame([(i, "http://a/", "text")], "page_id long, url string, html string")
+    index = reduce(DataFrame.union, [warc.write_archives(page(i), folder, DATE) for i in range(number)])
+    tasks = warc.read_archives(index, folder).select(F.spark_partition_id().alias("task"), "record").collect()
+    assert len(tasks) == number and len({r.task for r in tasks}) > 1
