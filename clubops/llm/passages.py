@@ -102,7 +102,9 @@ _SEGMENT = "anchor long, content long, id long, copy long, first long, windows l
 def _several(segments: DataFrame) -> DataFrame:
     """Segments whose anchor is in several documents, each with the number of different ones around it."""
     anchors = segments.groupBy("anchor").agg(F.min("id").alias("low"), F.max("id").alias("high"), F.approx_count_distinct("content").alias("crowd"))
-    return segments.join(anchors.where("low < high").select("anchor", "crowd"), "anchor")
+    # Written first, so that Spark can split the join where an anchor is very frequent.
+    shared = cut_lineage(anchors.where("low < high").select("anchor", "crowd"), "shared-anchors")
+    return segments.join(shared, "anchor")
 
 
 # ---- the index of a shard ----------------------------------------------------------------------
