@@ -1,50 +1,5 @@
-"""Connected components of a graph given as a table of links."""
+"""Connected components, as the corpus operators use them."""
 
-from __future__ import annotations
+from clubops.functions.components import connected_components
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from clubops.session import cut_lineage
-
-
-def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
-    """Return (node, component): each linked node with the smallest node it can reach.
-
-    Distributed union-find by alternating stars: every node first hands its larger neighbours to
-    the smallest node it knows, then its smaller ones, until nothing changes. Each round is a few
-    aggregations and joins over the links that are left, so no group is gathered in one task, and
-    the number of rounds grows with the logarithm of the longest chain. Every round is written to
-    the shared checkpoint folder. Links with a null end and links of a node to itself count for
-    nothing; repeated links count once; without links the result is empty.
-    """
-    edges = links.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v"))
-    edges = edges.where(F.col(a).isNotNull() & F.col(b).isNotNull() & (F.col("u") != F.col("v")))
-    edges = cut_lineage(edges.distinct(), "links")
-    before = None
-    while (now := _state(edges)) != before:
-        before = now
-        edges = cut_lineage(_small_star(_large_star(edges)), "links")
-    stars = edges.select(F.col("u").alias("node"), F.col("v").alias("component"))
-    roots = edges.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
-    return stars.unionByName(roots)
-
-
-def _state(edges: DataFrame) -> tuple:
-    return tuple(edges.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v"))).first())
-
-
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Link every larger neighbour of a node to the smallest node around it."""
-    both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-    larger = both.where(F.col("v") > F.col("u")).join(least, "u")
-    return larger.select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Link a node and its smaller neighbours to the smallest of them."""
-    least = edges.groupBy("u").agg(F.min("v").alias("m"))
-    smaller = edges.join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
-    own = least.select("u", F.col("m").alias("v"))
-    return smaller.unionByName(own).where(F.col("u") != F.col("v")).distinct()
+__all__ = ["connected_components"]

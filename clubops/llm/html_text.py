@@ -22,7 +22,10 @@ from pyspark.sql import functions as F
 from clubops.llm.labelled_pages import labelled_pages
 
 BUCKETS = 1 << 13
-MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<([/!?]?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S)
+#: A value opens a quote only right after `=`, so that stray quotes in a tag do no harm. If the quotes of
+#: a tag never close, it ends at the next `>`. Nothing is read twice, whatever is broken.
+VALUES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')|=)*+"""
+MARKUP = re.compile(rf"<!--.*?(?:-->|\Z)|<([/!?]?)([a-zA-Z][a-zA-Z0-9:-]*+)({VALUES}|[^>]*+)>|<[!?][^>]*+>", re.S)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 #: Elements whose content is not text of the page.
 SILENT = {"script", "style", "noscript", "template", "svg", "title", "textarea", "select", "iframe"}
@@ -57,11 +60,14 @@ def blocks(html: str) -> list[Block]:
             held.clear()
         linked = 0
 
-    while match := MARKUP.search(html, at):
+    last = html.rfind(">") + 1
+    while match := MARKUP.search(html, at, last):
         if match.start() > at:
             held.append(html[at : match.start()])
             linked += in_link * (match.start() - at)
         at = match.end()
+        if match[0].startswith("<!--") and not match[0].endswith("-->"):
+            at = len(html)
         closing, tag = match[1], (match[2] or "").lower()
         if not tag or closing in ("!", "?"):
             continue
@@ -89,8 +95,7 @@ def blocks(html: str) -> list[Block]:
             names = " ".join(a or b or c for a, b, c in NAMES.findall(match[3])) if match[3] else ""
             stack.append((tag, f"{tag} {names}".lower()))
             opened[tag] += 1
-    if at < len(html):
-        held.append(html[at:])
+    held.append(html[at:].partition("<!--")[0])
     end_block()
     return found
 

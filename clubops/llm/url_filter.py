@@ -78,7 +78,7 @@ def judge(pages: DataFrame, rules: Sequence[Rule], model: PipelineModel, id_col:
     none = F.lit(None).cast("struct<size:int,text:string,verdict:string>")
     judged = parts.withColumns({"fit": F.greatest(none, none, *fits), "runs": _runs(F.col("host"), F.col("path"))})
     scored = model.transform(judged).withColumn("score", vector_to_array("probability")[1])
-    learned = F.when((F.col("score") >= 0.5) & (F.col("host") != ""), "block").otherwise("allow")
+    learned = F.when((F.col("score") >= 0.5) & (F.concat("host", "path") != ""), "block").otherwise("allow")
     return scored.select(
         F.col("id").alias(id_col),
         "host",

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -29,6 +31,24 @@ def test_blocks_of_odd_markup():
     assert [b.text for b in html_text.blocks(html)] == ["one two three & four", "five", "six", "seven", "tail < 3 <unclosed"]
 
 
+def test_stray_quotes_in_tags_lose_no_text():
+    # Made-up pages with common slips.
+    texts = lambda html: [b.text for b in html_text.blocks(html)]
+    assert texts('<div class="x"">one</div><p>two') == ["one", "two"]
+    assert texts("<p title=it's>first don't</p><p>second") == ["first don't", "second"]
+    assert texts('<p title="a > b">three</p>') == ["three"]
+    assert texts('<p title="never closed>four</p><p>five</p>') == ["four", "five"]
+    assert texts("<p>six<!-- never closed <p>seven") == ["six"]
+
+
+@pytest.mark.parametrize("piece", ['<a "', "<a ='", '<a b="', "<p x='>\"", "<!", "< ", "<a =", "<script>"])
+def test_broken_pages_take_time_in_proportion(piece):
+    start = time.perf_counter()
+    html_text.blocks(piece * (400_000 // len(piece)))
+    html_text.blocks(piece * (400_000 // len(piece)) + ">")
+    assert time.perf_counter() - start < 10
+
+
 def test_a_closing_tag_ends_all_that_is_open_in_its_element():
     # Made-up page with blocks that are never closed.
     found = html_text.blocks("<nav>" + "<div>menu" * 30 + "</nav><article><p>story</article>")
