@@ -16,6 +16,7 @@ from clubops.functions.scan import running
 from clubops.functions.text import contains_pattern, fold, trim_blanks, zero_padded
 from clubops.operators.jobs import JobResult, channel, first_failure, known_keys
 from clubops.operators.keys import with_new_key
+from clubops.session import cut_lineage
 from clubops.sources.schemas import TOTAL
 
 INCREASE = "Aumentar stock"
@@ -268,6 +269,8 @@ def set_stock(products: DataFrame, activity_log: DataFrame, requests: DataFrame)
         .withColumn("action", F.when(F.col("delta") > 0, F.lit(INCREASE)).otherwise(F.lit(DECREASE)))
         .withColumn("description", _stock_text(F.col("_name"), F.col("old_stock"), F.col("new_stock"), F.col("delta")))
     )
+    # Outcome, stock and audit rows all derive from the applied changes, so these are computed once.
+    applied = cut_lineage(applied, "stock-set")
     outcome = judged.where(F.col("reason").isNotNull()).select(
         "seq",
         "product_id",
@@ -344,6 +347,8 @@ def step_stock(products: DataFrame, activity_log: DataFrame, requests: DataFrame
     )
     moved = F.col("new_stock") != F.col("old_stock")
     decided = resolved.withColumn("reason", F.when(moved, F.lit(None).cast("string")).otherwise(F.lit("below_zero")))
+    # Two scans led here; the outcome, stock and audit rows share their result.
+    decided = cut_lineage(decided, "stock-steps")
     applied = (
         decided.where(moved)
         .withColumn("action", F.when(F.col("step") > 0, F.lit(INCREASE)).otherwise(F.lit(DECREASE)))

@@ -16,6 +16,7 @@ from clubops.functions.dates import as_date, in_month, on_day
 from clubops.functions.rank import top_k
 from clubops.operators.jobs import JobResult, channel, first_failure, known_keys
 from clubops.operators.keys import with_new_key
+from clubops.session import cut_lineage
 from clubops.sources.schemas import TOTAL
 
 CANCEL = "Cancelar venta"
@@ -315,6 +316,7 @@ def cancel_sales(
             ),
         )
     )
+    judged = cut_lineage(judged, "judged-cancellations")
     ok = F.col("reason").isNull()
     outcome = judged.select(
         "seq",
@@ -332,7 +334,7 @@ def cancel_sales(
         (F.col("stock") + F.coalesce(F.col("_back"), F.lit(0))).cast("int").alias("stock"),
         "updated_by",
     )
-    gone = accepted_ids.select("sale_id")
+    gone = judged.where(ok).select("sale_id")
     audit_rows = judged.where(ok).select(
         "seq",
         "user_id",

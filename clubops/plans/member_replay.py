@@ -18,6 +18,7 @@ from clubops.functions.dates import month_name
 from clubops.functions.text import fold, is_missing
 from clubops.operators.jobs import JobResult, first_failure
 from clubops.operators.keys import key_base
+from clubops.session import cut_lineage
 
 MEMBER_CHANNELS = ("registrar-socio", "actualizar-socio", "eliminar-socio", "registrar-pago")
 
@@ -105,6 +106,8 @@ def replay_member_requests(
         F.when(pay & ~F.coalesce(alive, F.lit(False)), F.lit("member_not_found")),
     )
     judged = judged.withColumn("reason", reason).withColumn("_alive", F.coalesce(alive, F.lit(False)))
+    # The outcome and all three tables derive from the judged requests, so these are computed once.
+    judged = cut_lineage(judged, "judged-members")
     outcome = judged.select("seq", "channel", F.when(~enrol | F.col("reason").isNull(), F.col("_target")).alias("member_id"), "reason")
 
     ok = F.col("reason").isNull()
@@ -155,7 +158,7 @@ def replay_member_requests(
             ).alias("new")
         )
     )
-    gone = first_delete.select("member_id")
+    gone = judged.where(delete & ok).select("member_id")
     everyone = members.unionByName(new_members).join(latest, "member_id", "left")
     changed = F.col("new").isNotNull()
     updated = everyone.select(
