@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from clubops.operators import keys
 from clubops.plans import validation
 from clubops.sources import load_tables, read_table, table_row_counts, write_tables
-from clubops.sources.schemas import SCHEMAS, SPANISH_COLUMNS, STORED_TABLES
+from clubops.sources.schemas import SPANISH_COLUMNS, STORED_TABLES, TABLE_NAMES
 from clubops.sources.sinks import read_snapshot_table
 from clubops.sources.tables import SchemaMismatch
 from tests.helpers import spark_rows
@@ -20,7 +20,7 @@ from tests.helpers import spark_rows
 def test_row_counts_include_repeats(spark, data_root):
     folder = f"{data_root}/odd"
     counts = {r.table_name: r.row_count for r in table_row_counts(load_tables(spark, folder)).collect()}
-    raw = {name: spark.read.parquet(f"{folder}/{name}.parquet").count() for name in SCHEMAS}
+    raw = {name: spark.read.parquet(f"{folder}/{name}.parquet").count() for name in TABLE_NAMES}
     assert counts == raw
 
 
