@@ -15,7 +15,7 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
     the smallest node it knows, then its smaller ones, until nothing changes. Each round is a few
     aggregations and joins over the links that are left, so no group is gathered in one task, and
     the number of rounds grows with the logarithm of the longest chain. Every round is written to
-    the shared checkpoint folder. Links with a null end and links of a node to itself count for
+    the shared checkpoint folder and replaces the one before. Links with a null end and links of a node to itself count for
     nothing; repeated links count once; without links the result is empty.
     """
     edges = links.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v"))
@@ -24,7 +24,7 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
     before = None
     while (now := _state(edges)) != before:
         before = now
-        edges = cut_lineage(_small_star(_large_star(edges)), "links")
+        edges = cut_lineage(_small_star(_large_star(edges)), "links", replaces=[edges])
     stars = edges.select(F.col("u").alias("node"), F.col("v").alias("component"))
     roots = edges.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
     return stars.unionByName(roots)

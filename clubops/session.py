@@ -9,10 +9,16 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_KEY = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+#: The folder of each stage that this process wrote.
+_stages: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -35,16 +41,42 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
-def cut_lineage(df: DataFrame, label: str = "stage") -> DataFrame:
+@contextmanager
+def _shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+    """Queries that run inside remove their shuffle files as soon as they end."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP_KEY, "false")
+    spark.conf.set(_SHUFFLE_CLEANUP_KEY, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_KEY, before)
+
+
+def cut_lineage(df: DataFrame, label: str = "stage", replaces: Iterable[DataFrame] = ()) -> DataFrame:
     """Write `df` as a Parquet table in the shared checkpoint folder and continue from the files.
 
     The plan runs once (a reliable `checkpoint()` would run it a second time to save it), and a
-    lost executor re-reads the files instead of replaying the history that produced them.
+    lost executor re-reads the files instead of replaying the history that produced them. The
+    shuffle files of the plan go once the table is written, and so do the stages it `replaces`:
+    earlier results of this function that nothing reads any more.
     """
     spark = df.sparkSession
     path = fresh_dir(spark, label)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    with _shuffle_cleanup(spark):
+        df.write.parquet(path)
+    stage = spark.read.schema(df.schema).parquet(path)
+    _stages[stage] = path
+    drop_stages(*replaces)
+    return stage
+
+
+def drop_stages(*stages: DataFrame) -> None:
+    """Delete the files of stages that `cut_lineage` returned; other tables are left alone."""
+    for stage in stages:
+        if path := _stages.pop(stage, None):
+            context = stage.sparkSession.sparkContext
+            folder = context._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(context._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def cluster_settings(shuffle_partitions: int = 4000) -> dict[str, str]:
