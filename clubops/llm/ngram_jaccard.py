@@ -276,8 +276,8 @@ def _links(
 
     schema = "node long, n long, grams binary"
     listed = classes.select("node", "n", "grams").mapInArrow(packed, schema)
-    groups = _in_blocks(groups, listed, np.int32, near, "hub long, node long").distinct()
-    groups = cut_lineage(groups, "groups")
+    near_groups = _in_blocks(groups, listed, np.int32, near, "hub long, node long").distinct()
+    groups = cut_lineage(near_groups, "near-groups", replaces=[groups])
     nodes = groups.select("node").distinct()
     wanted = _likely(texts, nodes).join(nodes, F.col("id") == F.col("node"), "left_semi")
     return _in_blocks(groups, wanted.mapInArrow(sets, schema), np.int64, link, "a long, b long")
