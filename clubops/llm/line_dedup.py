@@ -24,6 +24,9 @@ PIECE = 64
 PIECES = rf"(?s)(?=(.{{{LENGTH},{PIECE + LENGTH - 1}}})).{{1,{PIECE}}}"
 #: Smallest hashes that are taken in one turn.
 HASHES = 48
+#: Hashes computed for a shingle. Each gives HASHES / FAMILIES orders of the shingles, by how near the
+#: hash comes to different numbers, at the price of an exclusive or instead of another hash.
+FAMILIES = 6
 #: (hashes of a band, turns): 12 bands of 4 hashes, then 48 bands of 8 for lines of crowded bands.
 #: Each finds 99 % of the pairs with a similarity of 0.75, and more of those above.
 LEVELS = ((4, 1), (8, 8))
@@ -56,6 +59,11 @@ def _shingles(line: Column) -> Column:
     return F.array_distinct(F.flatten(F.transform(_pieces(line), of_piece)))
 
 
+def _spread(i: int) -> int:
+    """The i-th of a sequence of numbers that lie evenly among the 64-bit ones."""
+    return (i + 1) * 0x9E3779B97F4A7C15 % 2**64 - 2**63
+
+
 def _bands(lines: DataFrame, rows: int, turns: int) -> DataFrame:
     """(key, bands): a number for each band; lines with equal shingles agree in all of them.
 
@@ -66,7 +74,8 @@ def _bands(lines: DataFrame, rows: int, turns: int) -> DataFrame:
     turn = F.explode(F.sequence(F.lit(0), F.lit(turns - 1)))
     starts = pieces.select("*", turn.alias("turn")).select("*", F.explode(_starts(F.col("piece"))).alias("start"))
     hashes = starts.select("key", "turn", F.xxhash64(_shingle(F.col("piece"), F.col("start")), "turn").alias("hash"))
-    smallest = [F.min(F.xxhash64("hash", F.lit(i))).alias(f"h{i}") for i in range(HASHES)]
+    hashes = hashes.select("key", "turn", *(F.xxhash64("hash", F.lit(i)).alias(f"f{i}") for i in range(FAMILIES)))
+    smallest = [F.min(F.col(f"f{i % FAMILIES}").bitwiseXOR(F.lit(_spread(i)))).alias(f"h{i}") for i in range(HASHES)]
     bands = [F.xxhash64("turn", F.lit(b), *(f"h{b + r}" for r in range(rows))) for b in range(0, HASHES, rows)]
     return hashes.groupBy("key", "turn").agg(*smallest).select("key", F.array(*bands).alias("bands"))
 
@@ -93,7 +102,7 @@ def _alike(lines: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
         "a", "b", (F.size("set") + F.size("other_set")).alias("total"), F.size(F.array_intersect("set", "other_set")).alias("overlap")
     )
     alike = sizes.where(100 * F.col("overlap") >= percent * (F.col("total") - F.col("overlap")))
-    return cut_lineage(alike.select("a", "b"), "line-links")
+    return cut_lineage(alike.select("a", "b"), "line-links", replaces=[pairs, texts])
 
 
 def _groups(lines: DataFrame, percent: int) -> DataFrame:
@@ -108,7 +117,8 @@ def _groups(lines: DataFrame, percent: int) -> DataFrame:
         bands = cut_lineage(_bands(banded, rows, turns), "line-bands")
         postings = bands.select("key", F.explode("bands").alias("band"))
         shared = postings.groupBy("band").agg(F.min("key").alias("hub"), F.max("key").alias("last"))
-        members = cut_lineage(postings.join(shared.where("hub < last").drop("last"), "band"), "line-members")
+        shared = cut_lineage(shared.where("hub < last").drop("last"), "shared-bands")
+        members = cut_lineage(postings.join(shared, "band"), "line-members", replaces=[bands, shared])
         found = _alike(lines, members.where("hub != key").select(F.col("hub").alias("a"), F.col("key").alias("b")), percent)
         groups = connected_components(found if links is None else links.union(found))
         links = groups.toDF("a", "b")
@@ -118,7 +128,8 @@ def _groups(lines: DataFrame, percent: int) -> DataFrame:
         apart = rest.groupBy("band").agg(
             F.min("group").alias("first"), F.max("group").alias("last"), F.count("*").alias("size")
         )
-        rest = cut_lineage(rest.join(apart.where("first < last").select("band", "size"), "band"), "line-rest")
+        rest = rest.join(apart.where("first < last").select("band", "size"), "band")
+        rest = cut_lineage(rest, "line-rest", replaces=[members])
         if rest.isEmpty():
             return groups
         crowded = F.col("size") >= CROWD if (rows, turns) != LEVELS[-1] else F.lit(False)
