@@ -33,6 +33,10 @@ from clubops.session import cut_lineage
 FREQUENT = 500_000
 #: Shingles a task holds while it looks for frequent ones.
 HELD = 4_000_000
+#: A listed shingle has the logarithm of its count, if it is known to be frequent, from this bit on.
+RANK_SHIFT = 57
+#: From this logarithm on, the documents under a shingle may be too many for one task.
+COMMON = 10
 #: Documents of a block; a task multiplies two blocks.
 BLOCK = 1024
 #: Bits of the map of documents that share a shingle; as a power of two.
@@ -146,7 +150,7 @@ def _lister(order, words: int, percent: int) -> Callable:
                 if n and len(frequent):
                     at = np.minimum(np.searchsorted(frequent, grams), len(frequent) - 1)
                     rank = np.where(frequent[at] == grams, np.log2(copies[at]), 0)
-                    own = np.sort(own | (rank.astype(np.int64) << 57))
+                    own = np.sort(own | (rank.astype(np.int64) << RANK_SHIFT))
                 # A set that links has at least `percent` of these shingles: one is in the rest.
                 listed.append(own[: n - -(-percent * n // 100) + 1] if n else own)
             offsets = np.concatenate(([0], np.cumsum([len(x) for x in listed]))).astype(np.int32)
@@ -164,10 +168,18 @@ def _lister(order, words: int, percent: int) -> Callable:
 def _groups(classes: DataFrame) -> DataFrame:
     """(hub, node): each class with the smallest class under every shingle that it shares."""
     postings = classes.select("node", F.explode("grams").alias("gram"))
+    common = F.shiftright("gram", RANK_SHIFT) >= COMMON
+    # Dealt by shingle once, for counting as well as for the join that follows.
+    rare = _under_shared(postings.where(~common).repartition("gram"))
     # Counted before the shuffle and joined back, so that a very common shingle can be split.
+    found = rare.union(_under_shared(postings.where(common)))
+    return cut_lineage(found.distinct(), "groups")
+
+
+def _under_shared(postings: DataFrame) -> DataFrame:
     shared = postings.groupBy("gram").agg(F.min("node").alias("hub"), F.max("node").alias("last"))
     shared = shared.where("hub < last").select("gram", "hub")
-    return cut_lineage(postings.join(shared, "gram").select("hub", "node").distinct(), "groups")
+    return postings.join(shared, "gram").select("hub", "node")
 
 
 def _likely(texts: DataFrame, nodes: DataFrame) -> DataFrame:

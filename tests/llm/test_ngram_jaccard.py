@@ -86,3 +86,14 @@ def test_a_common_shingle_is_not_gathered_in_one_task(spark, monkeypatch):
     groups = ngram_jaccard._groups(classes)
     assert sorted(map(tuple, groups.collect())) == [(1, 1), (1, 2), (1, 3)]
     assert "Window" not in groups._jdf.queryExecution().toString()
+
+
+def test_rare_shingles_are_dealt_once_and_common_ones_give_the_same_groups(spark, monkeypatch):
+    monkeypatch.setattr(ngram_jaccard, "cut_lineage", lambda df, label: df)
+    lists = [(3, [7, 8]), (1, [7]), (2, [7, 9]), (4, [5]), (6, [5, 9])]
+    common = ngram_jaccard.COMMON << ngram_jaccard.RANK_SHIFT
+    for mark in (common, 0):
+        rows = [(node, [gram | mark for gram in grams]) for node, grams in lists]
+        groups = ngram_jaccard._groups(spark.createDataFrame(rows, "node long, grams array<long>"))
+        assert sorted(map(tuple, groups.collect())) == [(1, 1), (1, 2), (1, 3), (2, 2), (2, 6), (4, 4), (4, 6)]
+    assert "ReusedExchange" in groups._jdf.queryExecution().executedPlan().toString()
