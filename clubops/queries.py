@@ -14,7 +14,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clubops.operators import activity, carts, inventory, keys, members, payments, sales, shifts
+from clubops.operators import activity, carts, coverage, inventory, keys, members, payments, sales, shifts
 from clubops.operators.jobs import JobResult
 from clubops.plans import close, member_replay, request_replay, validation
 from clubops.plans.commit import commit
@@ -128,6 +128,15 @@ def coverage_gaps(spark: SparkSession, path: str) -> DataFrame:
     return payments.coverage_gaps(_tables(spark, path, "payments")["payments"])
 
 
+def unpaid_visits(spark: SparkSession, path: str) -> DataFrame:
+    t = _tables(spark, path, "checkins", "payments", "members")
+    return coverage.unpaid_visits(t["checkins"], t["payments"], t["members"])
+
+
+def deferred_revenue(spark: SparkSession, path: str) -> DataFrame:
+    return coverage.deferred_revenue(_tables(spark, path, "payments")["payments"])
+
+
 def quote_renewals(spark: SparkSession, path: str) -> DataFrame:
     t = _tables(spark, path, "requests")
     return payments.quote_renewals(t["requests"], AS_OF)
