@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clubops.operators import activity, carts, coverage, inventory, keys, members, payments, sales, shifts
 from clubops.operators.jobs import JobResult
-from clubops.plans import close, member_replay, request_replay, validation
+from clubops.plans import close, member_replay, request_replay, sync, validation
 from clubops.plans.commit import commit
 from clubops.session import fresh_dir
 from clubops.sources import load_tables, table_row_counts
@@ -423,6 +423,13 @@ def month_close(spark: SparkSession, path: str, target: str | None = None) -> Da
     return close.month_close(t, waiting, HISTORY_LAST, target or fresh_dir(spark, "month-close"))
 
 
+def sync_changes(spark: SparkSession, path: str, target: str | None = None) -> DataFrame:
+    """Rows to insert, update and delete per table after all requests and follow-ups."""
+    t = _tables(spark, path, *STORED_TABLES, "requests", "followups")
+    waiting = t["requests"].unionByName(t["followups"], allowMissingColumns=True)
+    return sync.sync_changes(t, waiting, target or fresh_dir(spark, "sync"))
+
+
 # ---- figures over the whole history ----
 
 
