@@ -7,6 +7,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clubops.functions.spread import spread
 from clubops.sources.schemas import TOTAL
 
 
@@ -15,11 +16,12 @@ def unpaid_visits(checkins: DataFrame, payments: DataFrame, members: DataFrame)
 
     Re-sent check-ins count once. Visits of unknown members, and those without a member, stay in.
     Visits and payments meet as one row per member and day, so that a member's rows are bounded by
-    the calendar, however often they come or pay.
+    the calendar, however often they come or pay. Both tables are counted first, to bound each task's rows.
     """
     day = F.to_date("checked_in_at")
-    visits = checkins.select("attendance_id", "member_id", "checked_in_at").dropDuplicates(["attendance_id"])
-    visits = visits.withColumn("day", day)
+    came = checkins.count()
+    visits = spread(checkins.select("attendance_id", "member_id", "checked_in_at"), came, "attendance_id")
+    visits = visits.dropDuplicates(["attendance_id"]).withColumn("day", day)
     paid = payments.where(F.col("member_id").isNotNull())
     marks = (
         checkins.select("member_id", day.alias("day"), F.lit(True).alias("visited"))
@@ -29,8 +31,9 @@ def unpaid_visits(checkins: DataFrame, payments: DataFrame, members: DataFrame)
         )
         .unionByName(paid.select("member_id", F.col("end_date").alias("day"), F.col("end_date").alias("end")), allowMissingColumns=True)
     )
-    days = marks.where(F.col("day").isNotNull()).groupBy("member_id", "day")
-    days = days.agg(*(F.max(c).alias(c) for c in ("visited", "start", "until", "end")))
+    marked = came + 2 * payments.count()
+    days = spread(marks.where(F.col("day").isNotNull()), marked, "member_id", "day").groupBy("member_id", "day")
+    days = spread(days.agg(*(F.max(c).alias(c) for c in ("visited", "start", "until", "end"))), marked, "member_id")
     onward = Window.partitionBy("member_id").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     earlier = onward.rowsBetween(Window.unboundedPreceding, -1)
     later = Window.partitionBy("member_id").orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
