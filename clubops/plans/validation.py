@@ -11,6 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clubops.functions.spread import spread
 from clubops.functions.text import fold, trim_blanks
 from clubops.operators.sales import line_totals
 from clubops.sources.sinks import write_tables
@@ -27,6 +28,8 @@ ROW_ID = {
     "checkins": "attendance_id",
     "activity_log": "activity_id",
 }
+#: Tasks over which the rows of one key are spread where unknown keys are looked up.
+SHARES = 16
 
 
 def _flag(rows: DataFrame, table: str, problem: str) -> DataFrame:
@@ -35,28 +38,41 @@ def _flag(rows: DataFrame, table: str, problem: str) -> DataFrame:
     )
 
 
+def _unknown(tables: dict[str, DataFrame], table: str, key: str, known: str) -> DataFrame:
+    """Rows of a table whose `key` is NULL or not in the table `known`.
+
+    The distinct keys are looked up first, so that only unknown ones meet the rows. There the rows of
+    a key are spread, as one member or product can hold a large share of them.
+    """
+    rows = tables[table].select(ROW_ID[table], key)
+    unknown = rows.select(key).distinct().join(tables[known].select(key), key, "left_anti")
+    unknown = unknown.select(F.col(key).alias("unknown"), F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))).alias("part"))
+    shared = rows.withColumn("share", F.pmod(F.xxhash64(ROW_ID[table]), F.lit(SHARES)).cast("int"))
+    return shared.join(unknown, F.col(key).eqNullSafe(F.col("unknown")) & (F.col("share") == F.col("part")), "left_semi")
+
+
 def find_problems(tables: dict[str, DataFrame]) -> DataFrame:
-    """One row per distinct (table_name, row_id, problem)."""
+    """One row per distinct (table_name, row_id, problem).
+
+    Check-ins and sale lines are counted first, to bound the rows that a task groups.
+    """
     t = tables
-    members_ids = t["members"].select("member_id")
+    checkins = spread(t["checkins"].select("attendance_id"), t["checkins"].count(), "attendance_id")
+    lines = spread(t["ticket_lines"], t["ticket_lines"].count(), "sale_id")
     checks = [
-        _flag(t["payments"].join(members_ids, "member_id", "left_anti"), "payments", "unknown_member"),
+        _flag(_unknown(t, "payments", "member_id", "members"), "payments", "unknown_member"),
         _flag(t["payments"].join(t["plans"].select("plan_id"), "plan_id", "left_anti"), "payments", "unknown_plan"),
         _flag(t["ticket_lines"].join(t["tickets"].select("sale_id"), "sale_id", "left_anti"), "ticket_lines", "unknown_sale"),
+        _flag(_unknown(t, "ticket_lines", "product_id", "products"), "ticket_lines", "unknown_product"),
+        _flag(_unknown(t, "checkins", "member_id", "members"), "checkins", "unknown_member"),
         _flag(
-            t["ticket_lines"].join(t["products"].select("product_id"), "product_id", "left_anti"),
-            "ticket_lines",
-            "unknown_product",
-        ),
-        _flag(t["checkins"].join(members_ids, "member_id", "left_anti"), "checkins", "unknown_member"),
-        _flag(
-            t["checkins"].groupBy("attendance_id").count().where(F.col("count") > 1),
+            checkins.groupBy("attendance_id").count().where(F.col("count") > 1),
             "checkins",
             "repeated_row",
         ),
         _flag(
             t["tickets"]
-            .join(line_totals(t["ticket_lines"]), "sale_id", "left")
+            .join(line_totals(lines), "sale_id", "left")
             .where(F.col("total") != F.coalesce(F.col("line_total"), F.lit(0).cast(TOTAL))),
             "tickets",
             "total_mismatch",
