@@ -182,7 +182,7 @@ def _under_shared(postings: DataFrame) -> DataFrame:
     return postings.join(shared, "gram").select("hub", "node")
 
 
-def _likely(texts: DataFrame, nodes: DataFrame) -> DataFrame:
+def likely(texts: DataFrame, nodes: DataFrame) -> DataFrame:
     """Rows of `texts` whose id may be among `nodes`, so that the others need not be shuffled.
 
     The ids are marked in a map of 2 ** MAP_BITS bits, which is all that is broadcast. With very
@@ -200,7 +200,7 @@ def _likely(texts: DataFrame, nodes: DataFrame) -> DataFrame:
     return near.select(*texts.columns)
 
 
-def _in_blocks(
+def in_blocks(
     groups: DataFrame, rows: DataFrame, kind: type, work: Callable, schema: str
 ) -> DataFrame:
     """Call `work(hub, nodes, sizes, grams)` for each pair of blocks of each group.
@@ -288,11 +288,11 @@ def _links(
 
     schema = "node long, n long, grams binary"
     listed = classes.select("node", "n", "grams").mapInArrow(packed, schema)
-    near_groups = _in_blocks(groups, listed, np.int32, near, "hub long, node long").distinct()
+    near_groups = in_blocks(groups, listed, np.int32, near, "hub long, node long").distinct()
     groups = cut_lineage(near_groups, "near-groups", replaces=[groups])
     nodes = groups.select("node").distinct()
-    wanted = _likely(texts, nodes).join(nodes, F.col("id") == F.col("node"), "left_semi")
-    return _in_blocks(groups, wanted.mapInArrow(sets, schema), np.int64, link, "a long, b long")
+    wanted = likely(texts, nodes).join(nodes, F.col("id") == F.col("node"), "left_semi")
+    return in_blocks(groups, wanted.mapInArrow(sets, schema), np.int64, link, "a long, b long")
 
 
 def may_link(sizes: np.ndarray, listed: list[np.ndarray], percent: int) -> np.ndarray:

@@ -6,6 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from clubops.llm import line_dedup, ngram_jaccard
 from clubops.llm.line_dedup import LENGTH, _shingles, dedup_lines
 from tests.llm.corpus import documents, sentence
 
@@ -97,3 +98,26 @@ def test_many_lines_of_one_template(spark):
     assert sum(text == "" for _, text in expected) == 300
     found = dedup_lines(documents(spark, texts))
     assert sorted((r.doc_id, r.text) for r in found.collect()) == expected
+
+
+def test_lines_of_a_band_meet_in_blocks_and_not_in_a_table_of_pairs(spark, monkeypatch):
+    monkeypatch.setattr(ngram_jaccard, "BLOCK", 8)
+    rng = random.Random(7)
+    lines = [sentence(rng, 20) for _ in range(20)]
+    lines += [line + " more" for line in lines]
+    texts = spark.createDataFrame(list(enumerate(lines)), "key long, line string")
+    links = line_dedup._alike_in_bands(texts, texts.selectExpr("1L AS band", "key"), 75)
+    assert sorted(sorted(r) for r in links.distinct().collect()) == [[i, i + 20] for i in range(20)]
+
+
+def test_bands_of_more_hashes_for_crowded_ones(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "CROWD", 4)
+    rng = random.Random(11)
+    template = sentence(rng, 30).split()
+    lines = []
+    for _ in range(40):
+        words = [sentence(rng, 1) if k % 7 == 0 else word for k, word in enumerate(template)]
+        lines += [" ".join(words), " ".join(words[:-1])]
+    texts = list(enumerate(lines))
+    found = dedup_lines(documents(spark, texts))
+    assert sorted((r.doc_id, r.text) for r in found.collect()) == brute_force(texts)
