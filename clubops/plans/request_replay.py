@@ -151,6 +151,8 @@ def _replay_shop(tables: dict[str, DataFrame], requests: DataFrame, bases: dict[
     sold = lines.join(deleted, "product_id", "left_semi").groupBy("product_id").agg(F.count("*").alias("lines"))
     of_sale = short_lines.groupBy("sale_id").agg(F.collect_list(F.struct("product_id", "quantity")).alias("items"))
     of_cart = cart_lists(contested)
+    # Only sales that someone cancels are remembered by their id.
+    recalled = carts.join(cancelled, "sale_id", "left_semi").select("seq", F.lit(True).alias("recalled")).distinct()
     parts = [
         keyed.join(touched, "product_id", "left_semi").join(sold, "product_id", "left").select(
             "*", node("product ", "product_id").alias("node"), F.lit("product").alias("kind"), F.lit(-1).alias("seq")
@@ -159,6 +161,7 @@ def _replay_shop(tables: dict[str, DataFrame], requests: DataFrame, bases: dict[
             "*", node("sale ", "sale_id").alias("node"), F.lit("sale").alias("kind"), F.lit(-1).alias("seq")
         ),
         live.drop("reason", "cart", "requested_at").join(of_cart, "seq", "left").withColumn("items", F.coalesce("items", F.array().cast(ITEMS)))
+        .join(recalled, "seq", "left").withColumn("sale_id", F.when((channel != SELL) | F.col("recalled"), F.col("sale_id"))).drop("recalled")
         .withColumnsRenamed({"channel": "kind", "user_id": "updated_by"}).withColumn("node", request),
     ]
     decided = decide(reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts), links)
