@@ -32,7 +32,7 @@ from clubops.session import cut_lineage
 #: Shingles known to be frequent, which only settle the order in which shingles are listed.
 FREQUENT = 500_000
 #: Shingles a task holds while it looks for frequent ones.
-HELD = 4_000_000
+HELD = 1_000_000
 #: A listed shingle has the logarithm of its count, if it is known to be frequent, from this bit on.
 RANK_SHIFT = 57
 #: From this logarithm on, the documents under a shingle may be too many for one task.
@@ -96,27 +96,32 @@ def _sets(texts: list[str | None], words: int) -> Iterator[np.ndarray]:
             yield distinct(found.hashes[start:end])
 
 
-def _frequent(texts: DataFrame, words: int) -> tuple[np.ndarray, np.ndarray]:
-    """The most frequent shingles in ascending order of hash, with their counts."""
+def repeated(sets: Iterator[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Shingles that several sets have, with their number, of about HELD shingles at a time."""
 
-    def repeated(held: list[np.ndarray]) -> pa.RecordBatch:
+    def found() -> tuple[np.ndarray, np.ndarray]:
         grams, counts = np.unique(np.concatenate(held), return_counts=True)
         often = counts > 1
-        return pa.RecordBatch.from_arrays(
-            [pa.array(grams[often].view(np.int64)), pa.array(counts[often])], ["gram", "copies"]
-        )
+        return grams[often], counts[often]
+
+    held, size = [], 0
+    for grams in sets:
+        held.append(grams)
+        size += len(grams)
+        if size >= HELD:
+            yield found()
+            held, size = [], 0
+    if held:
+        yield found()
+
+
+def _frequent(texts: DataFrame, words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The most frequent shingles in ascending order of hash, with their counts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
-        for batch in batches:
-            for grams in _sets(batch.column(0).to_pylist(), words):
-                held.append(grams)
-                size += len(grams)
-                if size >= HELD:
-                    yield repeated(held)
-                    held, size = [], 0
-        if held:
-            yield repeated(held)
+        sets = (grams for batch in batches for grams in _sets(batch.column(0).to_pylist(), words))
+        for grams, counts in repeated(sets):
+            yield pa.RecordBatch.from_arrays([pa.array(grams.view(np.int64)), pa.array(counts)], ["gram", "copies"])
 
     counted = (
         texts.select("text")

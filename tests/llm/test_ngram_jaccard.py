@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -97,3 +98,14 @@ def test_rare_shingles_are_dealt_once_and_common_ones_give_the_same_groups(spark
         groups = ngram_jaccard._groups(spark.createDataFrame(rows, "node long, grams array<long>"))
         assert sorted(map(tuple, groups.collect())) == [(1, 1), (1, 2), (1, 3), (2, 2), (2, 6), (4, 4), (4, 6)]
     assert "ReusedExchange" in groups._jdf.queryExecution().executedPlan().toString()
+
+
+def test_counting_shingles_holds_few_of_them():
+    rng = np.random.default_rng(5)
+    sets = (np.unique(rng.integers(0, 1 << 40, 10_000)).astype(np.uint64) for _ in range(500))
+    tracemalloc.start()
+    for _ in ngram_jaccard.repeated(sets):
+        pass
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 60_000_000
