@@ -30,7 +30,7 @@ BREAKS = re.compile("[.,;:!?\n-\r]+")
 #: Stands for them among the words; no word contains it.
 BREAK = "."
 #: Characters that are counted together before anything is shuffled.
-CHUNK = 2_000_000
+CHUNK = 500_000
 #: A bit map has sixteen bits for each frequent phrase, and at most this many (32 MB).
 MOST_BITS = 1 << 28
 WIDE = "decimal(38,0)"

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from clubops.llm import collocations
-from tests.llm.corpus import SCHEMA
+from tests.llm.corpus import SCHEMA, sentence
 
 
 def plain(rows, least, longest, most, explained):
@@ -77,3 +79,18 @@ def test_counts_beyond_64_bits_are_exact(spark):
 
 def test_empty_table(spark):
     assert collocations.collocations(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_counting_many_texts_needs_little_memory(monkeypatch):
+    monkeypatch.setattr(collocations.Known, "has", lambda self, hashes: hashes == hashes)
+    known = collocations.Known(1 << 15, [])
+    rng = random.Random(1)
+    texts = [sentence(rng, 1000) for _ in range(600)]
+    batch = pa.RecordBatch.from_pydict({"lang": ["en"] * len(texts), "text": texts})
+    tracemalloc.start()
+    try:
+        for _ in collocations._phrase_counts(5, known, known)(iter([batch])):
+            pass
+        assert tracemalloc.get_traced_memory()[1] < 150e6
+    finally:
+        tracemalloc.stop()
