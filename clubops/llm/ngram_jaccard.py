@@ -6,8 +6,9 @@ threshold. The work is arranged so that only documents which can link ever meet:
 1. Documents with equal shingle sets form one class, and one of each class goes on.
 2. Each class is listed under the first shingles of its set, rarest first. The list is so long
    that two sets which link must share one of them, whatever the order of the shingles.
-3. All classes under a shared shingle join the group of the smallest of them. Large groups are cut
-   into blocks, and each pair of blocks is worked on by itself.
+3. Classes under a shared shingle join the group of the smallest of them, unless too little of their
+   sets is left from that shingle on. Large groups are cut into blocks, and each pair of blocks is
+   worked on by itself.
 4. A block multiplies its document by n-gram incidence matrix with its transpose, which gives every
    overlap, and drops pairs below the bound that their sizes set. It does so first with the listed
    shingles alone, which shows most pairs to be too different, then with the whole sets of the
@@ -74,7 +75,9 @@ def jaccard_components(
         F.min("id").alias("node"), F.min_by("grams", "id").alias("grams")
     )
     classes = cut_lineage(classes, "classes")
-    links = _links(texts, classes, _groups(classes), words, percent)
+    # Only the classes need the listed shingles from here on.
+    listed = cut_lineage(listed.drop("grams"), "shingle-counts", replaces=[listed])
+    links = _links(texts, classes, _groups(classes, percent), words, percent)
     linked = connected_components(links)
     of_class = (
         classes.select("digest", "node")
@@ -170,21 +173,44 @@ def _lister(order, words: int, percent: int) -> Callable:
     return run
 
 
-def _groups(classes: DataFrame) -> DataFrame:
-    """(hub, node): each class with the smallest class under every shingle that it shares."""
-    postings = classes.select("node", F.explode("grams").alias("gram"))
+def _groups(classes: DataFrame, percent: int = 0) -> DataFrame:
+    """(hub, node): the smallest class under every shared shingle, with those that may link there.
+
+    Without their `n`, the lists count as whole sets.
+    """
+    n = F.col("n").cast("int") if "n" in classes.columns else F.size("grams")
+    postings = classes.select("node", n.alias("n"), F.posexplode("grams").alias("place", "gram"))
+    # Shingles of the set from this one on.
+    postings = postings.select("node", "gram", "n", (F.col("n") - F.col("place")).alias("rest"))
     common = F.shiftright("gram", RANK_SHIFT) >= COMMON
     # Dealt by shingle once, for counting as well as for the join that follows.
-    rare = _under_shared(postings.where(~common).repartition("gram"))
+    rare = _under_shared(postings.where(~common).repartition("gram"), percent)
     # Counted before the shuffle and joined back, so that a very common shingle can be split.
-    found = rare.union(_under_shared(postings.where(common)))
+    found = rare.union(_under_shared(postings.where(common), percent))
     return cut_lineage(found.distinct(), "groups")
 
 
-def _under_shared(postings: DataFrame) -> DataFrame:
-    shared = postings.groupBy("gram").agg(F.min("node").alias("hub"), F.max("node").alias("last"))
-    shared = shared.where("hub < last").select("gram", "hub")
-    return postings.join(shared, "gram").select("hub", "node")
+def _under_shared(postings: DataFrame, percent: int) -> DataFrame:
+    """(hub, node) for the classes that may link with another under the same shingle.
+
+    The first shingle that two sets share bounds their overlap by what is left of either from there
+    on. Where that is too little for a link, the two need not meet: under their first shared
+    shingle, sets that link have enough left.
+    """
+    shared = postings.groupBy("gram").agg(
+        F.min("node").alias("hub"),
+        F.max("node").alias("last"),
+        F.count("*").alias("classes"),
+        F.min("n").alias("least"),
+        F.max("n").alias("most"),
+        F.min("rest").alias("least_rest"),
+        F.max("rest").alias("most_rest"),
+    )
+    two = F.col("classes") == 2
+    overlap = F.when(two, F.col("least_rest")).otherwise(F.least("rest", "most_rest")).cast("long")
+    sizes = F.col("least").cast("long") + F.when(two, F.col("most")).otherwise(F.col("n"))
+    found = postings.join(shared.where("hub < last"), "gram")
+    return found.where(100 * overlap >= percent * (sizes - overlap)).select("hub", "node")
 
 
 def likely(texts: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -292,7 +318,8 @@ def _links(
         return pa.table({"a": a, "b": b})
 
     schema = "node long, n long, grams binary"
-    listed = classes.select("node", "n", "grams").mapInArrow(packed, schema)
+    grouped = likely(classes.select(F.col("node").alias("id"), "n", "grams"), groups.select("node"))
+    listed = grouped.mapInArrow(packed, schema)
     near_groups = in_blocks(groups, listed, np.int32, near, "hub long, node long").distinct()
     groups = cut_lineage(near_groups, "near-groups", replaces=[groups])
     nodes = groups.select("node").distinct()

@@ -109,3 +109,23 @@ def test_counting_shingles_holds_few_of_them():
     most = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert most < 60_000_000
+
+
+def test_documents_meet_only_under_shingles_that_leave_enough_to_share(spark):
+    lists = [
+        (1, 100, [10, 20, 30]),
+        (2, 100, [20, 40]),
+        (3, 40, [50]),  # too few shingles for the next
+        (4, 100, [50]),
+        (5, 20, [61, 62, 63, 64, 70]),  # had they another one in common, it would come earlier
+        (6, 20, [65, 66, 67, 68, 70]),
+        (7, 40, [80]),
+        (8, 100, [80]),
+        (9, 90, [80]),
+        (10, 20, [91, 92, 93, 94, 95, 99]),  # too late for both others
+        (11, 20, [99]),
+        (12, 20, [99]),
+    ]
+    classes = spark.createDataFrame(lists, "node long, n long, grams array<long>")
+    found = {tuple(r) for r in ngram_jaccard._groups(classes, 75).collect()}
+    assert found == {(1, 1), (1, 2), (7, 7), (7, 8), (7, 9), (10, 11), (10, 12)}
